@@ -49,3 +49,46 @@ def stage_table(df: DataFrame, name: str) -> DataFrame:
     path = scratch_path(spark, name)
     df.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers, once per session.
+
+    Operators that run pandas kernels on executors call this.  When the
+    package is already importable there (installed, or shipped with
+    ``--py-files``) it does nothing; otherwise it zips the package into the
+    shared checkpoint folder and adds it with ``addPyFile``.
+    """
+    import importlib.util
+    import os
+    import shutil
+    import tempfile
+
+    sc = spark.sparkContext
+    if getattr(sc, "_crowdlens_shipped", False):
+        return
+    sc._crowdlens_shipped = True  # type: ignore[attr-defined]
+    if spark.conf.get("spark.master", "").startswith("local") and os.getcwd() in _package_roots():
+        return
+    spec = importlib.util.find_spec("crowdlens")
+    if spec is None or spec.origin is None:
+        return
+    package_dir = os.path.dirname(spec.origin)
+    staging = tempfile.mkdtemp(prefix="crowdlens-zip-")
+    archive = shutil.make_archive(
+        os.path.join(staging, "crowdlens"), "zip", os.path.dirname(package_dir), "crowdlens"
+    )
+    target = f"{checkpoint_root(spark)}/crowdlens/py/{uuid.uuid4().hex}.zip"
+    jvm_path = sc._jvm.org.apache.hadoop.fs.Path(target)
+    fs = jvm_path.getFileSystem(sc._jsc.hadoopConfiguration())
+    fs.copyFromLocalFile(True, True, sc._jvm.org.apache.hadoop.fs.Path(archive), jvm_path)
+    shutil.rmtree(staging, ignore_errors=True)
+    sc.addPyFile(target)
+
+
+def _package_roots() -> list[str]:
+    import os
+
+    import crowdlens
+
+    return [os.path.dirname(os.path.dirname(os.path.abspath(crowdlens.__file__)))]
