@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from crowdlens.functions.columns import epoch_seconds, is_clean, utc_day
 from crowdlens.plans.tables import table_path
 from crowdlens.session import scratch_path
+from crowdlens.streaming.sources import parquet_stream
 from crowdlens.sources.comments import COMMENT_LOG_SCHEMA
 
 UPDATE_SCHEMA = "day date, community string, n bigint, batch_id bigint"
@@ -37,11 +38,7 @@ def daily_community_counts(rows: DataFrame) -> DataFrame:
 def run_daily_count_stream(
     spark: SparkSession, source: str, out_path: str, checkpoint: str, files_per_batch: int = 1
 ) -> None:
-    rows = (
-        spark.readStream.schema(COMMENT_LOG_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(source)
-    )
+    rows = parquet_stream(spark, source, COMMENT_LOG_SCHEMA, files_per_batch)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{out_path}/updates/batch_id={batch_id}")

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from crowdlens.config import DELETED_MARKER
 from crowdlens.plans.tables import LINES_SCHEMA, table_path
 from crowdlens.session import scratch_path
+from crowdlens.streaming.sources import parquet_stream
 from crowdlens.sources.comments import read_comments
 
 PARTIAL_SCHEMA = "period string, author string, community string, n bigint, batch_id bigint"
@@ -36,11 +37,7 @@ def run_pair_count_stream(
     spark: SparkSession, source: str, out_path: str, checkpoint: str, files_per_batch: int = 1
 ) -> None:
     """Consume every available file under ``source`` and stop."""
-    lines = (
-        spark.readStream.schema(LINES_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(source)
-    )
+    lines = parquet_stream(spark, source, LINES_SCHEMA, files_per_batch)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         parsed = read_comments(batch)
