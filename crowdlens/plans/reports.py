@@ -293,19 +293,21 @@ def cluster_changes(spark: SparkSession, root: str) -> DataFrame:
     """
     from crowdlens.functions.columns import next_period
 
+    writes = tables.cluster_writes(spark, root)
     recs = (
-        store.current_records(tables.cluster_writes(spark, root))
+        store.current_records(writes)
         .where(F.col("key").rlike(store.MONTH_KEY))
         .select("key", "subreddit", "cluster")
     )
+    months = store.current_values(writes).where(F.col("key").rlike(store.MONTH_KEY)).select("key")
     a = recs.select(
         F.col("key").alias("key_from"), "subreddit", F.col("cluster").alias("c_from")
     ).withColumn("key_to", next_period("key_from"))
     b = recs.select(F.col("key").alias("key_to"), "subreddit", F.col("cluster").alias("c_to"))
     common = a.join(b, ["key_to", "subreddit"], "inner")
-    keys = a.select("key_from", "key_to").distinct().join(
-        b.select("key_to").distinct(), "key_to", "inner"
-    )
+    keys = months.select(
+        F.col("key").alias("key_from"), next_period("key").alias("key_to")
+    ).join(months.select(F.col("key").alias("key_to")), "key_to", "inner")
 
     def choose2(c: str) -> F.Column:
         return F.col(c) * (F.col(c) - 1) / 2
