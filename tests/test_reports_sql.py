@@ -1,4 +1,4 @@
-"""Every report that has reference SQL returns the same rows as DuckDB."""
+"""Every job that has reference SQL returns the same rows as DuckDB."""
 
 from __future__ import annotations
 
@@ -6,17 +6,31 @@ import os
 
 import pytest
 
-from crowdlens.plans import reports
+from crowdlens.plans import modeling, publishing, reports, writers
 from crowdlens.plans.reference import reference_sql, reference_sql_names
+from crowdlens.streaming import daily_counts, pair_counts
 from tests.helpers import diff, duck, duck_rows, spark_rows
 
-NAMES = [n for n in reference_sql_names() if hasattr(reports, n)]
+MODULES = [reports, modeling, writers, publishing]
+STREAMS = {
+    "streaming_daily_counts": daily_counts.streaming_daily_counts,
+    "streaming_pair_counts": pair_counts.streaming_pair_counts,
+}
+
+
+def job(name):
+    if name in STREAMS:
+        return STREAMS[name]
+    for mod in MODULES:
+        if hasattr(mod, name):
+            return getattr(mod, name)
+    raise KeyError(name)
 
 
 @pytest.mark.parametrize("root_name", ["sf0.01", "odd"])
-@pytest.mark.parametrize("name", NAMES)
-def test_report_matches_sql(spark, data_dir, name, root_name):
+@pytest.mark.parametrize("name", reference_sql_names())
+def test_job_matches_sql(spark, data_dir, name, root_name):
     root = os.path.join(data_dir, root_name)
-    got = spark_rows(getattr(reports, name)(spark, root))
+    got = spark_rows(job(name)(spark, root))
     want = duck_rows(duck(root), reference_sql(name))
     assert got == want, diff(got, want)
