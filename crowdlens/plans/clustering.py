@@ -76,8 +76,17 @@ def prepare_matrix(pairs: DataFrame, config: ClusterConfig = STRICT) -> Matrix:
 
 
 def reduce_communities(pairs: DataFrame, config: ClusterConfig = STRICT) -> Reduced:
-    """Select features, normalise and run exact centred PCA for every period of ``pairs``."""
+    """Select features, normalise and run centred PCA for every period of ``pairs``.
+
+    Periods up to :data:`decomposition.MAX_GRAM_SIDE` rows are solved exactly
+    through their Gram matrix.  When any period is larger, every period goes
+    through the randomized solver instead (its accuracy is checked against
+    the exact one in the tests); factors and loadings are then left empty.
+    """
     mx = prepare_matrix(pairs, config)
+    widest = mx.rows.groupBy("period").count().agg(F.max("count")).collect()[0][0] or 0
+    if widest > decomposition.MAX_GRAM_SIDE:
+        return _reduce_randomized(mx)
     factors = cut_lineage(
         decomposition.row_factors(mx.cells, mx.rows.select("period", "r"), mx.ks.select("period", "k"))
     )
@@ -87,23 +96,31 @@ def reduce_communities(pairs: DataFrame, config: ClusterConfig = STRICT) -> Redu
     return Reduced(mx.active, mx.rows, mx.vocab, mx.cells, mx.ks, factors, signs, loadings, scores)
 
 
-def reduce_communities_randomized(
-    pairs: DataFrame, config: ClusterConfig = STRICT, power_iters: int = 4, seed: int = 0
-) -> DataFrame:
-    """(period, community, component, score) by the randomized solver."""
+def _reduce_randomized(mx: Matrix, power_iters: int = 4, seed: int = 0) -> Reduced:
     from crowdlens.operators.randomized import randomized_pca
 
-    mx = prepare_matrix(pairs, config)
     scores, loadings = randomized_pca(
         mx.cells, mx.rows.select("period", "r"), mx.ks.select("period", "k"),
         power_iters=power_iters, seed=seed,
     )
-    loadings = cut_lineage(loadings.join(mx.vocab.select("period", "author", "idx"), ["period", "author"]))
+    loadings = cut_lineage(
+        loadings.join(mx.vocab.select("period", "author", "idx"), ["period", "author"])
+    )
     signs = decomposition.component_signs(loadings)
     signed = scores.join(signs, ["period", "component"], "left").select(
         "period", "r", "component", (F.coalesce("sign", F.lit(1.0)) * F.col("score")).alias("score")
     )
-    return signed.join(mx.rows, ["period", "r"]).select("period", "community", "component", "score")
+    spark = mx.cells.sparkSession
+    factors = spark.createDataFrame([], decomposition.FACTOR_SCHEMA)
+    return Reduced(mx.active, mx.rows, mx.vocab, mx.cells, mx.ks, factors, signs, loadings, signed)
+
+
+def reduce_communities_randomized(
+    pairs: DataFrame, config: ClusterConfig = STRICT, power_iters: int = 4, seed: int = 0
+) -> DataFrame:
+    """(period, community, component, score) by the randomized solver."""
+    red = _reduce_randomized(prepare_matrix(pairs, config), power_iters, seed)
+    return community_scores(red)
 
 
 def community_scores(red: Reduced) -> DataFrame:

@@ -153,6 +153,18 @@ def history_lines_safe(histories: DataFrame) -> Column:
     )
 
 
+def community_count_lines(entries: DataFrame) -> DataFrame:
+    """``community<TAB>count`` per history entry: the input of the second counting step.
+
+    ``entries`` is (period, author, community, n), e.g. from
+    :func:`read_histories`; communities containing a tab or line break are
+    left out.
+    """
+    return entries.where(moment_line_safe()).select(
+        "period", F.concat_ws("\t", "community", F.col("n").cast("string")).alias("value")
+    )
+
+
 def moment_line_safe(community: str = "community") -> Column:
     c = F.col(community)
     return ~(c.contains("\t") | c.contains("\n") | c.contains("\r"))

@@ -265,3 +265,27 @@ def test_author_vectors_sum_to_author_counts(spark, sf001, pairs):
     vec = {(r["period"], r["author"]): sum(r["values"]) for r in modeling.author_vectors(spark, sf001).collect()}
     totals = {(r["period"], r["author"]): r["n"] for r in activity.author_counts(pairs).collect()}
     assert vec == totals
+
+
+def test_partial_gram_kernel_with_wide_lists(monkeypatch):
+    """Chunking and row slicing of long author lists sum to the plain Gram."""
+    import pandas as pd
+
+    from crowdlens.operators import decomposition
+
+    monkeypatch.setattr(decomposition, "_PAIR_CHUNK", 50)
+    rng = np.random.default_rng(0)
+    rows = []
+    for _ in range(30):
+        k = int(rng.integers(1, 20))
+        rows.append({"period": "p", "rs": rng.choice(20, size=k, replace=False).tolist(), "xs": rng.random(k).tolist()})
+    out = pd.concat(list(decomposition._partial_gram(iter([pd.DataFrame(rows)])))).groupby(["i", "j"])["w"].sum()
+    want = np.zeros((20, 20))
+    for r in rows:
+        x = np.zeros(20)
+        x[r["rs"]] = r["xs"]
+        want += np.outer(x, x)
+    got = np.zeros((20, 20))
+    for (i, j), w in out.items():
+        got[i, j] = w
+    np.testing.assert_allclose(got, np.triu(want), atol=1e-12)
