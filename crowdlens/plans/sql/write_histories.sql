@@ -7,10 +7,10 @@ WITH cleaned AS (
 pairs AS (
     SELECT period, author, community, count(*) AS n FROM cleaned GROUP BY ALL
 )
-, bad AS (
-    SELECT DISTINCT period, author FROM pairs
-    WHERE contains(author, ' [ ') OR contains(author, ' ]') OR contains(author, ', ') OR contains(author, '=')
-       OR contains(community, ' [ ') OR contains(community, ' ]') OR contains(community, ', ') OR contains(community, '=')
+, safe AS (
+    SELECT * FROM pairs
+    WHERE NOT (contains(author, ' [ ') OR contains(author, ' ]') OR contains(author, ', ') OR contains(author, '=')
+            OR contains(community, ' [ ') OR contains(community, ' ]') OR contains(community, ', ') OR contains(community, '='))
 )
 SELECT period, author, author || ' [ ' || string_agg(community || '=' || CAST(n AS VARCHAR), ', ' ORDER BY community) || ' ]' AS value
-FROM pairs ANTI JOIN bad USING (period, author) GROUP BY period, author
+FROM safe GROUP BY period, author

@@ -46,13 +46,18 @@ def write_pair_records(spark: SparkSession, root: str) -> DataFrame:
 
 
 def history_lines(pairs: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(lines, set_aside): (period, author, value) per author, and unsafe authors."""
-    hist = activity.author_histories(pairs)
-    safe = records.history_lines_safe(hist)
-    lines = hist.where(safe).select(
-        "period", "author", render_history("author", "entries").alias("value")
-    )
-    return lines, hist.where(~safe)
+    """(lines, set_aside): one (period, author, value) line per author.
+
+    Pairs whose author or community contains a history separator would make
+    the line ambiguous; they are set aside and the rest of the author's
+    entries are written.
+    """
+    from crowdlens.functions.histories import history_name_is_safe
+
+    safe = history_name_is_safe(F.col("author")) & history_name_is_safe(F.col("community"))
+    hist = activity.author_histories(pairs.where(safe))
+    lines = hist.select("period", "author", render_history("author", "entries").alias("value"))
+    return lines, pairs.where(~safe)
 
 
 def write_histories(spark: SparkSession, root: str) -> DataFrame:
@@ -122,9 +127,9 @@ def ingest(lines: DataFrame, table_path: str, quarantine_path: str) -> None:
         F.regexp_replace("source_file", "^RC_", "").alias("period"),
         "source_file",
         "line_no",
-        comments._string_field(t, "author").alias("author"),
-        comments._string_field(t, "subreddit").alias("community"),
-        comments._string_field(t, "body").alias("body"),
+        comments.string_field(t, "author").alias("author"),
+        comments.string_field(t, "subreddit").alias("community"),
+        comments.string_field(t, "body").alias("body"),
         comments.epoch_seconds(F.col("created_text")).alias("created_utc"),
     )
     bad = parsed.where(~F.col("good")).select(
@@ -135,9 +140,9 @@ def ingest(lines: DataFrame, table_path: str, quarantine_path: str) -> None:
     )
     for df, path in ((good, table_path), (bad, quarantine_path)):
         (
-            df.repartition("period")
-            .write.mode("overwrite")
+            df.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
+            .option("maxRecordsPerFile", records.MAX_RECORDS_PER_FILE)
             .partitionBy("period")
             .parquet(path)
         )

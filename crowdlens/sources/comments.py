@@ -156,7 +156,7 @@ def parse_dump_lines(lines: DataFrame, text_col: str = "value") -> DataFrame:
     )
 
 
-def _string_field(line: Column, key: str) -> Column:
+def string_field(line: Column, key: str) -> Column:
     """A JSON string value, or null when the key is missing, null or not a string."""
     return F.when(_is_string_value(line, key), F.col(f"j.{key}"))
 
@@ -173,9 +173,9 @@ def read_comments(lines: DataFrame) -> DataFrame:
         period_of().alias("period"),
         "source_file",
         "line_no",
-        _string_field(t, "author").alias("author"),
-        _string_field(t, "subreddit").alias("community"),
-        _string_field(t, "body").alias("body"),
+        string_field(t, "author").alias("author"),
+        string_field(t, "subreddit").alias("community"),
+        string_field(t, "body").alias("body"),
         F.col("created_text").alias("created_utc"),
         (~F.col("good")).alias("bad"),
     )
@@ -205,10 +205,10 @@ def extract_comment_fields(lines: DataFrame) -> DataFrame:
         period_of().alias("period"),
         "source_file",
         "line_no",
-        _string_field(t, "id").alias("id"),
-        _string_field(t, "author").alias("author"),
-        _string_field(t, "subreddit").alias("community"),
-        _string_field(t, "body").alias("body"),
+        string_field(t, "id").alias("id"),
+        string_field(t, "author").alias("author"),
+        string_field(t, "subreddit").alias("community"),
+        string_field(t, "body").alias("body"),
         epoch_seconds(F.col("created_text")).alias("created_utc"),
         score.alias("score"),
         retrieved.alias("retrieved_on"),

@@ -17,7 +17,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crowdlens.functions.columns import parse_integer, path_segment, strip_space
-from crowdlens.functions.histories import history_name_is_safe, parse_history
+from crowdlens.functions.histories import parse_history
+
+
+# Upper bound on lines per output file, so that no file grows with a month.
+MAX_RECORDS_PER_FILE = 5_000_000
 
 
 class MalformedRecordError(ValueError):
@@ -129,13 +133,15 @@ def write_text_by_period(lines: DataFrame, path: str) -> None:
     """Write ``value`` text lines under ``path/period=YYYY-MM/``.
 
     Dynamic partition overwrite replaces only the periods being written, so
-    rerunning one month leaves the others untouched.
+    rerunning one month leaves the others untouched.  Every task writes its
+    own files into each period folder: a month is never funnelled through
+    one task.
     """
     (
         lines.select("period", "value")
-        .repartition("period")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
+        .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
         .partitionBy("period")
         .text(path)
     )
@@ -146,13 +152,6 @@ def read_text_by_period(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema("value string, period string").text(path)
 
 
-def history_lines_safe(histories: DataFrame) -> Column:
-    """True when an author's line can be written without ambiguity."""
-    return history_name_is_safe(F.col("author")) & F.forall(
-        F.col("entries"), lambda e: history_name_is_safe(e["community"])
-    )
-
-
 def community_count_lines(entries: DataFrame) -> DataFrame:
     """``community<TAB>count`` per history entry: the input of the second counting step.
 

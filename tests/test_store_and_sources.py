@@ -207,8 +207,7 @@ def test_history_lines_round_trip(spark, sf001):
         F.concat(F.lit("histories/"), "period", F.lit("/part")).alias("path"), "value"
     )
     got = records.read_histories(back).groupBy("period", "author", "community").agg(F.sum("n").alias("n"))
-    unsafe = set_aside.select("period", "author")
-    want = pairs.join(unsafe, ["period", "author"], "left_anti")
+    want = pairs.subtract(set_aside)
     assert sorted(got.collect()) == sorted(want.select("period", "author", "community", "n").collect())
 
 
