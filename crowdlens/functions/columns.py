@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from crowdlens.config import DELETED_MARKER
 
-# Leading and trailing white space (space, tab, line breaks, form feed).
-_EDGE_SPACE = r"^\s+|\s+$"
+# White space trimmed from both ends: space, tab, line feed, carriage return,
+# form feed and vertical tab.
+_SPACE_CHARS = " \t\n\r\f\u000b"
 # A plain decimal number: optional sign, digits with an optional fraction.
 _DECIMAL = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$"
 # A base-10 integer with an optional sign.
@@ -24,13 +25,14 @@ def col_(c: str | Column) -> Column:
 
 
 def strip_space(c: str | Column) -> Column:
-    """Remove white space at both ends (Spark's ``trim`` only removes spaces)."""
-    return F.regexp_replace(col_(c), _EDGE_SPACE, "")
+    """Remove white space at both ends (plain ``trim`` only removes spaces)."""
+    return F.trim(col_(c), F.lit(_SPACE_CHARS))
 
 
 def period_of(source_file: str | Column = "source_file") -> Column:
     """The period of a dump file: its name without the leading ``RC_``."""
-    return F.regexp_replace(col_(source_file), "^RC_", "")
+    c = col_(source_file)
+    return F.when(c.startswith("RC_"), F.substring(c, 4, 1 << 30)).otherwise(c)
 
 
 def is_kept_author(author: str | Column = "author", marker: str = DELETED_MARKER) -> Column:
@@ -57,19 +59,13 @@ def parse_integer(text: str | Column) -> Column:
 def epoch_seconds(text: str | Column = "created_utc") -> Column:
     """Epoch seconds from text, flooring a fraction; null when unparseable.
 
-    The text is trimmed of white space and must be a plain decimal number.
-    The integer part is taken exactly (no detour through a double), and a
-    negative number with a non-zero fraction moves one second down.
+    The text is trimmed of white space and must be a plain decimal number
+    (no exponent).  It is read as an exact decimal, so flooring never goes
+    through a binary double.
     """
     t = strip_space(text)
-    digits = F.regexp_extract(t, r"^[+-]?([0-9]*)", 1)
-    whole = F.when(digits == "", F.lit(0).cast("bigint")).otherwise(digits.try_cast("bigint"))
-    negative = t.startswith("-")
-    has_fraction = t.rlike(r"[.][0-9]*[1-9]")
-    floored = F.when(
-        negative, -whole - F.when(has_fraction, 1).otherwise(0)
-    ).otherwise(whole)
-    return F.when(t.rlike(_DECIMAL), floored)
+    exact = t.try_cast("decimal(38,18)")
+    return F.when(t.rlike(_DECIMAL), F.floor(exact).cast("bigint"))
 
 
 def utc_day(seconds: str | Column) -> Column:
