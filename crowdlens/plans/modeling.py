@@ -199,7 +199,12 @@ def community_overlap(spark: SparkSession, root: str, more_than: int = 100) -> D
 
 
 def embed_authors(spark: SparkSession, root: str, rank: int = 10) -> DataFrame:
-    """Ten principal-component scores per author and month (uncentred projections)."""
+    """Ten principal-component scores per author and month (uncentred projections).
+
+    The covariance over a month's communities is solved exactly from its
+    Gram matrix; a month with more communities than the exact bound goes
+    through the randomized covariance solver instead.
+    """
     pairs = cut_lineage(_pairs(spark, root))
     sizes = activity.community_counts(pairs)
     feats = positions(sizes, ["period"], [F.asc("community")], "c")
@@ -210,9 +215,15 @@ def embed_authors(spark: SparkSession, root: str, rank: int = 10) -> DataFrame:
     cells = pairs.join(feats.select("period", "community", "c"), ["period", "community"]).select(
         "period", "c", "author", F.col("n").cast("double").alias("x")
     )
-    factors = cut_lineage(
-        decomposition.column_pca(cells, feats.select("period", "c", "total"), m, ks)
-    )
+    widest = n.agg(F.max("nc")).collect()[0][0] or 0
+    feature_table = feats.select("period", "c", "total")
+    if widest > decomposition.MAX_GRAM_SIDE:
+        from crowdlens.operators.randomized import randomized_covariance_pca
+
+        factors = randomized_covariance_pca(cells, feature_table, m, ks)
+    else:
+        factors = decomposition.column_pca(cells, feature_table, m, ks)
+    factors = cut_lineage(factors)
     proj = cells.join(factors.withColumnRenamed("i", "c"), ["period", "c"])
     return proj.groupBy("period", "author", "component").agg(
         F.sum(F.col("x") * F.col("u")).alias("score")

@@ -51,44 +51,43 @@ def stage_table(df: DataFrame, name: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+# Applications that already have the package on their workers.
+_SHIPPED: set[str] = set()
+
+
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable by Python workers, once per session.
 
-    Operators that run pandas kernels on executors call this.  When the
-    package is already importable there (installed, or shipped with
-    ``--py-files``) it does nothing; otherwise it zips the package into the
-    shared checkpoint folder and adds it with ``addPyFile``.
+    Operators that run pandas kernels on executors call this.  In local mode
+    started from the package's own folder the workers already import it;
+    otherwise the package is zipped in memory, written to the shared
+    checkpoint folder and added with ``addPyFile`` (the same as shipping it
+    with ``--py-files``).
     """
-    import importlib.util
+    import io
     import os
-    import shutil
-    import tempfile
+    import zipfile
 
     sc = spark.sparkContext
-    if getattr(sc, "_crowdlens_shipped", False):
+    if sc.applicationId in _SHIPPED:
         return
-    sc._crowdlens_shipped = True  # type: ignore[attr-defined]
-    if spark.conf.get("spark.master", "").startswith("local") and os.getcwd() in _package_roots():
+    _SHIPPED.add(sc.applicationId)
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    parent = os.path.dirname(package_dir)
+    if spark.conf.get("spark.master", "").startswith("local") and os.getcwd() == parent:
         return
-    spec = importlib.util.find_spec("crowdlens")
-    if spec is None or spec.origin is None:
-        return
-    package_dir = os.path.dirname(spec.origin)
-    staging = tempfile.mkdtemp(prefix="crowdlens-zip-")
-    archive = shutil.make_archive(
-        os.path.join(staging, "crowdlens"), "zip", os.path.dirname(package_dir), "crowdlens"
-    )
-    target = f"{checkpoint_root(spark)}/crowdlens/py/{uuid.uuid4().hex}.zip"
-    jvm_path = sc._jvm.org.apache.hadoop.fs.Path(target)
-    fs = jvm_path.getFileSystem(sc._jsc.hadoopConfiguration())
-    fs.copyFromLocalFile(True, True, sc._jvm.org.apache.hadoop.fs.Path(archive), jvm_path)
-    shutil.rmtree(staging, ignore_errors=True)
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith((".py", ".sql")):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, parent))
+    target = f"{checkpoint_root(spark)}/crowdlens/py/{uuid.uuid4().hex}/crowdlens.zip"
+    jpath = sc._jvm.org.apache.hadoop.fs.Path(target)
+    out = jpath.getFileSystem(sc._jsc.hadoopConfiguration()).create(jpath, True)
+    try:
+        out.write(bytearray(buf.getvalue()))
+    finally:
+        out.close()
     sc.addPyFile(target)
-
-
-def _package_roots() -> list[str]:
-    import os
-
-    import crowdlens
-
-    return [os.path.dirname(os.path.dirname(os.path.abspath(crowdlens.__file__)))]

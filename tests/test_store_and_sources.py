@@ -100,6 +100,7 @@ def test_publish_replaces_only_published_keys(spark, sf001):
     writes = tables.cluster_writes(spark, sf001)
     store.init_store(writes, path)
     before = {r["key"]: r["value"] for r in store.read_store(spark, path).collect()}
+    # Made-up published values for the test.
     new = spark.createDataFrame([("2011-01", "[]"), ("2099-01", '[{"subreddit":"x","cluster":0,"subsize":1}]')], "key string, value string")
     store.publish(new, path)
     store.publish(new, path)  # a rerun replaces the same keys again
