@@ -229,3 +229,42 @@ def approx_activity_quantiles(
         F.col("q")[1].alias("p90"),
         F.col("q")[2].alias("p99"),
     )
+
+
+def community_retention(pairs: DataFrame, periods_present: DataFrame) -> DataFrame:
+    """Share of a community's authors who post there again the next month.
+
+    For each (period, community) whose next calendar month has log rows:
+    authors = distinct authors in the month, returning = those of them with
+    a comment in the same community the next month, retention =
+    returning / authors.  The match is an equi-join on (month, community,
+    author), so no author is paired with anyone but themselves.
+    """
+    from crowdlens.functions.columns import next_period
+
+    cur = pairs.select("period", "community", "author").withColumn("next", next_period("period"))
+    nxt = pairs.select(F.col("period").alias("next"), "community", "author").withColumn(
+        "back", F.lit(1)
+    )
+    present = periods_present.select(F.col("period").alias("next")).distinct()
+    j = cur.join(present, "next", "left_semi").join(nxt, ["next", "community", "author"], "left")
+    return j.groupBy("period", "community").agg(
+        F.count("*").alias("authors"),
+        F.count("back").alias("returning"),
+        (F.count("back") / F.count("*")).alias("retention"),
+    )
+
+
+def author_spread(pairs: DataFrame) -> DataFrame:
+    """How many communities each author spreads over, per month.
+
+    authors, single_community_authors (posting in exactly one community),
+    mean_communities and max_communities per author.
+    """
+    per_author = pairs.groupBy("period", "author").agg(F.count("*").alias("c"))
+    return per_author.groupBy("period").agg(
+        F.count("*").alias("authors"),
+        F.count_if(F.col("c") == 1).alias("single_community_authors"),
+        F.avg("c").alias("mean_communities"),
+        F.max("c").alias("max_communities"),
+    )

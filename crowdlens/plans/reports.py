@@ -332,3 +332,17 @@ def cluster_changes(spark: SparkSession, root: str) -> DataFrame:
         F.coalesce("together_both", F.lit(0)).cast("bigint").alias("together_both"),
     )
 
+
+
+# --- audience structure -----------------------------------------------------
+
+
+def community_retention(spark: SparkSession, root: str) -> DataFrame:
+    log = tables.comment_log(spark, root)
+    pairs = activity.pair_counts(comments.cleaned_comments(log))
+    present = log.select(period_of().alias("period")).distinct()
+    return activity.community_retention(pairs, present)
+
+
+def author_spread(spark: SparkSession, root: str) -> DataFrame:
+    return activity.author_spread(_pairs(spark, root))
