@@ -63,15 +63,20 @@ class Matrix:
 
 
 def prepare_matrix(pairs: DataFrame, config: ClusterConfig = STRICT) -> Matrix:
-    """Select features and L2-normalise each active community's author counts."""
+    """Select features and L2-normalise each active community's author counts.
+
+    The pair table is checkpointed once (every later table derives from it);
+    the normalised cells, read by every pass of the solvers, are
+    checkpointed too.  Small per-period tables are recomputed from the pair
+    checkpoint when needed.
+    """
+    pairs = cut_lineage(pairs)
     active, kept = features.select_features(pairs, config)
-    active = cut_lineage(active)
-    vocab = cut_lineage(features.build_vocabulary(kept))
+    vocab = features.build_vocabulary(kept)
     rows = positions(active.select("period", "community"), ["period"], [F.asc("community")], "r")
-    rows = cut_lineage(rows)
     raw = features.feature_cells(pairs, active, kept)
     cells = cut_lineage(features.l2_normalize(raw).join(rows, ["period", "community"]))
-    ks = cut_lineage(_ranks(pairs, config, rows, vocab))
+    ks = _ranks(pairs, config, rows, vocab)
     return Matrix(active, rows, vocab, cells, ks)
 
 
