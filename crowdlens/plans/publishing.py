@@ -16,7 +16,7 @@ from crowdlens.functions.columns import epoch_seconds, utc_day
 from crowdlens.operators import activity
 from crowdlens.plans import clustering as pipeline
 from crowdlens.plans import tables
-from crowdlens.session import scratch_path
+from crowdlens.session import cut_lineage, scratch_path
 from crowdlens.sources import comments, store
 
 
@@ -65,7 +65,8 @@ def run_monthly(
         pipeline.cluster_communities(pairs, config), scratch_path(spark, "monthly"), "period"
     ).select(*cols)
     target = store_path or _fresh_store(spark, root)
-    store.publish(store.payloads_from_clusters(result), target)
+    keys = spark.createDataFrame([(period,)], "key string")
+    store.publish(store.payloads_from_clusters(result, keys=keys), target)
     return result
 
 
@@ -107,8 +108,10 @@ def backfill(
         pairs = activity.pair_counts(comments.cleaned_comments(scanned))
         clusters = pipeline.cluster_communities(pairs, config).select("period", "community", "cluster", "size")
         result = _write_result(clusters, out_path, "period")
+        keys = spark.createDataFrame([(m,) for m in batch], "key string")
         store.publish(
-            store.payloads_from_clusters(result.where(F.col("period").isin(batch))), store_path
+            store.payloads_from_clusters(result.where(F.col("period").isin(batch)), keys=keys),
+            store_path,
         )
     return spark.read.schema(schema).parquet(out_path).select("period", "community", "cluster", "size")
 
@@ -131,11 +134,12 @@ def daily_pairs(log: DataFrame) -> DataFrame:
 
 def daily_clusters(spark: SparkSession, root: str, config: ClusterConfig = STRICT) -> DataFrame:
     """Cluster each day alone and store each under its ISO date key."""
-    pairs = daily_pairs(tables.comment_log(spark, root))
+    pairs = cut_lineage(daily_pairs(tables.comment_log(spark, root)))
     result = _write_result(
         pipeline.cluster_communities(pairs, config), scratch_path(spark, "daily"), "period"
     )
-    store.publish(store.payloads_from_clusters(result), _fresh_store(spark, root))
+    days = pairs.select(F.col("period").alias("key"))
+    store.publish(store.payloads_from_clusters(result, keys=days), _fresh_store(spark, root))
     return result.select(
         F.to_date("period").alias("day"), "community", "cluster", "size"
     )
@@ -144,9 +148,11 @@ def daily_clusters(spark: SparkSession, root: str, config: ClusterConfig = STRIC
 def publish_clusters(spark: SparkSession, root: str, config: ClusterConfig = STRICT) -> DataFrame:
     """Publish every month's clustering; other keys keep their stored values."""
     target = _fresh_store(spark, root)
-    pairs = activity.pair_counts(comments.cleaned_comments(tables.comment_log(spark, root)))
+    log = tables.comment_log(spark, root)
+    pairs = activity.pair_counts(comments.cleaned_comments(log))
     result = _write_result(
         pipeline.cluster_communities(pairs, config), scratch_path(spark, "published"), "period"
     )
-    store.publish(store.payloads_from_clusters(result.drop("distance") if "distance" in result.columns else result), target)
+    months = log.select(F.regexp_replace("source_file", "^RC_", "").alias("key"))
+    store.publish(store.payloads_from_clusters(result, keys=months), target)
     return store.read_store(spark, target).select("key", "value")

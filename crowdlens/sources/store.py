@@ -97,11 +97,15 @@ def publish(values: DataFrame, path: str) -> None:
     )
 
 
-def payloads_from_clusters(clusters: DataFrame, key_col: str = "period") -> DataFrame:
+def payloads_from_clusters(
+    clusters: DataFrame, key_col: str = "period", keys: DataFrame | None = None
+) -> DataFrame:
     """(key, value) JSON payloads from cluster rows.
 
     ``clusters`` has key_col, community, cluster, size and optionally
-    distance; the payload uses the stored field names.
+    distance; the payload uses the stored field names.  ``keys`` (one
+    ``key`` column) lists every key that was run: keys without a cluster row
+    get the empty array, so an earlier value never survives a rerun.
     """
     has_dist = "distance" in clusters.columns
     fields = [
@@ -110,8 +114,13 @@ def payloads_from_clusters(clusters: DataFrame, key_col: str = "period") -> Data
         F.col("size").cast("bigint").alias("subsize"),
         (F.col("distance") if has_dist else F.lit(None).cast("double")).alias("clusterdist"),
     ]
-    return (
+    values = (
         clusters.groupBy(F.col(key_col).cast("string").alias("key"))
         .agg(F.collect_list(F.struct(*fields)).alias("records"))
         .select("key", canonical_payload("records", with_distance=has_dist).alias("value"))
     )
+    if keys is None:
+        return values
+    return keys.select(F.col("key").cast("string").alias("key")).distinct().join(
+        values, "key", "left"
+    ).select("key", F.coalesce("value", F.lit("[]")).alias("value"))
