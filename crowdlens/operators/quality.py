@@ -95,3 +95,46 @@ def split_clean_and_quarantine(classified: DataFrame) -> tuple[DataFrame, DataFr
     clean = classified.where(F.col("reason") == "ok").drop("reason")
     quarantine = classified.where(F.col("reason") != "ok")
     return clean, quarantine
+
+
+def _latest_version(spark, store_path: str) -> int | None:
+    """Highest committed version number under ``store_path``, or None."""
+    sc = spark.sparkContext
+    root = sc._jvm.org.apache.hadoop.fs.Path(store_path)
+    fs = root.getFileSystem(sc._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return None
+    versions = []
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        done = sc._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
+        if name.startswith("version=") and fs.exists(done):
+            versions.append(int(name.split("=", 1)[1]))
+    return max(versions) if versions else None
+
+
+def read_comment_store(spark, store_path: str) -> DataFrame | None:
+    """The newest committed version of a comment store, or None when empty."""
+    from crowdlens.sources.comments import COMMENT_LOG_SCHEMA
+
+    v = _latest_version(spark, store_path)
+    if v is None:
+        return None
+    return spark.read.schema(COMMENT_LOG_SCHEMA).parquet(f"{store_path}/version={v}")
+
+
+def upsert_comments(updates: DataFrame, store_path: str) -> DataFrame:
+    """Merge comment rows into a store keyed by id, the newest crawl winning.
+
+    Each merge writes a new version (the previous version and the updates,
+    deduplicated) next to the old one and commits it with Spark's success
+    marker; readers take the newest committed version, so a failed merge
+    leaves the store as it was and a repeated merge gives the same content.
+    """
+    spark = updates.sparkSession
+    current = read_comment_store(spark, store_path)
+    merged = merge_into_store(current, updates.select(*COMMENT_LOG_COLUMNS))
+    v = _latest_version(spark, store_path)
+    target = f"{store_path}/version={0 if v is None else v + 1}"
+    merged.select(*COMMENT_LOG_COLUMNS).write.mode("overwrite").parquet(target)
+    return spark.read.schema(updates.select(*COMMENT_LOG_COLUMNS).schema).parquet(target)

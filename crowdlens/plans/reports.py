@@ -200,7 +200,11 @@ def comments_on_day(
 
 
 def dedupe_comments(spark: SparkSession, root: str) -> DataFrame:
-    return quality.dedupe_comments(tables.comment_log(spark, root))
+    """Upsert the whole log into a fresh comment store and return its content."""
+    from crowdlens.session import scratch_path
+
+    stored = quality.upsert_comments(tables.comment_log(spark, root), scratch_path(spark, "comment-store"))
+    return stored.select(period_of().alias("period"), *stored.columns)
 
 
 def late_comments(spark: SparkSession, root: str) -> DataFrame:

@@ -235,6 +235,19 @@ def test_strict_reader_raises(spark):
     assert records.read_pair_records(empty).count() == 0
 
 
+def test_comment_store_upsert_is_idempotent(spark, sf001):
+    path = tempfile.mkdtemp(prefix="comments-")
+    log = tables.comment_log(spark, sf001)
+    first = sorted(quality.upsert_comments(log, path).collect())
+    second = sorted(quality.upsert_comments(log, path).collect())
+    assert first == second
+    assert sorted(quality.read_comment_store(spark, path).collect()) == first
+    # Older crawls merged later never replace the newest one.
+    older = log.withColumn("retrieved_on", F.col("retrieved_on") - 1).withColumn("body", F.lit("stale"))
+    third = quality.upsert_comments(older, path)
+    assert sorted(third.collect()) == first
+
+
 def test_dedupe_merge_is_idempotent(spark, sf001):
     log = tables.comment_log(spark, sf001)
     once = quality.merge_into_store(None, log)
