@@ -60,6 +60,19 @@ def positions(
     )
 
 
+def community_positions(
+    df: DataFrame, order: list[Column], name: str = "idx"
+) -> DataFrame:
+    """0-based position of each community within its period, by ``order``.
+
+    A period's communities are bounded by the number of communities (they do
+    not grow with comment volume), so one window per period numbers them;
+    author vocabularies, which do grow, go through :func:`positions`.
+    """
+    w = Window.partitionBy("period").orderBy(*order)
+    return df.withColumn(name, (F.row_number().over(w) - 1).cast("int"))
+
+
 # --- selection --------------------------------------------------------------
 
 
@@ -137,7 +150,7 @@ def index_pairs(pairs: DataFrame) -> DataFrame:
     a = pairs.groupBy("period", "author").agg(F.count("*").alias("rows"))
     c = pairs.groupBy("period", "community").agg(F.count("*").alias("rows"))
     ai = positions(a, ["period"], [F.desc("rows"), F.asc("author")], "author_idx").drop("rows")
-    ci = positions(c, ["period"], [F.desc("rows"), F.asc("community")], "community_idx").drop("rows")
+    ci = community_positions(c, [F.desc("rows"), F.asc("community")], "community_idx").drop("rows")
     return pairs.join(ai, ["period", "author"]).join(ci, ["period", "community"]).select(
         "period", "author", "community", "n", "author_idx", "community_idx"
     )

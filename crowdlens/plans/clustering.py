@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crowdlens.config import STRICT, ClusterConfig
@@ -72,12 +72,7 @@ def prepare_matrix(pairs: DataFrame, config: ClusterConfig = STRICT) -> Matrix:
     pairs = cut_lineage(pairs)
     active, kept = features.select_features(pairs, config)
     vocab = features.build_vocabulary(kept)
-    # Active communities per period are bounded by the number of communities,
-    # so a per-period window numbers them; growing vocabularies use positions().
-    by_name = Window.partitionBy("period").orderBy("community")
-    rows = active.select(
-        "period", "community", (F.row_number().over(by_name) - 1).cast("int").alias("r")
-    )
+    rows = features.community_positions(active.select("period", "community"), [F.asc("community")], "r")
     raw = features.feature_cells(pairs, active, kept)
     cells = cut_lineage(features.l2_normalize(raw).join(rows, ["period", "community"]))
     ks = _ranks(pairs, config, rows, vocab)

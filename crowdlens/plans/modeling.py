@@ -16,7 +16,6 @@ from pyspark.ml.functions import vector_to_array
 
 from crowdlens.config import BROAD, STRICT, ClusterConfig
 from crowdlens.operators import activity, clustering, decomposition, features
-from crowdlens.operators.features import positions
 from crowdlens.plans import clustering as pipeline
 from crowdlens.plans import tables
 from crowdlens.session import cut_lineage, ship_package
@@ -75,7 +74,7 @@ def l2_normalize(spark: SparkSession, root: str) -> DataFrame:
 def author_vectors(spark: SparkSession, root: str) -> DataFrame:
     pairs = _pairs(spark, root)
     sizes = activity.community_counts(pairs)
-    cidx = positions(sizes, ["period"], [F.desc("n"), F.asc("community")], "cidx").drop("n")
+    cidx = features.community_positions(sizes, [F.desc("n"), F.asc("community")], "cidx").drop("n")
     cells = pairs.join(cidx, ["period", "community"])
     size = sizes.groupBy("period").agg(F.count("*").alias("size"))
     authors = pairs.select("period", "author").distinct()
@@ -178,7 +177,7 @@ def community_overlap(spark: SparkSession, root: str, more_than: int = 100) -> D
     """
     pairs = _pairs(spark, root)
     active = activity.active_communities(pairs, more_than)
-    rows = positions(active.select("period", "community"), ["period"], [F.asc("community")], "r")
+    rows = features.community_positions(active.select("period", "community"), [F.asc("community")], "r")
     cells = pairs.join(rows, ["period", "community"]).select("period", "r", "author", F.lit(1.0).alias("x"))
     g = cut_lineage(decomposition.gram(cells, "r", "author", "x"))
     diag = g.where(F.col("i") == F.col("j")).select("period", F.col("i").alias("r"), F.col("w").alias("d"))
@@ -207,7 +206,7 @@ def embed_authors(spark: SparkSession, root: str, rank: int = 10) -> DataFrame:
     """
     pairs = cut_lineage(_pairs(spark, root))
     sizes = activity.community_counts(pairs)
-    feats = positions(sizes, ["period"], [F.asc("community")], "c")
+    feats = features.community_positions(sizes, [F.asc("community")], "c")
     feats = cut_lineage(feats.withColumnRenamed("n", "total"))
     m = pairs.groupBy("period").agg(F.countDistinct("author").alias("m"))
     n = feats.groupBy("period").agg(F.count("*").alias("nc"))
