@@ -19,6 +19,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from crowdlens.functions.columns import next_period, previous_period
+
 # --- counts ---------------------------------------------------------------
 
 
@@ -186,8 +188,6 @@ def monthly_activity_trend(counts: DataFrame, periods_present: DataFrame) -> Dat
     period with any log row.  prev_n is 0 when the community had no comment
     in the previous month and null when that month has no rows at all.
     """
-    from crowdlens.functions.columns import previous_period
-
     cur = counts.withColumn("prev_period", previous_period("period"))
     prev = counts.select(
         F.col("period").alias("prev_period"), "community", F.col("n").alias("prev_raw")
@@ -240,8 +240,6 @@ def community_retention(pairs: DataFrame, periods_present: DataFrame) -> DataFra
     returning / authors.  The match is an equi-join on (month, community,
     author), so no author is paired with anyone but themselves.
     """
-    from crowdlens.functions.columns import next_period
-
     cur = pairs.select("period", "community", "author").withColumn("next", next_period("period"))
     nxt = pairs.select(F.col("period").alias("next"), "community", "author").withColumn(
         "back", F.lit(1)

@@ -7,7 +7,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crowdlens.functions.columns import epoch_seconds, month_start, period_of, utc_day
+from crowdlens.functions.columns import epoch_seconds, is_clean, month_start, period_of, utc_day
 
 
 def with_day(log: DataFrame) -> DataFrame:
@@ -58,8 +58,6 @@ def comments_on_day(log: DataFrame, day: _dt.date, marker: str = "[deleted]") ->
 
     Output: period, id, author, community, created_utc (whole seconds).
     """
-    from crowdlens.functions.columns import is_clean
-
     lo, hi = day_bounds(day)
     t = epoch_seconds("created_utc")
     return (

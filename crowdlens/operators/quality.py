@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from crowdlens.config import DELETED_MARKER
 from crowdlens.functions.columns import epoch_seconds, month_bounds, period_of, utc_day
-from crowdlens.sources.comments import COMMENT_LOG_COLUMNS
+from crowdlens.sources.comments import COMMENT_LOG_COLUMNS, COMMENT_LOG_SCHEMA
 
 
 def dedupe_comments(log: DataFrame) -> DataFrame:
@@ -115,8 +115,6 @@ def _latest_version(spark, store_path: str) -> int | None:
 
 def read_comment_store(spark, store_path: str) -> DataFrame | None:
     """The newest committed version of a comment store, or None when empty."""
-    from crowdlens.sources.comments import COMMENT_LOG_SCHEMA
-
     v = _latest_version(spark, store_path)
     if v is None:
         return None

@@ -12,12 +12,16 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.evaluation import ClusteringEvaluator
+from pyspark.ml.functions import array_to_vector, vector_to_array
 
 from crowdlens.config import BROAD, STRICT, ClusterConfig
 from crowdlens.operators import activity, clustering, decomposition, features
+from crowdlens.operators.randomized import randomized_covariance_pca
 from crowdlens.plans import clustering as pipeline
 from crowdlens.plans import tables
+from crowdlens.plans.publishing import run_monthly
 from crowdlens.session import cut_lineage, ship_package
 from crowdlens.sources import comments
 
@@ -217,8 +221,6 @@ def embed_authors(spark: SparkSession, root: str, rank: int = 10) -> DataFrame:
     widest = n.agg(F.max("nc")).collect()[0][0] or 0
     feature_table = feats.select("period", "c", "total")
     if widest > decomposition.MAX_GRAM_SIDE:
-        from crowdlens.operators.randomized import randomized_covariance_pca
-
         factors = randomized_covariance_pca(cells, feature_table, m, ks)
     else:
         factors = decomposition.column_pca(cells, feature_table, m, ks)
@@ -230,14 +232,10 @@ def embed_authors(spark: SparkSession, root: str, rank: int = 10) -> DataFrame:
 
 
 def cluster_communities_broad(spark: SparkSession, root: str, period: str | None = None) -> DataFrame:
-    from crowdlens.plans.publishing import run_monthly
-
     return run_monthly(spark, root, BROAD, period)
 
 
 def cluster_communities_monthly(spark: SparkSession, root: str, period: str | None = None) -> DataFrame:
-    from crowdlens.plans.publishing import run_monthly
-
     return run_monthly(spark, root, STRICT, period)
 
 
@@ -255,10 +253,6 @@ def silhouette_sampled(
     evaluator, which is linear.  Output: period, k, points, sampled,
     silhouette (sampled, Euclidean), squared_silhouette (all points).
     """
-    from pyspark.ml.clustering import KMeans
-    from pyspark.ml.evaluation import ClusteringEvaluator
-    from pyspark.ml.functions import array_to_vector
-
     scores = embed_authors(spark, root)
     pts = cut_lineage(
         scores.groupBy("period", "author")

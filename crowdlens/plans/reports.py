@@ -15,10 +15,11 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crowdlens.functions.columns import period_of
+from crowdlens.functions.columns import is_clean, next_period, period_of
 from crowdlens.functions.histories import render_history
 from crowdlens.operators import activity, calendar, quality, text
 from crowdlens.plans import tables
+from crowdlens.session import scratch_path
 from crowdlens.sources import comments, records, store
 
 
@@ -150,8 +151,6 @@ def approx_activity_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 def _bodies(spark: SparkSession, root: str) -> DataFrame:
     log = tables.comment_log(spark, root)
-    from crowdlens.functions.columns import is_clean
-
     return log.where(is_clean()).select("id", "retrieved_on", "body")
 
 
@@ -201,8 +200,6 @@ def comments_on_day(
 
 def dedupe_comments(spark: SparkSession, root: str) -> DataFrame:
     """Upsert the whole log into a fresh comment store and return its content."""
-    from crowdlens.session import scratch_path
-
     stored = quality.upsert_comments(tables.comment_log(spark, root), scratch_path(spark, "comment-store"))
     return stored.select(period_of().alias("period"), *stored.columns)
 
@@ -295,8 +292,6 @@ def cluster_changes(spark: SparkSession, root: str) -> DataFrame:
     cluster, or per cluster pair for ``together_both``); no pair of
     communities is ever materialised.
     """
-    from crowdlens.functions.columns import next_period
-
     writes = tables.cluster_writes(spark, root)
     recs = (
         store.current_records(writes)

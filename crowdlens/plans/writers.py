@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crowdlens.functions.histories import render_history
+from crowdlens.functions.histories import history_name_is_safe, render_history
 from crowdlens.operators import activity, quality
 from crowdlens.plans import tables
 from crowdlens.session import cut_lineage, scratch_path, stage_table
@@ -52,8 +52,6 @@ def history_lines(pairs: DataFrame) -> tuple[DataFrame, DataFrame]:
     the line ambiguous; they are set aside and the rest of the author's
     entries are written.
     """
-    from crowdlens.functions.histories import history_name_is_safe
-
     safe = history_name_is_safe(F.col("author")) & history_name_is_safe(F.col("community"))
     hist = activity.author_histories(pairs.where(safe))
     lines = hist.select("period", "author", render_history("author", "entries").alias("value"))

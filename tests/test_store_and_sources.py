@@ -305,3 +305,41 @@ def test_comments_on_day_counts_late_rows_for_their_day(spark, sf001):
     assert got.where(F.col("period") != "2011-02").count() >= 0
     lo = (day - dt.date(1970, 1, 1)).days * 86400
     assert got.where((F.col("created_utc") < lo) | (F.col("created_utc") >= lo + 86400)).count() == 0
+
+
+@pytest.mark.parametrize("root_name", ROOTS)
+def test_ingest_matches_python_and_reruns_cleanly(spark, data_dir, root_name):
+    root = os.path.join(data_dir, root_name)
+    out, bad = tempfile.mkdtemp(prefix="ingest-"), tempfile.mkdtemp(prefix="ingest-bad-")
+    lines = tables.comment_lines(spark, root)
+    writers.ingest(lines, out, bad)
+    writers.ingest(lines, out, bad)  # rerun replaces, never duplicates
+    got = spark.read.schema(writers.INGESTED_SCHEMA).parquet(out).collect()
+    quarantined = spark.read.parquet(bad).count()
+    want = {}
+    n_bad = 0
+    for ln in lines.collect():
+        o = _py_line(ln["value"])
+        if o is None:
+            n_bad += 1
+            continue
+        c = o.get("created_utc")
+        secs = None
+        if isinstance(c, (int, float)) and not isinstance(c, bool):
+            secs = math.floor(c)
+        elif isinstance(c, str) and c.strip():
+            try:
+                secs = math.floor(float(c.strip()))
+            except ValueError:
+                secs = None
+
+        def text(v):
+            return v if isinstance(v, str) else None
+
+        want[(ln["source_file"], ln["line_no"])] = (
+            text(o.get("author")), text(o.get("subreddit")), text(o.get("body")), secs
+        )
+    assert len(got) == len(want) and quarantined == n_bad
+    for r in got:
+        assert (r["author"], r["community"], r["body"], r["created_utc"]) == want[(r["source_file"], r["line_no"])]
+        assert r["period"] == r["source_file"][3:]
