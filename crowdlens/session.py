@@ -91,3 +91,32 @@ def ship_package(spark: SparkSession) -> None:
     finally:
         out.close()
     sc.addPyFile(target)
+
+
+def scale_settings(
+    input_bytes: int,
+    executor_cores: int,
+    target_partition_bytes: int = 256 << 20,
+    shuffle_fraction: float = 0.25,
+) -> dict[str, str]:
+    """Spark settings sized for a given input volume.
+
+    Reads are split at 256 MB; shuffles start with enough partitions that
+    each holds about ``target_partition_bytes`` of the shuffled data (the
+    cleaned-comment projection is roughly a quarter of the raw rows) and at
+    least two per core, and adaptive execution then coalesces small ones,
+    splits skewed join partitions and turns joins against measured-small
+    sides into broadcasts.
+    """
+    shuffled = max(1, int(input_bytes * shuffle_fraction))
+    partitions = max(2 * executor_cores, -(-shuffled // target_partition_bytes))
+    return {
+        "spark.sql.files.maxPartitionBytes": str(256 << 20),
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes),
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.autoBroadcastJoinThreshold": str(64 << 20),
+        "spark.sql.execution.arrow.maxRecordsPerBatch": "10000",
+    }
