@@ -262,42 +262,40 @@ def silhouette_sampled(
     sizes = activity.community_counts(_pairs(spark, root)).groupBy("period").agg(
         F.count("*").alias("communities")
     )
-    out = []
+    samples = []
+    stats = []
     for row in pts.groupBy("period").agg(F.count("*").alias("n")).join(sizes, "period").collect():
         period, n = row["period"], row["n"]
-        k = max(2, min(int(math.isqrt(row["communities"])), n))
-        data = pts.where(F.col("period") == period)
         if n < 2:
             continue
+        k = max(2, min(int(math.isqrt(row["communities"])), n))
+        data = pts.where(F.col("period") == period)
         model = KMeans(k=k, seed=seed, maxIter=50, featuresCol="features").fit(data)
-        labelled = cut_lineage(model.transform(data))
+        labelled = model.transform(data)
         squared = ClusteringEvaluator(featuresCol="features").evaluate(labelled)
-        fraction = min(1.0, sample_size / n)
-        sample = labelled.sample(fraction=fraction, seed=seed).select(
-            F.xxhash64("author").alias("vec_id"),
-            F.col("prediction").cast("int").alias("label"),
-            vector_to_array("features").alias("x"),
-        )
-        est = clustering.euclidean_silhouette(cut_lineage(sample)).agg(
-            F.avg("s").alias("silhouette"), F.count("*").alias("sampled")
-        )
-        out.append(
-            est.select(
-                F.lit(period).alias("period"),
-                F.lit(k).alias("k"),
-                F.lit(n).cast("bigint").alias("points"),
-                "sampled",
-                "silhouette",
-                F.lit(float(squared)).alias("squared_silhouette"),
+        stats.append((period, k, n, float(squared)))
+        samples.append(
+            labelled.sample(fraction=min(1.0, sample_size / n), seed=seed).select(
+                "period",
+                F.xxhash64("author").alias("vec_id"),
+                F.col("prediction").cast("int").alias("label"),
+                vector_to_array("features").alias("x"),
             )
         )
-    if not out:
-        return spark.createDataFrame(
-            [],
-            "period string, k int, points bigint, sampled bigint, silhouette double, "
-            "squared_silhouette double",
+    schema = "period string, k int, points bigint, squared_silhouette double"
+    if not samples:
+        return spark.createDataFrame([], schema).select(
+            "period", "k", "points", F.lit(0).cast("bigint").alias("sampled"),
+            F.lit(None).cast("double").alias("silhouette"), "squared_silhouette",
         )
-    result = out[0]
-    for df in out[1:]:
-        result = result.unionByName(df)
-    return result
+    sample = samples[0]
+    for df in samples[1:]:
+        sample = sample.unionByName(df)
+    sample = cut_lineage(sample)
+    est = clustering.euclidean_silhouette(sample, group="period").groupBy("period").agg(
+        F.count("*").alias("sampled"), F.avg("s").alias("silhouette")
+    )
+    return spark.createDataFrame(stats, schema).join(est, "period", "left").select(
+        "period", "k", "points", F.coalesce("sampled", F.lit(0)).cast("bigint").alias("sampled"),
+        "silhouette", "squared_silhouette",
+    )
