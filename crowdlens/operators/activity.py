@@ -266,3 +266,24 @@ def author_spread(pairs: DataFrame) -> DataFrame:
         F.avg("c").alias("mean_communities"),
         F.max("c").alias("max_communities"),
     )
+
+
+def author_churn(pairs: DataFrame, periods_present: DataFrame) -> DataFrame:
+    """Authors who post in no community the next month, per community of origin.
+
+    For each (period, community) whose next calendar month has log rows:
+    authors = distinct authors there, churned = those of them with no
+    cleaned comment anywhere the next month, churn = churned / authors.
+    """
+    cur = pairs.select("period", "community", "author").withColumn("next", next_period("period"))
+    present = periods_present.select(F.col("period").alias("next")).distinct()
+    active_next = pairs.select(F.col("period").alias("next"), "author").distinct().withColumn(
+        "stays", F.lit(1)
+    )
+    j = cur.join(present, "next", "left_semi").join(active_next, ["next", "author"], "left")
+    churned = F.count("*") - F.count("stays")
+    return j.groupBy("period", "community").agg(
+        F.count("*").alias("authors"),
+        churned.alias("churned"),
+        (churned / F.count("*")).alias("churn"),
+    )

@@ -345,3 +345,10 @@ def community_retention(spark: SparkSession, root: str) -> DataFrame:
 
 def author_spread(spark: SparkSession, root: str) -> DataFrame:
     return activity.author_spread(_pairs(spark, root))
+
+
+def author_churn(spark: SparkSession, root: str) -> DataFrame:
+    log = tables.comment_log(spark, root)
+    pairs = activity.pair_counts(comments.cleaned_comments(log))
+    present = log.select(period_of().alias("period")).distinct()
+    return activity.author_churn(pairs, present)
