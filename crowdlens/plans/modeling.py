@@ -34,21 +34,25 @@ def _pairs(spark: SparkSession, root: str) -> DataFrame:
 
 
 def build_vocabulary(spark: SparkSession, root: str) -> DataFrame:
+    """Strict vocabulary: kept authors of each month with their feature positions."""
     _, kept = features.select_features(_pairs(spark, root), STRICT)
     return features.build_vocabulary(kept)
 
 
 def index_pairs(spark: SparkSession, root: str) -> DataFrame:
+    """Every monthly pair with frequency-ordered author and community indices."""
     return features.index_pairs(_pairs(spark, root))
 
 
 def feature_cells(spark: SparkSession, root: str) -> DataFrame:
+    """Non-zero cells of the strict community-by-author count matrix."""
     pairs = _pairs(spark, root)
     active, kept = features.select_features(pairs, STRICT)
     return features.feature_cells(pairs, active, kept)
 
 
 def default_k(spark: SparkSession, root: str) -> DataFrame:
+    """Per month, the number of active communities and the default k."""
     return features.default_k(_pairs(spark, root), STRICT)
 
 
@@ -63,6 +67,7 @@ def _strict_matrix(spark: SparkSession, root: str):
 
 
 def community_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Sparse vectors of kept-author counts per active community and month."""
     active, vocab, cells = _strict_matrix(spark, root)
     size = vocab.groupBy("period").agg(F.count("*").alias("size"))
     size = active.select("period").distinct().join(size, "period", "left")
@@ -70,12 +75,14 @@ def community_vectors(spark: SparkSession, root: str) -> DataFrame:
 
 
 def l2_normalize(spark: SparkSession, root: str) -> DataFrame:
+    """Unit-length author-count vectors per active community and month."""
     active, _, cells = _strict_matrix(spark, root)
     normed = features.l2_normalize(cells)
     return features.pack_vectors(active, normed, "community", "idx", "v", None)
 
 
 def author_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Sparse vectors of community counts per author and month."""
     pairs = _pairs(spark, root)
     sizes = activity.community_counts(pairs)
     cidx = features.community_positions(sizes, [F.desc("n"), F.asc("community")], "cidx").drop("n")
@@ -93,18 +100,22 @@ def _reduced(spark: SparkSession, root: str, config: ClusterConfig = STRICT) ->
 
 
 def pca_exact(spark: SparkSession, root: str) -> DataFrame:
+    """Centred principal-component scores of each month's normalised community vectors."""
     return pipeline.community_scores(_reduced(spark, root))
 
 
 def pca_randomized(spark: SparkSession, root: str) -> DataFrame:
+    """Randomized approximation of :func:`pca_exact` for matrices too wide for it."""
     return pipeline.reduce_communities_randomized(_pairs(spark, root), STRICT)
 
 
 def pca_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Explained variance, ratio and signed loadings of each month's components."""
     return pipeline.pca_summary(_reduced(spark, root))
 
 
 def kmeans_assign(spark: SparkSession, root: str) -> DataFrame:
+    """k-means clusters of each month's reduced community points."""
     red = _reduced(spark, root)
     return pipeline.assign_clusters(red, STRICT).select("period", "community", "cluster")
 
@@ -113,11 +124,13 @@ def kmeans_assign(spark: SparkSession, root: str) -> DataFrame:
 
 
 def centroid_distances(spark: SparkSession, root: str) -> DataFrame:
+    """Distance from each labelled embedding to the mean of its label."""
     points = clustering.clean_embeddings(tables.embeddings(spark, root))
     return clustering.centroid_distances(points)
 
 
 def silhouette(spark: SparkSession, root: str) -> DataFrame:
+    """Mean silhouette of the labelled embeddings, squared and plain Euclidean."""
     points = cut_lineage(clustering.clean_embeddings(tables.embeddings(spark, root)))
     return clustering.silhouette_scores(points)
 
@@ -232,10 +245,12 @@ def embed_authors(spark: SparkSession, root: str, rank: int = 10) -> DataFrame:
 
 
 def cluster_communities_broad(spark: SparkSession, root: str, period: str | None = None) -> DataFrame:
+    """Broad monthly clustering of month ``period`` (latest by default), stored under its key."""
     return run_monthly(spark, root, BROAD, period)
 
 
 def cluster_communities_monthly(spark: SparkSession, root: str, period: str | None = None) -> DataFrame:
+    """Strict monthly clustering of month ``period`` (latest by default), stored under its key."""
     return run_monthly(spark, root, STRICT, period)
 
 

@@ -117,6 +117,7 @@ def backfill(
 
 
 def backfill_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Strict clustering of every month of the log, resumable, each month published."""
     return backfill(spark, root, scratch_path(spark, "backfill"), _fresh_store(spark, root))
 
 

@@ -28,6 +28,7 @@ def validate(log: DataFrame, clean_path: str, quarantine_path: str) -> DataFrame
 
 
 def validate_comments(spark: SparkSession, root: str) -> DataFrame:
+    """Counts of rows by the first rule they break; clean and quarantined rows are written."""
     return validate(
         tables.comment_log(spark, root),
         scratch_path(spark, "valid"),
@@ -59,6 +60,7 @@ def history_lines(pairs: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def write_histories(spark: SparkSession, root: str) -> DataFrame:
+    """Writes one history line per author and month; returns the lines."""
     pairs = activity.pair_counts(comments.cleaned_comments(tables.comment_log(spark, root)))
     lines, set_aside = history_lines(pairs)
     staged = stage_table(lines, "histories-lines")
@@ -68,6 +70,7 @@ def write_histories(spark: SparkSession, root: str) -> DataFrame:
 
 
 def write_moments(spark: SparkSession, root: str) -> DataFrame:
+    """Writes tab-separated community moments per month; returns the lines."""
     pairs = activity.pair_counts(comments.cleaned_comments(tables.comment_log(spark, root)))
     moments = activity.community_moments(pairs)
     staged = stage_table(records.render_moments(moments), "moments-lines")
@@ -153,6 +156,7 @@ INGESTED_SCHEMA = (
 
 
 def ingest_archive(spark: SparkSession, root: str) -> DataFrame:
+    """Loads the raw dumps into a comments table partitioned by month; returns the table."""
     out = scratch_path(spark, "comments")
     ingest(tables.comment_lines(spark, root), out, scratch_path(spark, "comments-quarantine"))
     return spark.read.schema(INGESTED_SCHEMA).parquet(out).select(
