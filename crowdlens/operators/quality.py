@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crowdlens.config import DELETED_MARKER
@@ -65,24 +65,30 @@ REASONS = [
 def classify_comments(log: DataFrame, marker: str = DELETED_MARKER) -> DataFrame:
     """Every row with its period and the first rule it breaks (``reason``).
 
-    A repeat is an exact copy of an earlier row: the copies of one row are
-    numbered within a window over all columns, and every copy after the
-    first is a repeat.  The window groups identical rows only, so its
-    partitions are as small as the repeats.
+    Exact copies are found by a hash aggregation over all columns (combined
+    map-side, no sort of the log): each distinct row is classified once and
+    re-expanded to its copies.  Copies share every field, so either all of
+    them break the same earlier rule, or the first is 'ok' and the others
+    are 'repeat'.
     """
     t = epoch_seconds("created_utc")
     lo, hi = month_bounds(period_of())
-    copies = Window.partitionBy(*COMMENT_LOG_COLUMNS).orderBy(F.lit(1))
-    reason = (
+    base = (
         F.when(F.col("author").isNull(), "missing_author")
         .when(F.col("author") == F.lit(marker), "deleted_author")
         .when(F.col("subreddit").isNull(), "missing_community")
         .when(t.isNull(), "bad_timestamp")
         .when((t < lo) | (t >= hi), "out_of_month")
-        .when(F.row_number().over(copies) > 1, "repeat")
-        .otherwise("ok")
     )
-    return log.select(period_of().alias("period"), *COMMENT_LOG_COLUMNS, reason.alias("reason"))
+    distinct = log.groupBy(*COMMENT_LOG_COLUMNS).agg(F.count("*").alias("_copies"))
+    reasons = F.when(
+        base.isNotNull(), F.array_repeat(base, F.col("_copies").cast("int"))
+    ).otherwise(
+        F.concat(F.array(F.lit("ok")), F.array_repeat(F.lit("repeat"), F.col("_copies").cast("int") - 1))
+    )
+    return distinct.select(
+        period_of().alias("period"), *COMMENT_LOG_COLUMNS, F.explode(reasons).alias("reason")
+    )
 
 
 def validation_counts(classified: DataFrame) -> DataFrame:

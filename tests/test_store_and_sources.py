@@ -343,3 +343,15 @@ def test_ingest_matches_python_and_reruns_cleanly(spark, data_dir, root_name):
     for r in got:
         assert (r["author"], r["community"], r["body"], r["created_utc"]) == want[(r["source_file"], r["line_no"])]
         assert r["period"] == r["source_file"][3:]
+
+
+def test_validation_writes_partition_the_log(spark, data_dir):
+    root = os.path.join(data_dir, "odd")
+    clean_path, bad_path = tempfile.mkdtemp(prefix="clean-"), tempfile.mkdtemp(prefix="bad-")
+    log = tables.comment_log(spark, root)
+    counts = {(r["period"], r["reason"]): r["n"] for r in writers.validate(log, clean_path, bad_path).collect()}
+    clean = spark.read.parquet(clean_path)
+    bad = spark.read.parquet(bad_path)
+    assert clean.count() + bad.count() == log.count() == sum(counts.values())
+    assert clean.count() == clean.distinct().count() == sum(v for (p, r), v in counts.items() if r == "ok")
+    assert {r["reason"] for r in bad.select("reason").distinct().collect()} <= set(quality.REASONS) - {"ok"}
