@@ -355,3 +355,18 @@ def test_validation_writes_partition_the_log(spark, data_dir):
     assert clean.count() + bad.count() == log.count() == sum(counts.values())
     assert clean.count() == clean.distinct().count() == sum(v for (p, r), v in counts.items() if r == "ok")
     assert {r["reason"] for r in bad.select("reason").distinct().collect()} <= set(quality.REASONS) - {"ok"}
+
+
+def test_streaming_snapshots_keep_totals(spark, data_dir, tmp_path):
+    """Several small files, compaction every second batch, then a restart."""
+    src = tmp_path / "lines"
+    lines = tables.comment_lines(spark, os.path.join(data_dir, "sf0.01"))
+    lines.repartition(5).write.parquet(str(src))
+    out = str(tmp_path / "out")
+    spairs.run_pair_count_stream(spark, str(src), out, f"{out}/_checkpoint", compact_every=2)
+    spairs.run_pair_count_stream(spark, str(src), out, f"{out}/_checkpoint", compact_every=2)
+    assert spairs._committed_snapshot(spark, out) is not None
+    got = spairs.running_pair_counts(spark, out)
+    parsed = comments.read_comments(lines)
+    want = spairs.counting_lines(parsed).groupBy("period", "author", "community").agg(F.count("*").alias("n"))
+    assert sorted(got.collect()) == sorted(want.collect())
