@@ -8,9 +8,7 @@ from __future__ import annotations
 
 import math
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import ClusteringEvaluator
@@ -22,7 +20,7 @@ from crowdlens.operators.randomized import randomized_covariance_pca
 from crowdlens.plans import clustering as pipeline
 from crowdlens.plans import tables
 from crowdlens.plans.publishing import run_monthly
-from crowdlens.session import cut_lineage, ship_package
+from crowdlens.session import cut_lineage
 from crowdlens.sources import comments
 
 
@@ -137,49 +135,13 @@ def silhouette(spark: SparkSession, root: str) -> DataFrame:
 
 # --- model selection ------------------------------------------------------
 
-CHOICE_SCHEMA = "period string, k int, silhouette double"
-
-
-def _choose_group(pdf: pd.DataFrame, restarts: int, seed: int, max_iter: int) -> pd.DataFrame:
-    pdf = pdf.sort_values("community", kind="stable")
-    names = [n.encode("utf-8") for n in pdf["community"].tolist()]
-    feats = pdf["features"].to_list()
-    dim = len(feats[0]) if feats else 0
-    x = np.array(feats, dtype=float).reshape(len(names), dim)
-    k = int(pdf["k"].iloc[0])
-    lab, _, _ = clustering.kmeans_points(names, x, k, restarts, seed, max_iter)
-    d2 = np.maximum((x * x).sum(1)[:, None] - 2 * x @ x.T + (x * x).sum(1)[None, :], 0.0)
-    s = np.zeros(len(names))
-    labels = np.unique(lab)
-    for i in range(len(names)):
-        own = lab == lab[i]
-        if own.sum() <= 1 or len(labels) < 2:
-            continue
-        a = d2[i, own].sum() / (own.sum() - 1)
-        b = min(d2[i, lab == c].mean() for c in labels if c != lab[i])
-        m = max(a, b)
-        s[i] = 0.0 if m == 0 else (b - a) / m
-    return pd.DataFrame({"period": [pdf["period"].iloc[0]], "k": [k], "silhouette": [float(s.mean())]})
-
 
 def choose_k(spark: SparkSession, root: str, candidates: list[int] | None = None) -> DataFrame:
-    """Per period and candidate k: k-means on the PCA scores scored by squared silhouette."""
-    candidates = candidates or list(range(2, 11))
+    """Per month and candidate k: k-means on the PCA scores scored by squared silhouette."""
     red = _reduced(spark, root)
-    ship_package(spark)
     points = clustering.points_from_scores(red.scores, red.rows)
     n = red.rows.groupBy("period").agg(F.count("*").alias("n"))
-    ks = n.select(
-        "period", F.explode(F.array(*[F.lit(k) for k in candidates])).alias("k"), "n"
-    ).where(F.col("k") <= F.col("n")).drop("n")
-    cfg = STRICT
-
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        return _choose_group(pdf, cfg.restarts, cfg.seed, cfg.max_iter)
-
-    scored = points.join(ks, "period").groupBy("period", "k").applyInPandas(run, CHOICE_SCHEMA)
-    best = Window.partitionBy("period").orderBy(F.desc("silhouette"), F.asc("k"))
-    return scored.withColumn("chosen", F.row_number().over(best) == 1)
+    return clustering.choose_k(points, n, candidates or list(range(2, 11)), STRICT)
 
 
 # --- jobs -----------------------------------------------------------------

@@ -317,3 +317,15 @@ def test_randomized_covariance_close_to_exact(spark, pairs):
         ua[ap["i"], ap["component"]] = ap["u"]
         captured = (np.linalg.norm(ua.T @ ue * np.sqrt(ev)[None, :]) ** 2)
         assert captured >= 0.98 * (ev.sum())
+
+
+def test_choose_k_marks_one_best_per_period(spark, reduced):
+    points = clustering.points_from_scores(reduced.scores, reduced.rows)
+    n = reduced.rows.groupBy("period").agg(F.count("*").alias("n"))
+    out = clustering.choose_k(points, n, [2, 3, 4], SMALL).toPandas()
+    assert len(out) > 0
+    for period, grp in out.groupby("period"):
+        assert grp["chosen"].sum() == 1
+        best = grp.sort_values(["silhouette", "k"], ascending=[False, True]).iloc[0]
+        assert bool(best["chosen"])
+        assert grp["silhouette"].between(-1, 1).all()
