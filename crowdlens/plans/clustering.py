@@ -83,14 +83,15 @@ def prepare_matrix(pairs: DataFrame, config: ClusterConfig = STRICT) -> Matrix:
 def reduce_communities(pairs: DataFrame, config: ClusterConfig = STRICT) -> Reduced:
     """Select features, normalise and run centred PCA for every period of ``pairs``.
 
-    Periods up to :data:`decomposition.MAX_GRAM_SIDE` rows are solved exactly
-    through their Gram matrix.  When any period is larger, every period goes
-    through the randomized solver instead (its accuracy is checked against
-    the exact one in the tests); factors and loadings are then left empty.
+    Periods are solved exactly through their Gram matrix while its side and
+    the per-author products stay within the bounds in
+    :mod:`crowdlens.operators.decomposition`; otherwise every period goes
+    through the randomized solver (its accuracy is checked against the exact
+    one in the tests) and the exact factors are left empty.
     """
     mx = prepare_matrix(pairs, config)
     widest = mx.rows.groupBy("period").count().agg(F.max("count")).collect()[0][0] or 0
-    if widest > decomposition.MAX_GRAM_SIDE:
+    if widest > decomposition.MAX_GRAM_SIDE or not decomposition.exact_solver_fits(mx.cells, "r"):
         return _reduce_randomized(mx)
     factors = cut_lineage(
         decomposition.row_factors(mx.cells, mx.rows.select("period", "r"), mx.ks.select("period", "k"))

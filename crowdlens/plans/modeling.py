@@ -195,7 +195,7 @@ def embed_authors(spark: SparkSession, root: str, rank: int = 10) -> DataFrame:
     )
     widest = n.agg(F.max("nc")).collect()[0][0] or 0
     feature_table = feats.select("period", "c", "total")
-    if widest > decomposition.MAX_GRAM_SIDE:
+    if widest > decomposition.MAX_GRAM_SIDE or not decomposition.exact_solver_fits(cells, "c"):
         factors = randomized_covariance_pca(cells, feature_table, m, ks)
     else:
         factors = decomposition.column_pca(cells, feature_table, m, ks)

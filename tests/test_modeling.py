@@ -329,3 +329,12 @@ def test_choose_k_marks_one_best_per_period(spark, reduced):
         best = grp.sort_values(["silhouette", "k"], ascending=[False, True]).iloc[0]
         assert bool(best["chosen"])
         assert grp["silhouette"].between(-1, 1).all()
+
+
+def test_solver_switches_to_randomized_beyond_the_work_bound(spark, pairs, monkeypatch):
+    from crowdlens.operators import decomposition
+
+    monkeypatch.setattr(decomposition, "MAX_GRAM_WORK", 1)
+    red = pipeline.reduce_communities(pairs, SMALL)
+    assert red.factors.count() == 0  # the exact factors were not computed
+    assert pipeline.community_scores(red).count() > 0
