@@ -91,8 +91,11 @@ def reduce_communities(pairs: DataFrame, config: ClusterConfig = STRICT) -> Redu
     """
     mx = prepare_matrix(pairs, config)
     widest = mx.rows.groupBy("period").count().agg(F.max("count")).collect()[0][0] or 0
-    if widest > decomposition.MAX_GRAM_SIDE or not decomposition.exact_solver_fits(mx.cells, "r"):
+    work, _ = decomposition.gram_stats(mx.cells, "r")
+    if widest > decomposition.MAX_GRAM_SIDE or work > decomposition.MAX_GRAM_WORK:
         return _reduce_randomized(mx)
+    if work == 0:  # no kept author anywhere: every point is the origin
+        return _without_components(mx)
     factors = cut_lineage(
         decomposition.row_factors(mx.cells, mx.rows.select("period", "r"), mx.ks.select("period", "k"))
     )
@@ -102,6 +105,17 @@ def reduce_communities(pairs: DataFrame, config: ClusterConfig = STRICT) -> Redu
     return Reduced(mx.active, mx.rows, mx.vocab, mx.cells, mx.ks, factors, signs, loadings, scores)
 
 
+def _without_components(mx: Matrix) -> Reduced:
+    spark = mx.cells.sparkSession
+    factors = spark.createDataFrame([], decomposition.FACTOR_SCHEMA)
+    signs = spark.createDataFrame([], "period string, component int, sign double")
+    loadings = spark.createDataFrame(
+        [], "period string, component int, author string, loading double, idx int"
+    )
+    scores = spark.createDataFrame([], "period string, r int, component int, score double")
+    return Reduced(mx.active, mx.rows, mx.vocab, mx.cells, mx.ks, factors, signs, loadings, scores)
+
+
 def _reduce_randomized(mx: Matrix, power_iters: int = 4, seed: int = 0) -> Reduced:
     scores, loadings = randomized_pca(
         mx.cells, mx.rows.select("period", "r"), mx.ks.select("period", "k"),
