@@ -338,3 +338,23 @@ def test_solver_switches_to_randomized_beyond_the_work_bound(spark, pairs, monke
     red = pipeline.reduce_communities(pairs, SMALL)
     assert red.factors.count() == 0  # the exact factors were not computed
     assert pipeline.community_scores(red).count() > 0
+
+
+def test_grouped_euclidean_silhouette_matches_numpy(spark, data_dir):
+    pts = _points(spark, data_dir).withColumn("grp", (F.col("vec_id") % 3).cast("string"))
+    got = {(r["grp"], r["vec_id"]): r["s"] for r in clustering.euclidean_silhouette(pts, block_size=64, group="grp").collect()}
+    p = pts.toPandas()
+    for grp, sub in p.groupby("grp"):
+        x = np.array(sub["x"].to_list())
+        lab = sub["label"].to_numpy()
+        d = np.sqrt(((x[:, None, :] - x[None, :, :]) ** 2).sum(axis=2))
+        for i, vid in enumerate(sub["vec_id"]):
+            own = lab == lab[i]
+            others = [c for c in np.unique(lab) if c != lab[i]]
+            if own.sum() <= 1 or not others:
+                want = 0.0
+            else:
+                a = d[i, own].sum() / (own.sum() - 1)
+                b = min(d[i, lab == c].mean() for c in others)
+                want = (b - a) / max(a, b) if max(a, b) > 0 else 0.0
+            assert abs(got[(grp, vid)] - want) < 1e-7

@@ -370,3 +370,53 @@ def test_streaming_snapshots_keep_totals(spark, data_dir, tmp_path):
     parsed = comments.read_comments(lines)
     want = spairs.counting_lines(parsed).groupBy("period", "author", "community").agg(F.count("*").alias("n"))
     assert sorted(got.collect()) == sorted(want.collect())
+
+
+@pytest.mark.parametrize("root_name", ROOTS)
+def test_unpack_and_attach_sizes_match_python(spark, data_dir, root_name):
+    root = os.path.join(data_dir, root_name)
+    cur = {k: _parse_value(r["value"]) for k, r in _current(tables.cluster_writes(spark, root).collect()).items()}
+    got = collections.Counter(tuple(r) for r in reports.unpack_cluster_payloads(spark, root).collect())
+    want = collections.Counter(
+        (k, r["subreddit"], r["cluster"], r["subsize"], float(r["clusterdist"]) if "clusterdist" in r else None)
+        for k, recs in cur.items() for r in recs
+    )
+    assert got == want
+    sizes = collections.Counter()
+    for r in tables.comment_log(spark, root).collect():
+        if r["author"] is not None and r["author"] != "[deleted]" and r["subreddit"] is not None:
+            sizes[(r["source_file"][3:], r["subreddit"])] += 1
+    want_sizes = {
+        (k, r["subreddit"]): (r["cluster"], sizes[(k, r["subreddit"])])
+        for k, recs in cur.items() if len(k) == 7 for r in recs if sizes[(k, r["subreddit"])] > 0
+    }
+    got_sizes = {(r["period"], r["community"]): (r["cluster"], r["size"]) for r in reports.attach_sizes(spark, root).collect()}
+    assert got_sizes == want_sizes
+
+
+def test_daily_pairs_key_rows_by_in_month_day(spark, sf001):
+    from crowdlens.plans import publishing
+
+    got = collections.Counter({(r["period"], r["author"], r["community"]): r["n"]
+                               for r in publishing.daily_pairs(tables.comment_log(spark, sf001)).collect()})
+    want = collections.Counter()
+    for r in tables.comment_log(spark, sf001).collect():
+        if r["author"] is None or r["author"] == "[deleted]" or r["subreddit"] is None:
+            continue
+        t = _py_epoch(r["created_utc"])
+        if t is None:
+            continue
+        day = (dt.date(1970, 1, 1) + dt.timedelta(days=t // 86400)).isoformat()
+        if day[:7] == r["source_file"][3:]:
+            want[(day, r["author"], r["subreddit"])] += 1
+    assert got == want
+
+
+def _py_epoch(text):
+    if text is None:
+        return None
+    t = text.strip()
+    try:
+        return math.floor(float(t)) if t else None
+    except ValueError:
+        return None
