@@ -46,54 +46,54 @@ def parse_payload(value: str | Column) -> Column:
     return F.from_json(as_json, PAYLOAD_TYPE)
 
 
-def json_double(d: str | Column) -> Column:
-    """Shortest round-trip decimal text of a double, in JSON's usual style.
+def _shortest_repr_udf():
+    """An Arrow-batched formatter: the shortest decimal that reads back as the same double.
 
-    Plain notation for 1e-4 <= |d| < 1e16, exponent notation (``1.5e-05``)
-    outside; integral values keep one decimal (``2.0``).
+    Built inside a function so that it travels to the workers by value.
     """
-    x = col_(d)
-    java = x.cast("string")  # shortest digits, Java style: 1.5E-5, 0.25, 1.0E7
-    mantissa = F.regexp_extract(java, r"^(-?[0-9.]+)E", 1)
-    exponent = F.regexp_extract(java, r"E(-?[0-9]+)$", 1).try_cast("int")
-    mantissa = F.regexp_replace(mantissa, r"\.0$", "")
-    sci = F.concat(
-        mantissa,
-        F.lit("e"),
-        F.when(exponent < 0, F.lit("-")).otherwise(F.lit("+")),
-        F.lpad(F.abs(exponent).cast("string"), 2, "0"),
-    )
-    plain = F.regexp_replace(
-        F.regexp_replace(x.cast("decimal(38,20)").cast("string"), r"0+$", ""), r"\.$", ".0"
-    )
-    a = F.abs(x)
-    return (
-        F.when(x.isNull(), F.lit(None))
-        .when(a == 0, F.when(java.startswith("-"), "-0.0").otherwise("0.0"))
-        .when(~java.contains("E"), java)
-        .when((a >= 1e-4) & (a < 1e16), plain)
-        .otherwise(sci)
-    )
+    import pandas as pd
+
+    def fmt(d):
+        import json as _json
+        import math as _math
+
+        return d.map(lambda v: None if v is None or _math.isnan(v) else _json.dumps(float(v)))
 
+    fmt.__annotations__ = {"d": pd.Series, "return": pd.Series}
+    return F.pandas_udf(fmt, "string")
 
-def canonical_payload(records: str | Column, with_distance: bool = True) -> Column:
-    """Canonical JSON text of a record array.
 
-    Records sorted by subreddit (binary order); fields subreddit, cluster,
-    clusterdist (only when present), subsize; no white space; non-ASCII text
-    kept raw; clusterdist written by :func:`json_double`.
+def json_double(d: str | Column) -> Column:
+    """Shortest round-trip decimal text of a double, as JSON writers print it.
+
+    ``1.5e-05``, ``0.25``, ``2.0``, ``1e+16``.  The JVM's own double printing
+    is not always the shortest form, so this small formatting step runs as
+    an Arrow-batched pandas UDF on flat rows; it only touches published
+    payload records (one per community and key).
     """
-    recs = col_(records)
+    return _shortest_repr_udf()(col_(d))
+
+
+def payload_record(
+    subreddit: str | Column, cluster: str | Column, clusterdist_text: str | Column, subsize: str | Column
+) -> Column:
+    """One payload record in canonical field order; clusterdist as preformatted text or null."""
+    return F.struct(
+        col_(subreddit).alias("subreddit"),
+        col_(cluster).cast("int").alias("cluster"),
+        col_(clusterdist_text).alias("clusterdist"),
+        col_(subsize).cast("bigint").alias("subsize"),
+    )
 
-    def one(r: Column) -> Column:
-        fields = [r["subreddit"].alias("subreddit"), r["cluster"].alias("cluster")]
-        if with_distance:
-            fields.append(json_double(r["clusterdist"]).alias("clusterdist"))
-        fields.append(r["subsize"].alias("subsize"))
-        return F.struct(*fields)
 
+def payload_json(records: str | Column) -> Column:
+    """Canonical JSON text of collected :func:`payload_record` structs.
+
+    Records sorted by subreddit (binary order); no white space; non-ASCII
+    text kept raw; a null clusterdist is left out.
+    """
     ordered = F.array_sort(
-        F.transform(recs, one),
+        col_(records),
         lambda a, b: F.when(a["subreddit"] < b["subreddit"], -1)
         .when(a["subreddit"] > b["subreddit"], 1)
         .otherwise(0),

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crowdlens.functions.payloads import canonical_payload, parse_payload
+from crowdlens.functions.payloads import json_double, parse_payload, payload_json, payload_record
 
 STORE_SCHEMA = "value string, written_at timestamp, key string"
 MONTH_KEY = r"^[0-9]{4}-[0-9]{2}$"
@@ -46,10 +46,17 @@ def current_records(writes: DataFrame) -> DataFrame:
 
 def canonical_values(writes: DataFrame) -> DataFrame:
     """Each key's current value rewritten as canonical JSON."""
-    return current_values(writes).select(
+    records = current_values(writes).select(
+        "key", F.explode_outer(parse_payload("value")).alias("r")
+    )
+    flat = records.select(
         "key",
-        F.coalesce(canonical_payload(parse_payload("value")), F.lit("[]")).alias("value"),
+        F.when(
+            F.col("r").isNotNull(),
+            payload_record("r.subreddit", "r.cluster", json_double("r.clusterdist"), "r.subsize"),
+        ).alias("rec"),
     )
+    return flat.groupBy("key").agg(payload_json(F.collect_list("rec")).alias("value"))
 
 
 def cluster_members(writes: DataFrame) -> DataFrame:
@@ -107,17 +114,11 @@ def payloads_from_clusters(
     ``key`` column) lists every key that was run: keys without a cluster row
     get the empty array, so an earlier value never survives a rerun.
     """
-    has_dist = "distance" in clusters.columns
-    fields = [
-        F.col("community").alias("subreddit"),
-        F.col("cluster").cast("int").alias("cluster"),
-        F.col("size").cast("bigint").alias("subsize"),
-        (F.col("distance") if has_dist else F.lit(None).cast("double")).alias("clusterdist"),
-    ]
-    values = (
-        clusters.groupBy(F.col(key_col).cast("string").alias("key"))
-        .agg(F.collect_list(F.struct(*fields)).alias("records"))
-        .select("key", canonical_payload("records", with_distance=has_dist).alias("value"))
+    dist = json_double("distance") if "distance" in clusters.columns else F.lit(None).cast("string")
+    values = clusters.groupBy(F.col(key_col).cast("string").alias("key")).agg(
+        payload_json(
+            F.collect_list(payload_record("community", "cluster", dist, "size"))
+        ).alias("value")
     )
     if keys is None:
         return values

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import decimal
+import json
 import math
 import re
 
@@ -88,3 +89,20 @@ def test_multi_month_run_equals_separate_runs(spark, sf001):
         + pipeline.cluster_communities(pairs.where(F.col("period") == "2011-05"), config).collect()
     )
     assert together == apart and together
+
+
+doubles = st.one_of(
+    st.floats(allow_nan=False, allow_infinity=False, min_value=-1e20, max_value=1e20),
+    st.floats(min_value=1e-9, max_value=1e-2),
+    st.sampled_from([0.0, 1.0, 0.5, 1e-4, 1.5e-5, 12345678.0, 1e16, 2.5e17, 0.747144, 0.1 + 0.2]),
+)
+
+
+@SETTINGS
+@given(st.lists(doubles, min_size=1, max_size=40))
+def test_json_double_is_python_repr(spark, values):
+    from crowdlens.functions.payloads import json_double
+
+    df = spark.createDataFrame([(v,) for v in values], "d double")
+    got = [r[0] for r in df.select(json_double("d")).collect()]
+    assert got == [json.dumps(v) for v in values]
