@@ -70,6 +70,21 @@ def run_monthly(
     return result
 
 
+def _committed_months(spark: SparkSession, out_path: str) -> set[str]:
+    """Months whose folder under ``out_path`` holds committed result files."""
+    sc = spark.sparkContext
+    root = sc._jvm.org.apache.hadoop.fs.Path(out_path)
+    fs = root.getFileSystem(sc._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return set()
+    months = set()
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith("period="):
+            months.add(name.split("=", 1)[1])
+    return months
+
+
 def backfill(
     spark: SparkSession,
     root: str,
@@ -95,12 +110,7 @@ def backfill(
         .collect()
     ]
     schema = "community string, cluster int, size bigint, period string"
-    done: set[str] = set()
-    try:
-        committed = spark.read.schema(schema).parquet(out_path)
-        done = {r["period"] for r in committed.select("period").distinct().collect()}
-    except Exception:  # nothing committed yet
-        done = set()
+    done = _committed_months(spark, out_path)
     pending = [m for m in months if m not in done]
     for i in range(0, len(pending), batch_size):
         batch = pending[i : i + batch_size]
