@@ -400,3 +400,8 @@ def author_churn(spark: SparkSession, root: str) -> DataFrame:
     pairs = activity.pair_counts(comments.cleaned_comments(log))
     present = log.select(period_of().alias("period")).distinct()
     return activity.author_churn(pairs, present)
+
+
+def cluster_balance(spark: SparkSession, root: str) -> DataFrame:
+    """Per published key, how evenly its current grouping spreads communities and comments."""
+    return store.cluster_balance(tables.cluster_writes(spark, root))

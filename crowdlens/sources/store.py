@@ -72,6 +72,24 @@ def cluster_members(writes: DataFrame) -> DataFrame:
     )
 
 
+def cluster_balance(writes: DataFrame) -> DataFrame:
+    """How evenly each key's current grouping spreads its communities.
+
+    Per key with records: clusters, communities, mean_members (communities
+    per cluster), largest_share (the biggest cluster's share of the
+    communities) and largest_size_share (the biggest cluster by comment
+    total, as a share of all comments).
+    """
+    per = cluster_members(writes)
+    return per.groupBy("key").agg(
+        F.count("*").alias("clusters"),
+        F.sum("n_members").alias("communities"),
+        F.avg("n_members").alias("mean_members"),
+        (F.max("n_members") / F.sum("n_members")).alias("largest_share"),
+        (F.max("total_size") / F.sum("total_size")).alias("largest_size_share"),
+    )
+
+
 def init_store(writes: DataFrame, path: str) -> None:
     """Create a store at ``path`` holding the current value of every key."""
     (

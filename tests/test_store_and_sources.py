@@ -420,3 +420,26 @@ def _py_epoch(text):
         return math.floor(float(t)) if t else None
     except ValueError:
         return None
+
+
+@pytest.mark.parametrize("root_name", ROOTS)
+def test_cluster_balance_matches_python(spark, data_dir, root_name):
+    root = os.path.join(data_dir, root_name)
+    cur = {k: _parse_value(r["value"]) for k, r in _current(tables.cluster_writes(spark, root).collect()).items()}
+    got = {r["key"]: r for r in reports.cluster_balance(spark, root).collect()}
+    want = {}
+    for k, recs in cur.items():
+        if not recs:
+            continue
+        members = collections.Counter(r["cluster"] for r in recs)
+        sizes = collections.Counter()
+        for r in recs:
+            sizes[r["cluster"]] += r["subsize"]
+        want[k] = (len(members), len(recs), len(recs) / len(members),
+                   max(members.values()) / len(recs), max(sizes.values()) / sum(sizes.values()))
+    assert set(got) == set(want)
+    for k, (c, n, mean, share, size_share) in want.items():
+        r = got[k]
+        assert (r["clusters"], r["communities"]) == (c, n)
+        assert abs(r["mean_members"] - mean) < 1e-12 and abs(r["largest_share"] - share) < 1e-12
+        assert abs(r["largest_size_share"] - size_share) < 1e-12
