@@ -210,8 +210,8 @@ def approx_distinct_authors(cleaned: DataFrame, lg_config_k: int = 14) -> DataFr
     """Estimated distinct authors per (period, community).
 
     A mergeable HyperLogLog sketch per group (relative standard error about
-    0.8% at lg_config_k=14).  Small groups stay in the sketch's exact list
-    mode, so counts under a few hundred are exact.
+    0.8% at lg_config_k=14).  Small groups stay in the sketch's coupon-list
+    mode, which counts them exactly (checked for groups under 100 authors).
     """
     return cleaned.groupBy("period", "community").agg(
         F.hll_sketch_estimate(F.hll_sketch_agg("author", lg_config_k)).alias("authors")
