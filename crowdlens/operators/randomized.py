@@ -1,7 +1,7 @@
 """Randomized PCA of wide, sparse per-period matrices (Halko, Martinsson, Tropp 2011).
 
 The exact solver needs the full community-by-community Gram; this one only
-ever forms n × l blocks (l = k + oversampling) per period.  Every product
+ever forms n × l blocks (l = k + max(10, k)) per period.  Every product
 with the wide matrix A (communities × authors, long-form cells) is a join
 plus an aggregation:
 
@@ -132,7 +132,7 @@ def randomized_pca(
     rows: DataFrame,
     ks: DataFrame,
     oversample: int = 10,
-    power_iters: int = 4,
+    power_iters: int = 8,
     seed: int = 0,
 ) -> tuple[DataFrame, DataFrame]:
     """Approximate centred PCA per period.
@@ -154,7 +154,7 @@ def randomized_pca(
             "period",
             "n",
             "k",
-            F.least(F.col("k") + oversample, "n", "d").cast("int").alias("l"),
+            F.least(F.col("k") + F.greatest(F.lit(oversample), F.col("k")), "n", "d").cast("int").alias("l"),
         )
         .where(F.col("k") > 0)
     )
@@ -292,7 +292,7 @@ def randomized_covariance_pca(
     samples: DataFrame,
     ks: DataFrame,
     oversample: int = 10,
-    power_iters: int = 4,
+    power_iters: int = 8,
     seed: int = 0,
 ) -> DataFrame:
     """Top covariance eigenvectors when the feature side is too wide for a Gram.
@@ -313,7 +313,10 @@ def randomized_covariance_pca(
     )
     params = cut_lineage(
         n.join(ks, "period").join(samples, "period").join(totvar, "period")
-        .select("period", "n", "k", "m", "total", F.least(F.col("k") + oversample, "n").cast("int").alias("l"))
+        .select(
+            "period", "n", "k", "m", "total",
+            F.least(F.col("k") + F.greatest(F.lit(oversample), F.col("k")), "n").cast("int").alias("l"),
+        )
         .where(F.col("k") > 0)
     )
     sizes = params.select("period", "n", "l")

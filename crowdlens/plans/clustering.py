@@ -116,7 +116,7 @@ def _without_components(mx: Matrix) -> Reduced:
     return Reduced(mx.active, mx.rows, mx.vocab, mx.cells, mx.ks, factors, signs, loadings, scores)
 
 
-def _reduce_randomized(mx: Matrix, power_iters: int = 4, seed: int = 0) -> Reduced:
+def _reduce_randomized(mx: Matrix, power_iters: int = 8, seed: int = 0) -> Reduced:
     scores, loadings = randomized_pca(
         mx.cells, mx.rows.select("period", "r"), mx.ks.select("period", "k"),
         power_iters=power_iters, seed=seed,
@@ -134,7 +134,7 @@ def _reduce_randomized(mx: Matrix, power_iters: int = 4, seed: int = 0) -> Reduc
 
 
 def reduce_communities_randomized(
-    pairs: DataFrame, config: ClusterConfig = STRICT, power_iters: int = 4, seed: int = 0
+    pairs: DataFrame, config: ClusterConfig = STRICT, power_iters: int = 8, seed: int = 0
 ) -> DataFrame:
     """(period, community, component, score) by the randomized solver."""
     red = _reduce_randomized(prepare_matrix(pairs, config), power_iters, seed)
