@@ -166,3 +166,19 @@ def default_k(pairs: DataFrame, config: ClusterConfig) -> DataFrame:
     )
     basis = F.col("active") if config.k_from_active else F.col("all")
     return per.select("period", "active", F.floor(F.sqrt(basis)).cast("int").alias("k"))
+
+
+def community_history_chunks(pairs: DataFrame, max_entries: int = 100_000) -> DataFrame:
+    """Community histories split into rows of at most ``max_entries`` entries.
+
+    The one-row-per-community form grows with a community's audience; this
+    form keeps every row bounded.  Entries are numbered in author order
+    (distributed, see :func:`positions`), and chunk ``i`` holds entries
+    ``i·max_entries`` onwards.  Output: period, community, chunk, entries.
+    """
+    numbered = positions(
+        pairs.select("period", "community", "author", "n"), ["period", "community"], [F.asc("author")], "pos"
+    )
+    return numbered.groupBy(
+        "period", "community", (F.col("pos") / max_entries).cast("int").alias("chunk")
+    ).agg(F.array_sort(F.collect_list(F.struct("author", "n"))).alias("entries"))

@@ -358,3 +358,14 @@ def test_grouped_euclidean_silhouette_matches_numpy(spark, data_dir):
                 b = min(d[i, lab == c].mean() for c in others)
                 want = (b - a) / max(a, b) if max(a, b) > 0 else 0.0
             assert abs(got[(grp, vid)] - want) < 1e-7
+
+
+def test_history_chunks_concatenate_to_full_histories(spark, pairs):
+    chunks = features.community_history_chunks(pairs, max_entries=7).collect()
+    joined = {}
+    for r in sorted(chunks, key=lambda r: (r["period"], r["community"], r["chunk"])):
+        assert len(r["entries"]) <= 7
+        joined.setdefault((r["period"], r["community"]), []).extend((e["author"], e["n"]) for e in r["entries"])
+    full = {(r["period"], r["community"]): [(e["author"], e["n"]) for e in r["entries"]]
+            for r in activity.community_histories(pairs).collect()}
+    assert joined == full
