@@ -80,19 +80,23 @@ def prepare_matrix(pairs: DataFrame, config: ClusterConfig = STRICT) -> Matrix:
     return Matrix(active, rows, vocab, cells, ks)
 
 
-def reduce_communities(pairs: DataFrame, config: ClusterConfig = STRICT) -> Reduced:
+def reduce_communities(
+    pairs: DataFrame, config: ClusterConfig = STRICT, solver: str = "auto"
+) -> Reduced:
     """Select features, normalise and run centred PCA for every period of ``pairs``.
 
     Periods are solved exactly through their Gram matrix while its side and
     the per-author products stay within the bounds in
     :mod:`crowdlens.operators.decomposition`; otherwise every period goes
     through the randomized solver (its accuracy is checked against the exact
-    one in the tests) and the exact factors are left empty.
+    one in the tests) and the exact factors are left empty.  ``solver="exact"``
+    never switches (a period wider than the exact bound then fails).
     """
     mx = prepare_matrix(pairs, config)
     widest = mx.rows.groupBy("period").count().agg(F.max("count")).collect()[0][0] or 0
     work, _ = decomposition.gram_stats(mx.cells, "r")
-    if widest > decomposition.MAX_GRAM_SIDE or work > decomposition.MAX_GRAM_WORK:
+    too_big = widest > decomposition.MAX_GRAM_SIDE or work > decomposition.MAX_GRAM_WORK
+    if solver == "auto" and too_big:
         return _reduce_randomized(mx)
     if work == 0:  # no kept author anywhere: every point is the origin
         return _without_components(mx)

@@ -94,7 +94,8 @@ def author_vectors(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _reduced(spark: SparkSession, root: str, config: ClusterConfig = STRICT) -> pipeline.Reduced:
-    return pipeline.reduce_communities(_pairs(spark, root), config)
+    """Exact PCA: the jobs defined on exact scores never use the approximation."""
+    return pipeline.reduce_communities(_pairs(spark, root), config, solver="exact")
 
 
 def pca_exact(spark: SparkSession, root: str) -> DataFrame:
