@@ -177,12 +177,13 @@ def community_overlap(spark: SparkSession, root: str, more_than: int = 100) -> D
     )
 
 
-def embed_authors(spark: SparkSession, root: str, rank: int = 10) -> DataFrame:
+def embed_authors(spark: SparkSession, root: str, rank: int = 10, solver: str = "auto") -> DataFrame:
     """Ten principal-component scores per author and month (uncentred projections).
 
     The covariance over a month's communities is solved exactly from its
-    Gram matrix; a month with more communities than the exact bound goes
-    through the randomized covariance solver instead.
+    Gram matrix; with ``solver="auto"`` a month beyond the exact bounds goes
+    through the randomized covariance solver instead (``"exact"`` never
+    switches).
     """
     pairs = cut_lineage(_pairs(spark, root))
     sizes = activity.community_counts(pairs)
@@ -196,7 +197,8 @@ def embed_authors(spark: SparkSession, root: str, rank: int = 10) -> DataFrame:
     )
     widest = n.agg(F.max("nc")).collect()[0][0] or 0
     feature_table = feats.select("period", "c", "total")
-    if widest > decomposition.MAX_GRAM_SIDE or not decomposition.exact_solver_fits(cells, "c"):
+    too_big = widest > decomposition.MAX_GRAM_SIDE or not decomposition.exact_solver_fits(cells, "c")
+    if solver == "auto" and too_big:
         factors = randomized_covariance_pca(cells, feature_table, m, ks)
     else:
         factors = decomposition.column_pca(cells, feature_table, m, ks)
