@@ -1,0 +1 @@
+"""Column expressions used across the jobs (periods, timestamps, history lines, payloads)."""

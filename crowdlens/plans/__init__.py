@@ -1,0 +1 @@
+"""Ready-to-run jobs over a data root: reports, modeling, publishing, writers."""

@@ -1,0 +1 @@
+"""Inputs and outputs: comment logs and raw dumps, text records, the published store."""

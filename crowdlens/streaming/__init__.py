@@ -1,0 +1 @@
+"""Structured Streaming jobs with restart-safe checkpoints."""

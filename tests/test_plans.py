@@ -42,3 +42,13 @@ def test_community_count_lines_feed_the_second_step(spark):
     )
     got = {(r["community"], r["total"], r["sum_sq"]) for r in records.moments_from_records(lines).collect()}
     assert got == {("x", 5, 13), ("y", 1, 1)}
+
+
+def test_scale_settings_grow_with_input():
+    from crowdlens.session import scale_settings
+
+    small = scale_settings(10 << 30, 8)
+    large = scale_settings(100 * 10**12, 8000)
+    assert int(small["spark.sql.shuffle.partitions"]) == 16  # at least two per core
+    assert int(large["spark.sql.shuffle.partitions"]) > 90_000
+    assert large["spark.sql.adaptive.skewJoin.enabled"] == "true"
