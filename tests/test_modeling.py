@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import collections
 import os
 
 import numpy as np
@@ -369,3 +370,23 @@ def test_history_chunks_concatenate_to_full_histories(spark, pairs):
     full = {(r["period"], r["community"]): [(e["author"], e["n"]) for e in r["entries"]]
             for r in activity.community_histories(pairs).collect()}
     assert joined == full
+
+
+def test_embedding_filters_match_python_on_odd_rows(spark, data_dir):
+    emb = tables.embeddings(spark, os.path.join(data_dir, "odd"))
+    rows = emb.collect()
+    ok = [r for r in rows if r["label"] is not None and r["embedding"] is not None
+          and all(v is not None for v in r["embedding"])]
+    lengths = collections.Counter(len(r["embedding"]) for r in ok)
+    top = max(lengths.values())
+    mode = min(n for n, c in lengths.items() if c == top)
+    kept = {r["vec_id"]: r for r in ok if len(r["embedding"]) == mode}
+    got = {r["vec_id"]: r for r in modeling.centroid_distances(spark, os.path.join(data_dir, "odd")).collect()}
+    assert set(got) == set(kept)
+    by_label = collections.defaultdict(list)
+    for r in kept.values():
+        by_label[r["label"]].append(np.array(r["embedding"], dtype=float))
+    centres = {k: np.mean(v, axis=0) for k, v in by_label.items()}
+    for vid, r in kept.items():
+        want = np.linalg.norm(np.array(r["embedding"], dtype=float) - centres[r["label"]])
+        assert abs(got[vid]["distance"] - want) < 1e-6
