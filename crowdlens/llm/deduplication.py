@@ -18,7 +18,12 @@ from pyspark.sql import functions as F
 from crowdlens.session import scratch_path, stage_table
 from crowdlens.streaming.sources import parquet_stream
 
-STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+STREAMING = "spark.sql.streaming.stateStore"
+#: State in RocksDB; its log files grow as needed, which matters with many small state partitions.
+STATE_SETTINGS = {
+    f"{STREAMING}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    f"{STREAMING}.rocksdb.allowFAllocate": "false",
+}
 PLACE = "struct<arrival: bigint, row: bigint>"
 LOGGED = f"digest binary, doc_id bigint, place {PLACE}"
 KEPT = f"struct<doc_id: bigint, place: {PLACE}>"
@@ -26,13 +31,14 @@ KEPT = f"struct<doc_id: bigint, place: {PLACE}>"
 
 @contextmanager
 def _state_on_disk(spark: SparkSession):
-    name = "spark.sql.streaming.stateStore.providerClass"
-    before = spark.conf.get(name, None)
-    spark.conf.set(name, STATE_STORE)
+    before = {name: spark.conf.get(name, None) for name in STATE_SETTINGS}
+    for name, value in STATE_SETTINGS.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.set(name, before) if before else spark.conf.unset(name)
+        for name, value in before.items():
+            spark.conf.set(name, value) if value else spark.conf.unset(name)
 
 
 def text_digest() -> Column:
