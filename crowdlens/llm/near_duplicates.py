@@ -10,9 +10,10 @@ points of a shingle come from one process for each weight range 0-1, 1-2,
 lighter ones.
 
 Texts that agree in all rows of a band are candidates.  Texts with equal bags
-are joined first.  Then every candidate is compared with the first text of its
-bucket, and later only texts of different classes are compared, until each
-bucket is one class or all its pairs are settled.
+are joined first.  Then every candidate is compared with the leader of its bucket,
+the text that meets most others.  What is left are texts of one bucket in
+different classes; only those that depart from the leader in the same way can
+be similar, and these are compared too.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
@@ -94,17 +95,39 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
-def overlaps(left: list[str], right: list[str]) -> np.ndarray:
-    """Weighted Jaccard similarity of the texts in each place of both lists."""
+def _paired(left: list[str], right: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Pair number, shingle and its times left and right, for every shingle of the texts in each place."""
     n = len(left)
     owner, shingle, weight = bags([*left, *right])
     pair, side = owner % n, owner // n
     order = np.lexsort((side, shingle, pair))
-    pair, shingle, weight = pair[order], shingle[order], weight[order]
-    total = np.bincount(pair, weight, n)
-    both = np.flatnonzero((pair[1:] == pair[:-1]) & (shingle[1:] == shingle[:-1]))
-    shared = np.bincount(pair[both], np.minimum(weight[both], weight[both + 1]), n)
-    return shared / np.maximum(total - shared, 1)
+    pair, shingle, weight, side = pair[order], shingle[order], weight[order], side[order]
+    new = np.ones(len(pair), bool)
+    new[1:] = (pair[1:] != pair[:-1]) | (shingle[1:] != shingle[:-1])
+    place, firsts = np.cumsum(new) - 1, np.flatnonzero(new)
+    times = np.zeros((2, len(firsts)), np.int64)
+    times[side, place] = weight
+    return pair[firsts], shingle[firsts], times[0], times[1]
+
+
+def overlaps(left: list[str], right: list[str]) -> np.ndarray:
+    """Weighted Jaccard similarity of the texts in each place of both lists."""
+    n = len(left)
+    pair, _, a, b = _paired(left, right)
+    return np.bincount(pair, np.minimum(a, b), n) / np.maximum(np.bincount(pair, np.maximum(a, b), n), 1)
+
+
+def _differ(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How text b departs from text a: a key for each shingle added or missing, and how often it is."""
+    for batch in batches:
+        right = batch.column("text_b").to_pylist()
+        for start, left in text_groups(batch.column("text_a").to_pylist(), TOGETHER):
+            pair_of, shingle, a, b = _paired(left, right[start : start + len(left)])
+            changed = np.flatnonzero(a != b)
+            pair, key = pa.array(pair_of[changed] + start), mix(shingle[changed] ^ np.where(b > a, _SEED, np.uint64(0))[changed])
+            columns = [batch.column("a").take(pair), batch.column("b").take(pair), pa.array(key.view(np.int64)), pa.array(np.abs(a - b)[changed])]
+            columns.append(pa.array(np.bincount(pair_of, b, len(left)).astype(np.int64)[pair_of[changed]]))
+            yield pa.RecordBatch.from_arrays(columns, ["a", "b", "key", "times", "size"])
 
 
 def _compare(least: float):
@@ -119,11 +142,15 @@ def _compare(least: float):
     return run
 
 
-def _verified(pairs: DataFrame, texts: DataFrame, least: float) -> DataFrame:
-    """The pairs (a, b) whose texts overlap enough, stored."""
+def _with_texts(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     a = texts.select(F.col("node").alias("a"), F.col("text").alias("text_a"))
     b = texts.select(F.col("node").alias("b"), F.col("text").alias("text_b"))
-    return stage_table(pairs.join(a, "a").join(b, "b").mapInArrow(_compare(least), "a bigint, b bigint"), "similar-pairs")
+    return pairs.join(a, "a").join(b, "b")
+
+
+def _verified(pairs: DataFrame, texts: DataFrame, least: float) -> DataFrame:
+    """The pairs (a, b) whose texts overlap enough, stored."""
+    return stage_table(_with_texts(pairs, texts).mapInArrow(_compare(least), "a bigint, b bigint"), "similar-pairs")
 
 
 def signed(docs: DataFrame) -> DataFrame:
@@ -146,20 +173,24 @@ def classify(rows: DataFrame, least: float = 0.8) -> DataFrame:
     nodes = stage_table(rows.groupBy("bag_a", "bag_b").agg(F.min("row").alias("node")), "bags")
     first = rows.join(nodes.select(F.col("node").alias("row")), "row")
     in_bucket = first.select(F.col("row").alias("node"), F.explode("buckets").alias("bucket"))
-    leaders = in_bucket.groupBy("bucket").agg(F.min("node").alias("leader"), F.count("*").alias("n")).where("n > 1")
-    shared = stage_table(in_bucket.join(leaders, "bucket"), "shared-buckets")
+    sizes = in_bucket.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
+    met = stage_table(in_bucket.join(sizes, "bucket"), "shared-buckets")
+    # The text that meets most others is the likeliest original of its family.
+    meetings = met.groupBy("node").agg(F.sum("n").alias("meetings"))
+    hub = F.min(F.struct((-F.col("meetings")).alias("rank"), "node")).alias("hub")
+    leaders = met.join(meetings, "node").groupBy("bucket").agg(hub)
+    shared = stage_table(met.join(leaders.select("bucket", F.col("hub.node").alias("leader"), F.col("hub.rank")), "bucket"), "led-buckets")
     texts = stage_table(
         first.select(F.col("row").alias("node"), "document.text").join(shared.select("node").distinct(), "node"), "candidate-texts"
     )
-    to_leader = shared.where("node != leader").select(F.col("node").alias("b"), F.col("leader").alias("a")).distinct()
-    nearest = to_leader.groupBy("b").agg(F.min("a").alias("a"))
+    led = shared.where("node != leader").select(F.col("node").alias("b"), F.col("leader").alias("a"), "rank").distinct()
+    nearest = led.groupBy("b").agg(F.min(F.struct("rank", "a")).getField("a").alias("a")).select("a", "b")
+    to_leader = led.select("a", "b")
     links = _verified(nearest, texts, least)
     classes = connected(links)
     tested = nearest
-    for candidates in (lambda _: to_leader, _open_pairs):
-        found = candidates(_with_class(shared, classes))
-        found = _across(found, classes).join(tested, ["a", "b"], "left_anti")
-        found = stage_table(found, "open-pairs")
+    for candidates in (lambda: to_leader, lambda: _open_pairs(shared, classes, texts, least)):
+        found = stage_table(_across(candidates(), classes).join(tested, ["a", "b"], "left_anti"), "open-pairs")
         links = links.unionByName(_verified(found, texts, least))
         classes = connected(links)
         tested = tested.unionByName(found)
@@ -179,13 +210,38 @@ def _across(pairs: DataFrame, classes: DataFrame) -> DataFrame:
     return known.where(F.coalesce("class_a", "a") != F.coalesce("class_b", "b")).select("a", "b")
 
 
-def _open_pairs(rows: DataFrame) -> DataFrame:
-    """Pairs of one bucket and different classes, in buckets of three and more that hold several classes."""
-    mixed = rows.where("n > 2").groupBy("bucket").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low != high")
-    open_rows = rows.join(mixed.select("bucket"), "bucket").select("bucket", "node", "class")
-    a, b = open_rows.alias("a"), open_rows.alias("b")
-    pairs = a.join(b, (F.col("a.bucket") == F.col("b.bucket")) & (F.col("a.class") != F.col("b.class")) & (F.col("a.node") < F.col("b.node")))
-    return pairs.select(F.col("a.node").alias("a"), F.col("b.node").alias("b")).distinct()
+def _open_pairs(shared: DataFrame, classes: DataFrame, texts: DataFrame, least: float) -> DataFrame:
+    """Pairs that can still be similar, in buckets of three and more with several classes.
+
+    Similar texts of sizes m and n differ in at most (1 - s) / (1 + s) * (m + n)
+    shingles.  A text that failed against the leader of its bucket departs
+    from it by more, so a text similar to it must share some of these
+    departures.  Taken rarest first, the first that both share stands so early
+    in both that the rest can still hold as many as they must share.  Texts
+    that merely resemble the leader to the same degree rarely meet so.
+    """
+    rows = _with_class(shared.where("n > 2"), classes)
+    mixed = rows.groupBy("bucket").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low != high")
+    led = rows.join(mixed.select("bucket"), "bucket").where("node != leader")
+    led = led.select(F.col("leader").alias("a"), F.col("node").alias("b")).distinct()
+    departures = stage_table(
+        _with_texts(led, texts).mapInArrow(_differ, "a bigint, b bigint, key bigint, times bigint, size bigint"), "departures"
+    )
+    common = departures.groupBy("a", "key").agg(F.count("*").alias("n")).where("n > 1")
+    own = Window.partitionBy("a", "b")
+    rarest_first = own.orderBy("n", "key").rowsBetween(Window.unboundedPreceding, -1)
+    ranked = departures.join(common, ["a", "key"], "left").withColumn("n", F.coalesce("n", F.lit(1)))
+    ranked = ranked.withColumns({"before": F.coalesce(F.sum("times").over(rarest_first), F.lit(0)), "all": F.sum("times").over(own)})
+    leaders = classes.select(F.col("node").alias("a"), F.col("class").alias("class_a"))
+    known = _with_class(ranked.where("n > 1").withColumnRenamed("b", "node"), classes).join(leaders, "a", "left")
+    failed = F.expr("class != coalesce(class_a, a)").alias("failed")
+    known = stage_table(known.select("a", "key", "node", "class", "size", "before", "all", failed), "common-departures")
+    x, y = known.alias("x"), known.where("failed").alias("y")
+    most = f"{(1 - least) / (1 + least)} * (x.size + y.size) + 0.001"
+    early = f"2 * x.before <= x.all - y.all + {most} and 2 * y.before <= y.all - x.all + {most}"
+    meet = f"x.a = y.a and x.key = y.key and x.class != y.class and (not x.failed or x.node < y.node) and {early}"
+    pairs = x.join(y, F.expr(meet))
+    return pairs.select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct()
 
 
 def _documents(rows: DataFrame, nodes: DataFrame, classes: DataFrame) -> DataFrame:
