@@ -17,10 +17,12 @@ import numpy as np
 from tokenizers import Tokenizer
 
 #: Stretches remembered by one Python worker (about 150 bytes each); the memory is emptied when full.
-REMEMBERED = 600_000
+REMEMBERED = 800_000
 #: Longer stretches are encoded each time.
 LONGEST_REMEMBERED = 64
 
+#: Marks a letter that the tokenizer itself splits.
+_SPLITS = "\0"
 _SAFE_SPACE = re.compile(r"(?<=\S) (?=\S)")
 
 
@@ -28,6 +30,19 @@ class _UnsafeCut(Exception):
     """A space beside other white space, where the text must not be cut."""
 
 
+class _Letters(dict):
+    """How the tokenizer hands single letters to its vocabulary, by code point."""
+
+    def __init__(self, prepare):
+        super().__init__()
+        self._prepare = prepare
+
+    def __missing__(self, code: int) -> str:
+        pieces = self._prepare(chr(code))
+        self[code] = pieces[0] if len(pieces) == 1 else _SPLITS
+        return self[code]
+
+
 class TextEncoder(dict):
     """Ids of texts as little-endian unsigned 32-bit bytes.
 
@@ -38,6 +53,20 @@ class TextEncoder(dict):
         super().__init__()
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
         self._tokenizer.encode_special_tokens = True
+        # A word of Latin letters can go straight to the vocabulary if it stays one piece with its space.
+        self._letters = _Letters(self._prepare)
+        start = self._prepare(" Ab")
+        plain = "Ab".translate(self._letters)
+        self._word_start = start[0].removesuffix(plain) if len(start) == 1 and start[0].endswith(plain) else None
+        one, two = self._ids(" ab"), {stop: self._ids(" ab" + stop) for stop in ".,"}
+        apart = all(len(self._prepare(" ab" + stop)) == 2 and ids.startswith(one) for stop, ids in two.items())
+        self._stops = {stop: ids[len(one) :] for stop, ids in two.items()} if apart else {}
+
+    def _prepare(self, text: str) -> list[str]:
+        """Normalised and split, as the vocabulary's model sees it."""
+        if self._tokenizer.normalizer:
+            text = self._tokenizer.normalizer.normalize_str(text)
+        return [piece for piece, _ in self._tokenizer.pre_tokenizer.pre_tokenize_str(text)] if self._tokenizer.pre_tokenizer else []
 
     def _ids(self, text: str) -> bytes:
         return np.asarray(self._tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
@@ -45,7 +74,14 @@ class TextEncoder(dict):
     def __missing__(self, stretch: str) -> bytes:
         if not stretch or stretch[0].isspace() or stretch[-1].isspace():
             raise _UnsafeCut
-        ids = self._ids(" " + stretch)
+        if stretch[-1] in self._stops and len(stretch) > 1 and stretch[:-1].isalpha():
+            return self[stretch[:-1]] + self._stops[stretch[-1]]
+        latin = self._word_start is not None and stretch.isalpha() and max(stretch) < "\u0250"
+        word = self._word_start + stretch.translate(self._letters) if latin else _SPLITS
+        if _SPLITS not in word:
+            ids = np.array([t.id for t in self._tokenizer.model.tokenize(word)], "<u4").tobytes()
+        else:
+            ids = self._ids(" " + stretch)
         if len(stretch) <= LONGEST_REMEMBERED:
             if len(self) >= REMEMBERED:
                 self.clear()
