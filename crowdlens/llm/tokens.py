@@ -21,6 +21,8 @@ REMEMBERED = 800_000
 #: Longer stretches are encoded each time.
 LONGEST_REMEMBERED = 64
 
+#: Letters up to this one are single characters in every normal form.
+_LAST_LATIN = "ÿ"
 #: Marks a letter that the tokenizer itself splits.
 _SPLITS = "\0"
 _SAFE_SPACE = re.compile(r"(?<=\S) (?=\S)")
@@ -74,9 +76,9 @@ class TextEncoder(dict):
     def __missing__(self, stretch: str) -> bytes:
         if not stretch or stretch[0].isspace() or stretch[-1].isspace():
             raise _UnsafeCut
-        if stretch[-1] in self._stops and len(stretch) > 1 and stretch[:-1].isalpha():
+        if stretch[-1] in self._stops and stretch[:-1].isalpha() and stretch[-2] <= _LAST_LATIN:
             return self[stretch[:-1]] + self._stops[stretch[-1]]
-        latin = self._word_start is not None and stretch.isalpha() and max(stretch) < "\u0250"
+        latin = self._word_start is not None and stretch.isalpha() and max(stretch) <= _LAST_LATIN
         word = self._word_start + stretch.translate(self._letters) if latin else _SPLITS
         if _SPLITS not in word:
             ids = np.array([t.id for t in self._tokenizer.model.tokenize(word)], "<u4").tobytes()
