@@ -65,13 +65,16 @@ def epoch_seconds(text: str | Column = "created_utc") -> Column:
     """
     t = strip_space(text)
     exact = t.try_cast("decimal(38,18)")
-    return F.when(t.rlike(_DECIMAL), F.floor(exact).cast("bigint"))
+    return F.when(t.rlike(_DECIMAL), F.floor(exact).try_cast("bigint"))
 
 
 def utc_day(seconds: str | Column) -> Column:
-    """The UTC calendar day of epoch seconds, independent of the session zone."""
+    """The UTC calendar day of epoch seconds, independent of the session zone.
+
+    Null for seconds beyond the range of days, such as microseconds by mistake.
+    """
     s = col_(seconds)
-    return F.date_from_unix_date(F.floor(s / F.lit(86400)).cast("int"))
+    return F.date_from_unix_date(F.floor(s / F.lit(86400)).try_cast("int"))
 
 
 def month_start(period: str | Column = "period") -> Column:

@@ -21,11 +21,12 @@ PAYLOAD_TYPE = (
 def _literal_to_json(text: Column) -> Column:
     """Rewrite a Python-literal payload as JSON.
 
-    Drops ``u`` string prefixes, turns single-quoted strings into
+    Turns ``\\xNN`` escapes into ``\\u00NN``, drops ``u`` string prefixes, turns single-quoted strings into
     double-quoted ones (escaping inner double quotes), maps None/True/False
     and drops the long-integer suffix ``L``.
     """
-    t = F.regexp_replace(text, r"(?<=[\[{,:\s])u'", "'")
+    t = F.regexp_replace(text, r"(?<!\\)((?:\\\\)*)\\x([0-9a-fA-F]{2})", r"$1\\u00$2")
+    t = F.regexp_replace(t, r"(?<=[\[{,:\s])u'", "'")
     t = F.regexp_replace(t, r'"', r'\\"')
     t = F.regexp_replace(t, r"(?<!\\)'", '"')
     t = F.regexp_replace(t, r"\\'", "'")
@@ -40,10 +41,16 @@ def is_literal_form(value: str | Column) -> Column:
 
 
 def parse_payload(value: str | Column) -> Column:
-    """The typed record array of a stored payload, in either form."""
+    """The typed record array of a stored payload, in either form.
+
+    A value that is neither fails the job with its text, rather than passing
+    for an empty grouping.
+    """
     v = col_(value)
     as_json = F.when(is_literal_form(v), _literal_to_json(v)).otherwise(v)
-    return F.from_json(as_json, PAYLOAD_TYPE)
+    readable = v.isNull() | F.try_parse_json(as_json).isNotNull()
+    unreadable = F.raise_error(F.concat(F.lit("Unreadable clustering payload: "), F.substring(v, 1, 200)))
+    return F.when(readable, F.from_json(as_json, PAYLOAD_TYPE)).otherwise(unreadable.cast(PAYLOAD_TYPE))
 
 
 def _shortest_repr_udf():

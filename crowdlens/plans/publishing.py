@@ -70,19 +70,17 @@ def run_monthly(
     return result
 
 
-def _committed_months(spark: SparkSession, out_path: str) -> set[str]:
-    """Months whose folder under ``out_path`` holds committed result files."""
-    sc = spark.sparkContext
-    root = sc._jvm.org.apache.hadoop.fs.Path(out_path)
-    fs = root.getFileSystem(sc._jsc.hadoopConfiguration())
-    if not fs.exists(root):
-        return set()
-    months = set()
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith("period="):
-            months.add(name.split("=", 1)[1])
-    return months
+def _published_months(spark: SparkSession, out_path: str) -> set[str]:
+    """Months whose marker says that their result was written and published."""
+    root = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{out_path}/_published")
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return {status.getPath().getName() for status in fs.listStatus(root)} if fs.exists(root) else set()
+
+
+def _mark_published(spark: SparkSession, out_path: str, months: list[str]) -> None:
+    for month in months:
+        marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{out_path}/_published/{month}")
+        marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(marker, True).close()
 
 
 def backfill(
@@ -95,11 +93,11 @@ def backfill(
 ) -> DataFrame:
     """Cluster every month of the log, resuming where an earlier run stopped.
 
-    Months already present in ``out_path`` are skipped.  The rest run in
-    batches of ``batch_size`` months; each batch is one distributed job
-    whose result is committed to ``out_path`` (one folder per month) and
-    then published, so a stop loses at most the batch in flight and a
-    restart neither redoes nor duplicates finished months.
+    Months run in batches of ``batch_size``; each batch is one distributed job
+    whose result is committed to ``out_path`` (one folder per month), then
+    published, and then marked as finished, also where a month has no
+    clusters.  A restart skips marked months and repeats the others, which
+    replaces their rows and published values with the same ones.
     """
     log = tables.comment_log(spark, root)
     months = [
@@ -110,7 +108,7 @@ def backfill(
         .collect()
     ]
     schema = "community string, cluster int, size bigint, period string"
-    done = _committed_months(spark, out_path)
+    done = _published_months(spark, out_path)
     pending = [m for m in months if m not in done]
     for i in range(0, len(pending), batch_size):
         batch = pending[i : i + batch_size]
@@ -123,6 +121,7 @@ def backfill(
             store.payloads_from_clusters(result.where(F.col("period").isin(batch)), keys=keys),
             store_path,
         )
+        _mark_published(spark, out_path, batch)
     return spark.read.schema(schema).parquet(out_path).select("period", "community", "cluster", "size")
 
 

@@ -13,6 +13,8 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from crowdlens.functions.columns import epoch_seconds, utc_day
+from crowdlens.functions.payloads import parse_payload
 from crowdlens.operators import activity, quality
 from crowdlens.plans import reports, tables, writers
 from crowdlens.sources import comments, records, store
@@ -443,3 +445,17 @@ def test_cluster_balance_matches_python(spark, data_dir, root_name):
         assert (r["clusters"], r["communities"]) == (c, n)
         assert abs(r["mean_members"] - mean) < 1e-12 and abs(r["largest_share"] - share) < 1e-12
         assert abs(r["largest_size_share"] - size_share) < 1e-12
+
+
+def test_legacy_payload_with_byte_escapes_and_unreadable_values(spark):
+    values = [("[{u'subreddit': u'caf\\xe9', u'cluster': 1, u'subsize': 2L}]",)]
+    parsed = spark.createDataFrame(values, "value string").select(parse_payload("value").alias("r")).first()
+    assert [(r.subreddit, r.cluster, r.subsize) for r in parsed.r] == [("café", 1, 2)]
+    with pytest.raises(Exception, match="Unreadable clustering payload"):
+        spark.createDataFrame([("garbage",)], "value string").select(parse_payload("value")).collect()
+
+
+def test_oversized_timestamps_have_no_day(spark):
+    rows = [("1296000000.0",), ("1296000000000000000",), ("9999999999999999999",), ("1296000000000000",)]
+    days = spark.createDataFrame(rows, "t string").select(utc_day(epoch_seconds("t")).cast("string").alias("d")).collect()
+    assert [r.d for r in days] == ["2011-01-26", None, None, None]
