@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crowdlens.llm.ordering import placed, running_totals
+from crowdlens.llm.ordering import PLACE, running_totals
 from crowdlens.llm.tokens import encoder, with_end
 from crowdlens.session import scratch_path, ship_package
 
@@ -165,17 +165,20 @@ def _count_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["id", "n"])
 
 
-def _encode_blocks(book: Codebook):
+def _encode_blocks(book: Codebook, splits: list[float]):
+    """Blocks of documents, with the range of doc_ids between ``splits`` that each falls in."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             documents = [np.frombuffer(x.as_buffer(), "<u4") for x in batch.column("ids")]
             sizes = np.array([len(d) for d in documents], np.int64)
             for rows in _groups(sizes):
                 payloads, marks = book.encode(documents[rows])
-                part = batch.column("doc_id").slice(rows.start, len(payloads))
+                doc_ids = batch.column("doc_id").slice(rows.start, len(payloads))
+                places = np.searchsorted(splits, [-np.inf if d is None else d for d in doc_ids.to_pylist()], "left")
                 yield pa.RecordBatch.from_arrays(
-                    [part, pa.array(sizes[rows]), pa.array(payloads, pa.binary()), pa.array(marks, pa.binary())],
-                    ["doc_id", "n_tokens", "payload", "checkpoints"],
+                    [pa.array(places, pa.int32()), doc_ids, pa.array(sizes[rows]), pa.array(payloads, pa.binary()), pa.array(marks, pa.binary())],
+                    ["part", "doc_id", "n_tokens", "payload", "checkpoints"],
                 )
 
     return run
@@ -215,10 +218,13 @@ def write_corpus(docs: DataFrame, path: str, tokenizer_json: str, end_id: int) -
     ids, n = table["id"].to_numpy(np.int64), table["n"].to_numpy(np.int64)
     bits = code_lengths(n, max(LEAST_LIMIT, int(np.ceil(np.log2(max(2, len(n))))) + 1))
     spark.createDataFrame(list(zip(ids.tolist(), bits.tolist())), "id bigint, bits int").coalesce(1).write.parquet(f"{path}/codes")
-    blocks = tokens.mapInArrow(
-        _encode_blocks(Codebook(ids, bits)), "doc_id bigint, n_tokens bigint, payload binary, checkpoints binary"
-    )
-    placed(blocks, "doc_id", "payload").write.option("compression", "zstd").parquet(f"{path}/blocks")
+    # Ranges come from the doc_ids alone: a range exchange would encode everything twice.
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    splits = tokens.approxQuantile("doc_id", [i / parts for i in range(1, parts)], 0.1 / parts) if parts > 1 else []
+    schema = "part int, doc_id bigint, n_tokens bigint, payload binary, checkpoints binary"
+    blocks = tokens.mapInArrow(_encode_blocks(Codebook(ids, bits), splits), schema).repartitionById(parts, "part")
+    in_order = blocks.drop("part").sortWithinPartitions("doc_id", "payload").withColumn(PLACE, F.monotonically_increasing_id())
+    in_order.write.option("compression", "zstd").parquet(f"{path}/blocks")
 
 
 def read_corpus(spark: SparkSession, path: str, keep_ids: bool = True) -> DataFrame:
