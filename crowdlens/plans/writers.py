@@ -70,9 +70,13 @@ def write_histories(spark: SparkSession, root: str) -> DataFrame:
 
 
 def write_moments(spark: SparkSession, root: str) -> DataFrame:
-    """Writes tab-separated community moments per month; returns the lines."""
+    """Writes tab-separated community moments per month; returns the lines.
+
+    Communities whose name would break the line format are stored apart.
+    """
     pairs = activity.pair_counts(comments.cleaned_comments(tables.comment_log(spark, root)))
-    moments = activity.community_moments(pairs)
+    moments = cut_lineage(activity.community_moments(pairs))
+    moments.where(~records.moment_line_safe()).write.parquet(scratch_path(spark, "moments-set-aside"))
     staged = stage_table(records.render_moments(moments), "moments-lines")
     records.write_text_by_period(staged, scratch_path(spark, "moments"))
     return staged
@@ -83,12 +87,16 @@ def histories_and_moments(pairs: DataFrame, history_path: str, moments_path: str
 
     Both outputs come from the one pair table, so the second counting step
     needs no round trip through the history files.  Empty input writes
-    empty outputs.
+    empty outputs.  Pairs and moments whose names would break the line
+    formats are stored as Parquet, in folders named after the outputs with
+    ``-set-aside`` added.
     """
     pairs = cut_lineage(pairs)
-    lines, _ = history_lines(pairs)
+    lines, set_aside = history_lines(pairs)
     records.write_text_by_period(lines, history_path)
+    set_aside.write.mode("overwrite").parquet(f"{history_path}-set-aside")
     moments = cut_lineage(activity.community_moments(pairs))
+    moments.where(~records.moment_line_safe()).write.mode("overwrite").parquet(f"{moments_path}-set-aside")
     records.write_text_by_period(records.render_moments(moments), moments_path)
     return moments
 
@@ -118,27 +126,22 @@ def ingest(lines: DataFrame, table_path: str, quarantine_path: str) -> None:
     """Load JSON-lines dumps into a comments table partitioned by period.
 
     Valid lines become typed rows; invalid ones go to the quarantine table
-    with their file, line number and text.  Both writes replace only the
-    periods being loaded, so rerunning or restarting a load leaves no
-    duplicates.
+    with their file, line number and text.  Each write reads the lines anew, so
+    no copy of the whole dump is stored.  Both replace only the periods being
+    loaded, so rerunning or restarting a load leaves no duplicates.
     """
-    parsed = cut_lineage(comments.parse_dump_lines(lines))
-    t = F.col("_text")
+    parsed = comments.parse_dump_lines(lines)
+    period = comments.period_of().alias("period")
     good = parsed.where("good").select(
-        F.regexp_replace("source_file", "^RC_", "").alias("period"),
-        "source_file",
-        "line_no",
-        comments.string_field(t, "author").alias("author"),
-        comments.string_field(t, "subreddit").alias("community"),
-        comments.string_field(t, "body").alias("body"),
-        comments.epoch_seconds(F.col("created_text")).alias("created_utc"),
-    )
-    bad = parsed.where(~F.col("good")).select(
-        F.regexp_replace("source_file", "^RC_", "").alias("period"),
+        period,
         "source_file",
         "line_no",
-        F.col("value").alias("text"),
+        comments.string_field("author").alias("author"),
+        comments.string_field("subreddit").alias("community"),
+        comments.string_field("body").alias("body"),
+        comments.created_seconds().alias("created_utc"),
     )
+    bad = parsed.where(~F.col("good")).select(period, "source_file", "line_no", F.col("value").alias("text"))
     for df, path in ((good, table_path), (bad, quarantine_path)):
         (
             df.write.mode("overwrite")

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -39,19 +39,13 @@ COMMENT_LOG_SCHEMA = T.StructType(
 )
 COMMENT_LOG_COLUMNS = [f.name for f in COMMENT_LOG_SCHEMA.fields]
 
-# Fields read from each JSON object of a dump line.  Values are read as text
-# so that a string, a number or a missing key all land in one column type.
-DUMP_LINE_SCHEMA = T.StructType(
-    [
-        T.StructField("author", T.StringType()),
-        T.StructField("subreddit", T.StringType()),
-        T.StructField("body", T.StringType()),
-        T.StructField("created_utc", T.StringType()),
-        T.StructField("id", T.StringType()),
-        T.StructField("score", T.StringType()),
-        T.StructField("retrieved_on", T.StringType()),
-    ]
+# Fields read from each JSON object of a dump line.  They stay variants, so that
+# a string and a number of the same digits can be told apart.
+DUMP_FIELDS = ["id", "author", "subreddit", "body", "created_utc", "score", "retrieved_on"]
+_WRAPPED_SCHEMA = (
+    f"line struct<{', '.join(f'{name}: variant' for name in DUMP_FIELDS)}>, closed boolean, _corrupt_record string"
 )
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def read_comment_log(spark: SparkSession, path: str) -> DataFrame:
@@ -106,59 +100,75 @@ def project_comments(log: DataFrame, marker: str = DELETED_MARKER) -> DataFrame:
 
 # --- raw JSON-lines dumps -------------------------------------------------
 
-# A JSON number token right after a key, as written in the line.
-_NUMBER = r"(-?(?:0|[1-9][0-9]*)(?:[.][0-9]+)?(?:[eE][+-]?[0-9]+)?)"
+
+def read_dump_files(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of the dump files at ``path`` (a file or folder), as source_file, line_no, value.
+
+    ``source_file`` is the file's name without extension, such as
+    ``RC_2011-03``; lines are numbered from 1.  Large files are read in
+    blocks: a first pass counts the lines of each block, and those counts
+    turn places within a block into places within the file.
+    """
+    lines = spark.read.text(path, lineSep="\n").select(
+        F.regexp_extract("_metadata.file_name", "^[^.]*", 0).alias("source_file"),
+        F.col("_metadata.file_path").alias("_file"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.monotonically_increasing_id().alias("_at"),
+        "value",
+    )
+    blocks = lines.groupBy("_file", "_block").agg(F.count("*").alias("_n"), F.min("_at").alias("_first"))
+    earlier = Window.partitionBy("_file").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = blocks.select("_file", "_block", (F.coalesce(F.sum("_n").over(earlier), F.lit(0)) - F.col("_first")).alias("_shift"))
+    return lines.join(offsets, ["_file", "_block"]).select(
+        "source_file", (F.col("_at") + F.col("_shift") + 1).alias("line_no"), "value"
+    )
 
 
-def _number_text(line: Column, key: str) -> Column:
-    """The text of a numeric JSON value of ``key`` as written in ``line``.
+def parse_dump_lines(lines: DataFrame, text_col: str = "value") -> DataFrame:
+    """Add ``good`` (the trimmed text is one JSON object) and its top-level fields ``j``.
 
-    JSON parsers normalise numbers (``1296000000.0`` becomes ``1.296E9``), so
-    the token is taken from the raw text.  A key inside a string value is
-    escaped there (``\\"key\\"``) and cannot match.
+    The text is parsed as a member of a wrapping object.  Whatever follows the
+    first object breaks the wrapping, so such a line is not good.  Of a
+    repeated key the last value counts.
     """
-    pattern = '"' + key + r'"\s*:\s*' + _NUMBER + r"\s*[,}]"
-    return F.regexp_extract(line, pattern, 1)
+    wrapped = F.concat(F.lit('{"line":'), strip_space(text_col), F.lit(',"closed":true}'))
+    parsed = lines.withColumn("_parsed", F.from_json(wrapped, _WRAPPED_SCHEMA, _STRICT_JSON))
+    whole = F.col("_parsed._corrupt_record").isNull() & F.col("_parsed.closed") & F.col("_parsed.line").isNotNull()
+    good = F.coalesce(whole, F.lit(False))
+    return parsed.withColumns({"good": good, "j": F.when(good, F.col("_parsed.line"))}).drop("_parsed")
 
 
-def _is_string_value(line: Column, key: str) -> Column:
-    return line.rlike('"' + key + r'"\s*:\s*"')
+def _kind(key: str) -> Column:
+    return F.schema_of_variant(f"j.{key}")
 
 
-def parse_dump_lines(lines: DataFrame, text_col: str = "value") -> DataFrame:
-    """Parse JSON-lines text into flagged rows.
+def string_field(key: str) -> Column:
+    """A JSON string value, or null when the key is missing, null or not a string."""
+    return F.when(_kind(key) == "STRING", F.try_variant_get(f"j.{key}", "$", "string"))
+
+
+def _is_number(key: str) -> Column:
+    return _kind(key).rlike("^(BIGINT|DECIMAL|DOUBLE)")
+
 
-    Adds ``good`` (the trimmed text is one JSON object) and a struct ``j`` of
-    the declared fields as text, plus ``created_text``: the created_utc value
-    as written (a JSON string as is, a number as its token).
+def number_text(key: str, text_col: str = "value") -> Column:
+    """A JSON number as written in the line, or null when the value is no number.
+
+    Parsing changes how fractions and exponents are written, so these are
+    looked up in the text: the last number given for that key, at any depth,
+    that equals the parsed one.
     """
-    text = strip_space(F.col(text_col))
-    good = (
-        text.startswith("{")
-        & text.endswith("}")
-        & F.json_object_keys(text).isNotNull()
-    )
-    parsed = F.from_json(text, DUMP_LINE_SCHEMA)
-    number = _number_text(text, "created_utc")
-    return (
-        lines.withColumn("_text", text)
-        .withColumn("good", F.coalesce(good, F.lit(False)))
-        .withColumn("j", F.when(F.col("good"), parsed))
-        .withColumn(
-            "created_text",
-            F.when(
-                F.col("good"),
-                F.when(_is_string_value(F.col("_text"), "created_utc"), F.col("j.created_utc"))
-                .when(number != "", number)
-                .otherwise(F.col("j.created_utc")),
-            ),
-        )
-    )
+    token = f'"{key}"' + r"\s*:\s*(-?[0-9]+(?:[.][0-9]+)?(?:[eE][+-]?[0-9]+)?)"
+    value = F.try_variant_get(f"j.{key}", "$", "double")
+    same = F.filter(F.regexp_extract_all(text_col, F.lit(token), F.lit(1)), lambda t: t.try_cast("double") == value)
+    whole = F.try_variant_get(f"j.{key}", "$", "string")
+    return F.when(_kind(key) == "BIGINT", whole).when(_is_number(key), F.coalesce(F.try_element_at(same, F.lit(-1)), whole))
 
 
-def string_field(line: Column, key: str) -> Column:
-    """A JSON string value, or null when the key is missing, null or not a string."""
-    return F.when(_is_string_value(line, key), F.col(f"j.{key}"))
+def created_seconds() -> Column:
+    """Whole epoch seconds of ``created_utc``, a JSON number or a numeric string; fractions are floored."""
+    number = F.floor(number_text("created_utc").try_cast("decimal(38,18)")).try_cast("bigint")
+    return F.coalesce(number, epoch_seconds(string_field("created_utc")))
 
 
 def read_comments(lines: DataFrame) -> DataFrame:
@@ -167,26 +177,22 @@ def read_comments(lines: DataFrame) -> DataFrame:
     Output: period, source_file, line_no, author, community, body,
     created_utc (the value's text), bad.
     """
-    p = parse_dump_lines(lines)
-    t = F.col("_text")
-    return p.select(
+    return parse_dump_lines(lines).select(
         period_of().alias("period"),
         "source_file",
         "line_no",
-        string_field(t, "author").alias("author"),
-        string_field(t, "subreddit").alias("community"),
-        string_field(t, "body").alias("body"),
-        F.col("created_text").alias("created_utc"),
+        string_field("author").alias("author"),
+        string_field("subreddit").alias("community"),
+        string_field("body").alias("body"),
+        F.coalesce(string_field("created_utc"), number_text("created_utc")).alias("created_utc"),
         (~F.col("good")).alias("bad"),
     )
 
 
-def _integral(text: Column) -> Column:
-    """An integer from a JSON number or numeric text; null when not integral."""
-    t = strip_space(text)
-    return F.when(t.rlike(r"^-?[0-9]+$"), t.try_cast("bigint")).when(
-        t.rlike(r"^-?[0-9]+[.]0*$"), F.regexp_extract(t, r"^(-?[0-9]+)", 1).try_cast("bigint")
-    )
+def _integer_field(key: str) -> Column:
+    """A JSON number without a fraction as an integer, else null."""
+    exact = F.when(_is_number(key), F.try_variant_get(f"j.{key}", "$", "decimal(38,18)"))
+    return F.when(exact == F.floor(exact), exact.try_cast("bigint"))
 
 
 def extract_comment_fields(lines: DataFrame) -> DataFrame:
@@ -195,21 +201,15 @@ def extract_comment_fields(lines: DataFrame) -> DataFrame:
     created_utc becomes whole seconds (fractions floored) from a JSON number
     or numeric string; score and retrieved_on become integers.
     """
-    p = parse_dump_lines(lines).where("good")
-    t = F.col("_text")
-    score = F.when(_number_text(t, "score") != "", _integral(_number_text(t, "score")))
-    retrieved = F.when(
-        _number_text(t, "retrieved_on") != "", _integral(_number_text(t, "retrieved_on"))
-    )
-    return p.select(
+    return parse_dump_lines(lines).where("good").select(
         period_of().alias("period"),
         "source_file",
         "line_no",
-        string_field(t, "id").alias("id"),
-        string_field(t, "author").alias("author"),
-        string_field(t, "subreddit").alias("community"),
-        string_field(t, "body").alias("body"),
-        epoch_seconds(F.col("created_text")).alias("created_utc"),
-        score.alias("score"),
-        retrieved.alias("retrieved_on"),
+        string_field("id").alias("id"),
+        string_field("author").alias("author"),
+        string_field("subreddit").alias("community"),
+        string_field("body").alias("body"),
+        created_seconds().alias("created_utc"),
+        _integer_field("score").alias("score"),
+        _integer_field("retrieved_on").alias("retrieved_on"),
     )

@@ -19,7 +19,7 @@ from crowdlens.config import DELETED_MARKER
 from crowdlens.plans.tables import LINES_SCHEMA, table_path
 from crowdlens.session import scratch_path
 from crowdlens.streaming.sources import parquet_stream
-from crowdlens.sources.comments import read_comments
+from crowdlens.sources.comments import parse_dump_lines, period_of, read_comments
 
 PARTIAL_SCHEMA = "period string, author string, community string, n bigint, batch_id bigint"
 
@@ -88,13 +88,14 @@ def run_pair_count_stream(
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         parsed = read_comments(batch)
+        unreadable = parse_dump_lines(batch).where("not good")
         partial = (
             counting_lines(parsed)
             .groupBy("period", "author", "community")
             .agg(F.count("*").alias("n"))
         )
         partial.write.mode("overwrite").parquet(f"{out_path}/counts/batch_id={batch_id}")
-        parsed.where("bad").select("period", "source_file", "line_no").write.mode(
+        unreadable.select(period_of().alias("period"), "source_file", "line_no", F.col("value").alias("text")).write.mode(
             "overwrite"
         ).parquet(f"{out_path}/set_aside/batch_id={batch_id}")
         if compact_every and (batch_id + 1) % compact_every == 0:
