@@ -1,6 +1,7 @@
 """Randomized PCA of wide, sparse per-period matrices (Halko, Martinsson, Tropp 2011).
 
-The exact solver needs the full community-by-community Gram; this one only
+An approximation for quick looks; the clustering jobs use exact components.
+Those need the full community-by-community Gram; this method only
 ever forms n × l blocks (l = k + max(10, k)) per period.  Every product
 with the wide matrix A (communities × authors, long-form cells) is a join
 plus an aggregation:
@@ -15,11 +16,6 @@ plus an aggregation:
 Centring is implicit: Y's column means are removed inside the per-period
 kernel, and because the basis Q is orthogonal to the all-ones vector,
 Aᵀ·Q equals the centred product.  Each pass is checkpointed.
-
-A second solver handles the transposed shape (authors as samples,
-communities as features, as in the author embedding): it applies the
-covariance C = (XᵀX − m·μμᵀ)/(m − 1) to an n × l block as two joins and a
-rank-one correction, again without forming C.
 """
 
 from __future__ import annotations
@@ -198,152 +194,3 @@ def randomized_pca(
     live = rot.select("period", "component", "eig").distinct().where(F.col("eig") > 1e-12)
     return scores, load.join(live.select("period", "component"), ["period", "component"])
 
-
-# --- covariance of sample rows (authors) over feature columns (communities) ---
-
-COVBASIS_SCHEMA = "period string, c int, j int, q double"
-COMPONENT_SCHEMA = "period string, component int, i int, u double, eig double, total double"
-
-
-def _dense_cols(pdf: pd.DataFrame, n: int, l: int, value: str) -> np.ndarray:
-    out = np.zeros((n, l))
-    e = pdf[pdf["c"] >= 0]
-    out[e["c"].to_numpy(), e["j"].to_numpy()] = e[value].to_numpy()
-    return out
-
-
-def _orthonormal_columns(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Orthonormal basis of a period's n × l block (no centring)."""
-    period = pdf["period"].iloc[0]
-    n, l = int(pdf["n"].iloc[0]), int(pdf["l"].iloc[0])
-    q, rr = np.linalg.qr(_dense_cols(pdf, n, l, "y"))
-    keep = np.abs(np.diag(rr)) > 1e-12 * max(1.0, np.abs(rr).max())
-    q = q[:, keep]
-    cols = q.shape[1]
-    return pd.DataFrame(
-        {
-            "period": period,
-            "c": np.repeat(np.arange(n), cols).astype("int32"),
-            "j": np.tile(np.arange(cols), n).astype("int32"),
-            "q": q.reshape(-1),
-        }
-    )
-
-
-def _final_components(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Eigen-pairs of Qᵀ·C·Q lifted back: unit, signed components Q·W."""
-    period = pdf["period"].iloc[0]
-    n, l, k = int(pdf["n"].iloc[0]), int(pdf["l"].iloc[0]), int(pdf["k"].iloc[0])
-    q = _dense_cols(pdf, n, l, "q")
-    y = _dense_cols(pdf, n, l, "y")
-    m = q.T @ y
-    vals, vecs = np.linalg.eigh((m + m.T) / 2)
-    top = np.argsort(-vals, kind="stable")[:k]
-    u = q @ vecs[:, top]
-    pick = np.argmax(np.abs(u), axis=0) if u.size else np.zeros(0, dtype=int)
-    signs = np.sign(u[pick, np.arange(u.shape[1])]) if u.size else np.zeros(0)
-    signs[signs == 0] = 1.0
-    u = u * signs
-    kk = u.shape[1]
-    return pd.DataFrame(
-        {
-            "period": period,
-            "component": np.repeat(np.arange(kk), n).astype("int32"),
-            "i": np.tile(np.arange(n), kk).astype("int32"),
-            "u": u.T.reshape(-1),
-            "eig": np.repeat(np.clip(vals[top], 0.0, None), n),
-            "total": float(pdf["total"].iloc[0]),
-        }
-    )
-
-
-def _cov_times(cells: DataFrame, features: DataFrame, params: DataFrame, v: DataFrame) -> DataFrame:
-    """(period, c, j, y) = C·V with C = (XᵀX − m·μμᵀ)/(m − 1), never formed."""
-    xv = (
-        cells.join(v, ["period", "c"])
-        .groupBy("period", "author", "j")
-        .agg(F.sum(F.col("x") * F.col("v")).alias("xv"))
-    )
-    xtxv = (
-        cells.join(xv, ["period", "author"])
-        .groupBy("period", "c", "j")
-        .agg(F.sum(F.col("x") * F.col("xv")).alias("g"))
-    )
-    mu_v = (
-        features.join(v, ["period", "c"])
-        .groupBy("period", "j")
-        .agg(F.sum(F.col("total") * F.col("v")).alias("tv"))
-    )
-    full = features.select("period", "c", "total").join(mu_v, "period").join(
-        xtxv, ["period", "c", "j"], "left"
-    )
-    return full.join(params.select("period", "m"), "period").select(
-        "period",
-        "c",
-        "j",
-        ((F.coalesce("g", F.lit(0.0)) - F.col("total") * F.col("tv") / F.col("m"))
-         / F.greatest(F.col("m") - 1, F.lit(1))).alias("y"),
-    )
-
-
-def randomized_covariance_pca(
-    cells: DataFrame,
-    features: DataFrame,
-    samples: DataFrame,
-    ks: DataFrame,
-    oversample: int = 10,
-    power_iters: int = 8,
-    seed: int = 0,
-) -> DataFrame:
-    """Top covariance eigenvectors when the feature side is too wide for a Gram.
-
-    cells: (period, c, author, x); features: (period, c, total) every
-    feature position with its column sum; samples: (period, m); ks:
-    (period, k).  Returns (period, component, i, u, eig, total) like the
-    exact column solver: unit eigenvectors signed so their largest entry is
-    positive, covariance eigenvalues (divisor m − 1) and the total variance.
-    """
-    ship_package(cells.sparkSession)
-    n = features.groupBy("period").agg(F.count("*").cast("int").alias("n"))
-    totvar = (
-        cells.groupBy("period").agg(F.sum(F.col("x") * F.col("x")).alias("sx2"))
-        .join(features.groupBy("period").agg(F.sum(F.col("total") * F.col("total")).alias("st2")), "period")
-        .join(samples, "period")
-        .select("period", ((F.col("sx2") - F.col("st2") / F.col("m")) / F.greatest(F.col("m") - 1, F.lit(1))).alias("total"))
-    )
-    params = cut_lineage(
-        n.join(ks, "period").join(samples, "period").join(totvar, "period")
-        .select(
-            "period", "n", "k", "m", "total",
-            F.least(F.col("k") + F.greatest(F.lit(oversample), F.col("k")), "n").cast("int").alias("l"),
-        )
-        .where(F.col("k") > 0)
-    )
-    sizes = params.select("period", "n", "l")
-    omega = features.join(sizes, "period").select(
-        "period",
-        "c",
-        F.posexplode(
-            F.transform(
-                F.sequence(F.lit(0), F.col("l") - 1),
-                lambda j: F.when(F.pmod(F.xxhash64(F.col("c"), j, F.lit(seed)), F.lit(2)) == 0, 1.0).otherwise(-1.0),
-            )
-        ).alias("j", "v"),
-    )
-
-    def basis(y: DataFrame) -> DataFrame:
-        seeded = y.unionByName(
-            sizes.select("period", F.lit(-1).cast("int").alias("c"), F.lit(0).cast("int").alias("j"), F.lit(0.0).alias("y"))
-        ).join(sizes, "period")
-        return cut_lineage(seeded.groupBy("period").applyInPandas(_orthonormal_columns, COVBASIS_SCHEMA))
-
-    q = basis(_cov_times(cells, features, params, omega))
-    for _ in range(power_iters):
-        q = basis(_cov_times(cells, features, params, q.withColumnRenamed("q", "v")))
-    y = _cov_times(cells, features, params, q.withColumnRenamed("q", "v"))
-    both = y.join(q, ["period", "c", "j"], "full").fillna(0.0, ["y", "q"])
-    seeded = both.unionByName(
-        sizes.select("period", F.lit(-1).cast("int").alias("c"), F.lit(0).cast("int").alias("j"),
-                     F.lit(0.0).alias("y"), F.lit(0.0).alias("q"))
-    ).join(params, "period")
-    return seeded.groupBy("period").applyInPandas(_final_components, COMPONENT_SCHEMA)

@@ -80,26 +80,9 @@ def prepare_matrix(pairs: DataFrame, config: ClusterConfig = STRICT) -> Matrix:
     return Matrix(active, rows, vocab, cells, ks)
 
 
-def reduce_communities(
-    pairs: DataFrame, config: ClusterConfig = STRICT, solver: str = "auto"
-) -> Reduced:
-    """Select features, normalise and run centred PCA for every period of ``pairs``.
-
-    Periods are solved exactly through their Gram matrix while its side and
-    the per-author products stay within the bounds in
-    :mod:`crowdlens.operators.decomposition`; otherwise every period goes
-    through the randomized solver (its accuracy is checked against the exact
-    one in the tests) and the exact factors are left empty.  ``solver="exact"``
-    never switches (a period wider than the exact bound then fails).
-    """
+def reduce_communities(pairs: DataFrame, config: ClusterConfig = STRICT) -> Reduced:
+    """Select features, normalise and run centred PCA for every period of ``pairs``."""
     mx = prepare_matrix(pairs, config)
-    widest = mx.rows.groupBy("period").count().agg(F.max("count")).collect()[0][0] or 0
-    work, _ = decomposition.gram_stats(mx.cells, "r")
-    too_big = widest > decomposition.MAX_GRAM_SIDE or work > decomposition.MAX_GRAM_WORK
-    if solver == "auto" and too_big:
-        return _reduce_randomized(mx)
-    if work == 0:  # no kept author anywhere: every point is the origin
-        return _without_components(mx)
     factors = cut_lineage(
         decomposition.row_factors(mx.cells, mx.rows.select("period", "r"), mx.ks.select("period", "k"))
     )
@@ -109,40 +92,19 @@ def reduce_communities(
     return Reduced(mx.active, mx.rows, mx.vocab, mx.cells, mx.ks, factors, signs, loadings, scores)
 
 
-def _without_components(mx: Matrix) -> Reduced:
-    spark = mx.cells.sparkSession
-    factors = spark.createDataFrame([], decomposition.FACTOR_SCHEMA)
-    signs = spark.createDataFrame([], "period string, component int, sign double")
-    loadings = spark.createDataFrame(
-        [], "period string, component int, author string, loading double, idx int"
-    )
-    scores = spark.createDataFrame([], "period string, r int, component int, score double")
-    return Reduced(mx.active, mx.rows, mx.vocab, mx.cells, mx.ks, factors, signs, loadings, scores)
-
-
-def _reduce_randomized(mx: Matrix, power_iters: int = 8, seed: int = 0) -> Reduced:
+def reduce_communities_randomized(
+    pairs: DataFrame, config: ClusterConfig = STRICT, power_iters: int = 8, seed: int = 0
+) -> DataFrame:
+    """(period, community, component, score) by the randomized solver."""
+    mx = prepare_matrix(pairs, config)
     scores, loadings = randomized_pca(
         mx.cells, mx.rows.select("period", "r"), mx.ks.select("period", "k"),
         power_iters=power_iters, seed=seed,
     )
-    loadings = cut_lineage(
-        loadings.join(mx.vocab.select("period", "author", "idx"), ["period", "author"])
-    )
-    signs = decomposition.component_signs(loadings)
-    signed = scores.join(signs, ["period", "component"], "left").select(
-        "period", "r", "component", (F.coalesce("sign", F.lit(1.0)) * F.col("score")).alias("score")
+    signs = decomposition.component_signs(loadings.join(mx.vocab.select("period", "author", "idx"), ["period", "author"]))
+    return scores.join(signs, ["period", "component"], "left").join(mx.rows, ["period", "r"]).select(
+        "period", "community", "component", (F.coalesce("sign", F.lit(1.0)) * F.col("score")).alias("score")
     )
-    spark = mx.cells.sparkSession
-    factors = spark.createDataFrame([], decomposition.FACTOR_SCHEMA)
-    return Reduced(mx.active, mx.rows, mx.vocab, mx.cells, mx.ks, factors, signs, loadings, signed)
-
-
-def reduce_communities_randomized(
-    pairs: DataFrame, config: ClusterConfig = STRICT, power_iters: int = 8, seed: int = 0
-) -> DataFrame:
-    """(period, community, component, score) by the randomized solver."""
-    red = _reduce_randomized(prepare_matrix(pairs, config), power_iters, seed)
-    return community_scores(red)
 
 
 def community_scores(red: Reduced) -> DataFrame:

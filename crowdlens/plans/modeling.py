@@ -16,7 +16,6 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 
 from crowdlens.config import BROAD, STRICT, ClusterConfig
 from crowdlens.operators import activity, clustering, decomposition, features
-from crowdlens.operators.randomized import randomized_covariance_pca
 from crowdlens.plans import clustering as pipeline
 from crowdlens.plans import tables
 from crowdlens.plans.publishing import run_monthly
@@ -94,8 +93,7 @@ def author_vectors(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _reduced(spark: SparkSession, root: str, config: ClusterConfig = STRICT) -> pipeline.Reduced:
-    """Exact PCA: the jobs defined on exact scores never use the approximation."""
-    return pipeline.reduce_communities(_pairs(spark, root), config, solver="exact")
+    return pipeline.reduce_communities(_pairs(spark, root), config)
 
 
 def pca_exact(spark: SparkSession, root: str) -> DataFrame:
@@ -177,13 +175,11 @@ def community_overlap(spark: SparkSession, root: str, more_than: int = 100) -> D
     )
 
 
-def embed_authors(spark: SparkSession, root: str, rank: int = 10, solver: str = "auto") -> DataFrame:
+def embed_authors(spark: SparkSession, root: str, rank: int = 10) -> DataFrame:
     """Ten principal-component scores per author and month (uncentred projections).
 
-    The covariance over a month's communities is solved exactly from its
-    Gram matrix; with ``solver="auto"`` a month beyond the exact bounds goes
-    through the randomized covariance solver instead (``"exact"`` never
-    switches).
+    The components are the leading eigenvectors of the covariance between the
+    month's communities.
     """
     pairs = cut_lineage(_pairs(spark, root))
     sizes = activity.community_counts(pairs)
@@ -195,14 +191,7 @@ def embed_authors(spark: SparkSession, root: str, rank: int = 10, solver: str =
     cells = pairs.join(feats.select("period", "community", "c"), ["period", "community"]).select(
         "period", "c", "author", F.col("n").cast("double").alias("x")
     )
-    widest = n.agg(F.max("nc")).collect()[0][0] or 0
-    feature_table = feats.select("period", "c", "total")
-    too_big = widest > decomposition.MAX_GRAM_SIDE or not decomposition.exact_solver_fits(cells, "c")
-    if solver == "auto" and too_big:
-        factors = randomized_covariance_pca(cells, feature_table, m, ks)
-    else:
-        factors = decomposition.column_pca(cells, feature_table, m, ks)
-    factors = cut_lineage(factors)
+    factors = cut_lineage(decomposition.column_pca(cells, feats.select("period", "c", "total"), m, ks))
     proj = cells.join(factors.withColumnRenamed("i", "c"), ["period", "c"])
     return proj.groupBy("period", "author", "component").agg(
         F.sum(F.col("x") * F.col("u")).alias("score")

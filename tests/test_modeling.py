@@ -292,34 +292,6 @@ def test_partial_gram_kernel_with_wide_lists(monkeypatch):
     np.testing.assert_allclose(got, np.triu(want), atol=1e-12)
 
 
-def test_randomized_covariance_close_to_exact(spark, pairs):
-    from crowdlens.operators import decomposition
-    from crowdlens.operators.randomized import randomized_covariance_pca
-
-    sizes = activity.community_counts(pairs)
-    feats = features.positions(sizes, ["period"], [F.asc("community")], "c").withColumnRenamed("n", "total")
-    m = pairs.groupBy("period").agg(F.countDistinct("author").alias("m"))
-    ks = m.select("period", F.lit(5).alias("k"))
-    cells = pairs.join(feats.select("period", "community", "c"), ["period", "community"]).select(
-        "period", "c", "author", F.col("n").cast("double").alias("x")
-    )
-    ft = feats.select("period", "c", "total")
-    exact = decomposition.column_pca(cells, ft, m, ks).toPandas()
-    approx = randomized_covariance_pca(cells, ft, m, ks).toPandas()
-    for period, ex in exact.groupby("period"):
-        ap = approx[approx.period == period]
-        ev = ex.groupby("component")["eig"].first().to_numpy()
-        av = ap.groupby("component")["eig"].first().to_numpy()
-        np.testing.assert_allclose(av, ev, rtol=0.02)
-        n = ex["i"].max() + 1
-        ue = np.zeros((n, 5))
-        ua = np.zeros((n, 5))
-        ue[ex["i"], ex["component"]] = ex["u"]
-        ua[ap["i"], ap["component"]] = ap["u"]
-        captured = (np.linalg.norm(ua.T @ ue * np.sqrt(ev)[None, :]) ** 2)
-        assert captured >= 0.98 * (ev.sum())
-
-
 def test_choose_k_marks_one_best_per_period(spark, reduced):
     points = clustering.points_from_scores(reduced.scores, reduced.rows)
     n = reduced.rows.groupBy("period").agg(F.count("*").alias("n"))
@@ -332,15 +304,6 @@ def test_choose_k_marks_one_best_per_period(spark, reduced):
         assert grp["silhouette"].between(-1, 1).all()
 
 
-def test_solver_switches_to_randomized_beyond_the_work_bound(spark, pairs, monkeypatch):
-    from crowdlens.operators import decomposition
-
-    monkeypatch.setattr(decomposition, "MAX_GRAM_WORK", 1)
-    red = pipeline.reduce_communities(pairs, SMALL)
-    assert red.factors.count() == 0  # the exact factors were not computed
-    assert pipeline.community_scores(red).count() > 0
-
-
 def test_grouped_euclidean_silhouette_matches_numpy(spark, data_dir):
     pts = _points(spark, data_dir).withColumn("grp", (F.col("vec_id") % 3).cast("string"))
     got = {(r["grp"], r["vec_id"]): r["s"] for r in clustering.euclidean_silhouette(pts, block_size=64, group="grp").collect()}
