@@ -50,7 +50,8 @@ def feature_cells(spark: SparkSession, root: str) -> DataFrame:
 
 def default_k(spark: SparkSession, root: str) -> DataFrame:
     """Per month, the number of active communities and the default k."""
-    return features.default_k(_pairs(spark, root), STRICT)
+    cleaned = comments.cleaned_comments(tables.comment_log(spark, root))
+    return features.default_k(cleaned.withColumn("n", F.lit(1)), STRICT)
 
 
 def _strict_matrix(spark: SparkSession, root: str):

@@ -31,6 +31,14 @@ def _pairs(spark: SparkSession, root: str) -> DataFrame:
     return activity.pair_counts(_cleaned(spark, root))
 
 
+def _single(spark: SparkSession, root: str) -> DataFrame:
+    """Cleaned comments as a pair table with one row each.
+
+    Sums by community or author then take a single shuffle.
+    """
+    return _cleaned(spark, root).withColumn("n", F.lit(1))
+
+
 # --- counts, histories, moments ------------------------------------------
 
 
@@ -105,12 +113,12 @@ def with_period(spark: SparkSession, root: str) -> DataFrame:
 
 def active_communities(spark: SparkSession, root: str, more_than: int = 900) -> DataFrame:
     """Communities with more than ``more_than`` cleaned comments in a month."""
-    return activity.active_communities(_pairs(spark, root), more_than)
+    return activity.active_communities(_single(spark, root), more_than)
 
 
 def active_authors(spark: SparkSession, root: str, more_than: int = 5) -> DataFrame:
     """Authors with more than ``more_than`` cleaned comments in a month, over all communities."""
-    return activity.active_authors(_pairs(spark, root), more_than)
+    return activity.active_authors(_single(spark, root), more_than)
 
 
 def active_authors_within(
@@ -134,7 +142,7 @@ def restrict_to_active(spark: SparkSession, root: str, community_min: int = 900)
 
 def top_authors(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
     """The ``k`` most active authors of each month."""
-    return activity.top_authors(_pairs(spark, root), k)
+    return activity.top_authors(_single(spark, root), k)
 
 
 def top_pairs(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
@@ -322,7 +330,7 @@ def attach_sizes(spark: SparkSession, root: str) -> DataFrame:
     recs = store.current_records(tables.cluster_writes(spark, root)).where(
         F.col("key").rlike(store.MONTH_KEY)
     )
-    sizes = activity.community_counts(_pairs(spark, root))
+    sizes = activity.community_counts(_single(spark, root))
     return recs.join(
         sizes,
         (recs["key"] == sizes["period"]) & (recs["subreddit"] == sizes["community"]),
