@@ -72,3 +72,10 @@ def parse_history(text: str | Column) -> Column:
     return F.when(
         _usable(line), F.struct(history_author(line).alias("author"), kept.alias("entries"))
     )
+
+
+def history_is_whole(text: str | Column) -> Column:
+    """Whether a history line is usable and so is each of its entries."""
+    line = strip_space(text)
+    kept = F.size(parse_history(text)["entries"])
+    return F.coalesce(_usable(line) & (kept == F.size(history_entry_texts(line))), F.lit(False))

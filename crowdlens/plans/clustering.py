@@ -151,6 +151,24 @@ def assign_clusters(red: Reduced, config: ClusterConfig = STRICT) -> DataFrame:
     )
 
 
+def cluster_by_silhouette(pairs: DataFrame, config: ClusterConfig, candidates: list[int]) -> DataFrame:
+    """Like :func:`cluster_communities`, with the number of clusters that scores the best silhouette.
+
+    Candidates above a period's number of distinct points do not count; a
+    period without any candidate forms one cluster.
+    """
+    red = reduce_communities(pairs, config)
+    points = cut_lineage(clustering.points_from_scores(red.scores, red.rows))
+    places = F.transform("features", lambda x: F.round(x, 9) + F.lit(0.0))  # adding 0 turns -0 into 0
+    distinct = points.groupBy("period").agg(F.countDistinct(places).alias("n"))
+    chosen = clustering.choose_k(points, distinct, candidates, config).where("chosen")
+    ks = distinct.join(chosen.select("period", "k"), "period", "left").select("period", F.coalesce("k", F.lit(1)).alias("k"))
+    assigned = clustering.kmeans_assign(points, ks, config.restarts, config.seed, config.max_iter)
+    return assigned.join(red.active, ["period", "community"]).select(
+        "period", "community", "cluster", F.col("n").alias("size")
+    )
+
+
 def cluster_communities(pairs: DataFrame, config: ClusterConfig = STRICT) -> DataFrame:
     """Group each period's active communities by the people who post in them.
 

@@ -15,7 +15,7 @@ from pyspark.ml.evaluation import ClusteringEvaluator
 from pyspark.ml.functions import array_to_vector, vector_to_array
 
 from crowdlens.config import BROAD, STRICT, ClusterConfig
-from crowdlens.operators import activity, clustering, decomposition, features
+from crowdlens.operators import activity, clustering, decomposition, features, recommendations
 from crowdlens.plans import clustering as pipeline
 from crowdlens.plans import tables
 from crowdlens.plans.publishing import run_monthly
@@ -30,9 +30,9 @@ def _pairs(spark: SparkSession, root: str) -> DataFrame:
 # --- features -------------------------------------------------------------
 
 
-def build_vocabulary(spark: SparkSession, root: str) -> DataFrame:
+def build_vocabulary(spark: SparkSession, root: str, config: ClusterConfig = STRICT) -> DataFrame:
     """Strict vocabulary: kept authors of each month with their feature positions."""
-    _, kept = features.select_features(_pairs(spark, root), STRICT)
+    _, kept = features.select_features(_pairs(spark, root), config)
     return features.build_vocabulary(kept)
 
 
@@ -41,22 +41,22 @@ def index_pairs(spark: SparkSession, root: str) -> DataFrame:
     return features.index_pairs(_pairs(spark, root))
 
 
-def feature_cells(spark: SparkSession, root: str) -> DataFrame:
+def feature_cells(spark: SparkSession, root: str, config: ClusterConfig = STRICT) -> DataFrame:
     """Non-zero cells of the strict community-by-author count matrix."""
     pairs = _pairs(spark, root)
-    active, kept = features.select_features(pairs, STRICT)
+    active, kept = features.select_features(pairs, config)
     return features.feature_cells(pairs, active, kept)
 
 
-def default_k(spark: SparkSession, root: str) -> DataFrame:
+def default_k(spark: SparkSession, root: str, config: ClusterConfig = STRICT) -> DataFrame:
     """Per month, the number of active communities and the default k."""
     cleaned = comments.cleaned_comments(tables.comment_log(spark, root))
-    return features.default_k(cleaned.withColumn("n", F.lit(1)), STRICT)
+    return features.default_k(cleaned.withColumn("n", F.lit(1)), config)
 
 
-def _strict_matrix(spark: SparkSession, root: str):
+def _matrix(spark: SparkSession, root: str, config: ClusterConfig):
     pairs = _pairs(spark, root)
-    active, kept = features.select_features(pairs, STRICT)
+    active, kept = features.select_features(pairs, config)
     vocab = features.build_vocabulary(kept)
     cells = features.feature_cells(pairs, active, kept).join(
         vocab.select("period", "author", "idx"), ["period", "author"]
@@ -64,17 +64,17 @@ def _strict_matrix(spark: SparkSession, root: str):
     return active, vocab, cells
 
 
-def community_vectors(spark: SparkSession, root: str) -> DataFrame:
+def community_vectors(spark: SparkSession, root: str, config: ClusterConfig = STRICT) -> DataFrame:
     """Sparse vectors of kept-author counts per active community and month."""
-    active, vocab, cells = _strict_matrix(spark, root)
+    active, vocab, cells = _matrix(spark, root, config)
     size = vocab.groupBy("period").agg(F.count("*").alias("size"))
     size = active.select("period").distinct().join(size, "period", "left")
     return features.pack_vectors(active, cells, "community", "idx", "n", size)
 
 
-def l2_normalize(spark: SparkSession, root: str) -> DataFrame:
+def l2_normalize(spark: SparkSession, root: str, config: ClusterConfig = STRICT) -> DataFrame:
     """Unit-length author-count vectors per active community and month."""
-    active, _, cells = _strict_matrix(spark, root)
+    active, _, cells = _matrix(spark, root, config)
     normed = features.l2_normalize(cells)
     return features.pack_vectors(active, normed, "community", "idx", "v", None)
 
@@ -176,6 +176,11 @@ def community_overlap(spark: SparkSession, root: str, more_than: int = 100) -> D
     )
 
 
+def recommend_communities(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """Up to ``k`` communities for each author that people with the same interests post in."""
+    return recommendations.recommend(comments.cleaned_comments(tables.comment_log(spark, root)), k)
+
+
 def embed_authors(spark: SparkSession, root: str, rank: int = 10) -> DataFrame:
     """Ten principal-component scores per author and month (uncentred projections).
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crowdlens.config import STRICT, ClusterConfig
-from crowdlens.functions.columns import epoch_seconds, utc_day
+from crowdlens.functions.columns import epoch_seconds, period_of, utc_day
 from crowdlens.operators import activity
 from crowdlens.plans import clustering as pipeline
 from crowdlens.plans import tables
@@ -142,22 +142,32 @@ def daily_pairs(log: DataFrame) -> DataFrame:
     )
 
 
-def daily_clusters(spark: SparkSession, root: str, config: ClusterConfig = STRICT) -> DataFrame:
-    """Cluster each day alone and store each under its ISO date key."""
+def daily_clusters(
+    spark: SparkSession, root: str, config: ClusterConfig = STRICT, store_path: str | None = None
+) -> DataFrame:
+    """Cluster each day alone and store each under its ISO date key.
+
+    Without ``store_path`` the values go to a new copy of the stored results.
+    """
     pairs = cut_lineage(daily_pairs(tables.comment_log(spark, root)))
     result = _write_result(
         pipeline.cluster_communities(pairs, config), scratch_path(spark, "daily"), "period"
     )
     days = pairs.select(F.col("period").alias("key"))
-    store.publish(store.payloads_from_clusters(result, keys=days), _fresh_store(spark, root))
+    store.publish(store.payloads_from_clusters(result, keys=days), store_path or _fresh_store(spark, root))
     return result.select(
         F.to_date("period").alias("day"), "community", "cluster", "size"
     )
 
 
-def publish_clusters(spark: SparkSession, root: str, config: ClusterConfig = STRICT) -> DataFrame:
-    """Publish every month's clustering; other keys keep their stored values."""
-    target = _fresh_store(spark, root)
+def publish_clusters(
+    spark: SparkSession, root: str, config: ClusterConfig = STRICT, store_path: str | None = None
+) -> DataFrame:
+    """Publish every month's clustering; other keys keep their stored values.
+
+    Without ``store_path`` the values go to a new copy of the stored results.
+    """
+    target = store_path or _fresh_store(spark, root)
     log = tables.comment_log(spark, root)
     pairs = activity.pair_counts(comments.cleaned_comments(log))
     result = _write_result(
@@ -166,3 +176,26 @@ def publish_clusters(spark: SparkSession, root: str, config: ClusterConfig = STR
     months = log.select(F.regexp_replace("source_file", "^RC_", "").alias("key"))
     store.publish(store.payloads_from_clusters(result, keys=months), target)
     return store.read_store(spark, target).select("key", "value")
+
+
+def cluster_dump_files(
+    spark: SparkSession,
+    folder: str,
+    store_path: str,
+    config: ClusterConfig = STRICT,
+    candidates: tuple[int, ...] = tuple(range(2, 11)),
+) -> DataFrame:
+    """From monthly dump files to published groups of communities.
+
+    Reads the ``RC_YYYY-MM`` files in ``folder``, clusters each month's active
+    communities into as many groups as score the best silhouette, and
+    replaces that month's value in the store at ``store_path``; other keys
+    stay as they are.  Output: period, community, cluster, size.
+    """
+    lines = comments.read_dump_files(spark, folder, numbered=False)
+    pairs = cut_lineage(activity.pair_counts(comments.cleaned_dump_lines(lines)))
+    clusters = pipeline.cluster_by_silhouette(pairs, config, list(candidates))
+    result = _write_result(clusters, scratch_path(spark, "dump-clusters"), "period")
+    months = lines.select(period_of().alias("key")).distinct()
+    store.publish(store.payloads_from_clusters(result, keys=months), store_path)
+    return result.select("period", "community", "cluster", "size")

@@ -8,11 +8,15 @@ from __future__ import annotations
 
 from importlib import resources
 
+from crowdlens.config import STRICT, ClusterConfig
+
 
 def reference_sql_names() -> list[str]:
     folder = resources.files("crowdlens.plans").joinpath("sql")
     return sorted(p.name[:-4] for p in folder.iterdir() if p.name.endswith(".sql"))
 
 
-def reference_sql(name: str) -> str:
-    return resources.files("crowdlens.plans").joinpath("sql", f"{name}.sql").read_text()
+def reference_sql(name: str, config: ClusterConfig = STRICT) -> str:
+    """The query for ``name``, with the thresholds of ``config`` filled in."""
+    text = resources.files("crowdlens.plans").joinpath("sql", f"{name}.sql").read_text()
+    return text.replace("{community_min}", str(config.community_min)).replace("{author_min}", str(config.author_min))

@@ -77,9 +77,11 @@ def active_community_moments(spark: SparkSession, root: str, more_than: int = 90
     return activity.active_community_moments(_pairs(spark, root), more_than)
 
 
-def activity_summary(spark: SparkSession, root: str) -> DataFrame:
+def activity_summary(
+    spark: SparkSession, root: str, community_min: int = 900, author_min: int = 300
+) -> DataFrame:
     """Per month, the distinct counts the strict clustering reports."""
-    return activity.activity_summary(_pairs(spark, root), 900, 300)
+    return activity.activity_summary(_pairs(spark, root), community_min, author_min)
 
 
 def cleaning_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -134,7 +136,7 @@ def restrict_to_active(spark: SparkSession, root: str, community_min: int = 900)
     """Cleaned comments posted in the month's active communities."""
     cleaned = _cleaned(spark, root)
     active = activity.active_communities(activity.pair_counts(cleaned), community_min)
-    return activity.restrict_to_active(cleaned, active)
+    return activity.restrict_to_active(cleaned, active).select("period", "author", "community")
 
 
 # --- ranks ----------------------------------------------------------------

@@ -7,4 +7,4 @@ WITH cleaned AS (
 pairs AS (
     SELECT period, author, community, count(*) AS n FROM cleaned GROUP BY ALL
 )
-SELECT period, community, CAST(sum(n) AS BIGINT) AS total, CAST(sum(n*n) AS BIGINT) AS sum_sq FROM pairs GROUP BY ALL HAVING sum(n) > 900
+SELECT period, community, CAST(sum(n) AS BIGINT) AS total, CAST(sum(n*n) AS BIGINT) AS sum_sq FROM pairs GROUP BY ALL HAVING sum(n) > {community_min}

@@ -10,14 +10,14 @@ pairs AS (
 , sizes AS (SELECT period, community, sum(n) AS n FROM pairs GROUP BY ALL),
 within AS (
     SELECT p.period, p.author, sum(p.n) AS n FROM pairs p
-    JOIN sizes s ON s.period = p.period AND s.community = p.community AND s.n > 900
+    JOIN sizes s ON s.period = p.period AND s.community = p.community AND s.n > {community_min}
     GROUP BY ALL
 )
-SELECT s.period, count(*) AS communities, count(*) FILTER (WHERE s.n > 900) AS active_communities,
+SELECT s.period, count(*) AS communities, count(*) FILTER (WHERE s.n > {community_min}) AS active_communities,
        coalesce(any_value(a.active_authors), 0) AS active_authors,
        coalesce(any_value(a.feature_authors), 0) AS feature_authors
 FROM sizes s LEFT JOIN (
-    SELECT period, count(*) AS active_authors, count(*) FILTER (WHERE n > 300) AS feature_authors
+    SELECT period, count(*) AS active_authors, count(*) FILTER (WHERE n > {author_min}) AS feature_authors
     FROM within GROUP BY ALL
 ) a ON a.period = s.period
 GROUP BY s.period

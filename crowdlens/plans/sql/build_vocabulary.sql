@@ -8,10 +8,10 @@ pairs AS (
     SELECT period, author, community, count(*) AS n FROM cleaned GROUP BY ALL
 )
 , sizes AS (SELECT period, community, sum(n) AS n FROM pairs GROUP BY ALL),
-active AS (SELECT period, community, n FROM sizes WHERE n > 900),
+active AS (SELECT period, community, n FROM sizes WHERE n > {community_min}),
 kept AS (
     SELECT p.period, p.author, CAST(sum(p.n) AS BIGINT) AS n FROM pairs p JOIN active a USING (period, community)
-    GROUP BY ALL HAVING sum(p.n) > 300
+    GROUP BY ALL HAVING sum(p.n) > {author_min}
 ),
 vocab AS (
     SELECT period, author, CAST(row_number() OVER (PARTITION BY period ORDER BY n DESC, author) - 1 AS INTEGER) AS idx, n

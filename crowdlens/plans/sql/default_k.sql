@@ -8,6 +8,6 @@ pairs AS (
     SELECT period, author, community, count(*) AS n FROM cleaned GROUP BY ALL
 )
 , sizes AS (SELECT period, community, sum(n) AS n FROM pairs GROUP BY ALL)
-SELECT period, count(*) FILTER (WHERE n > 900) AS active,
-       CAST(floor(sqrt(count(*) FILTER (WHERE n > 900))) AS INTEGER) AS k
+SELECT period, count(*) FILTER (WHERE n > {community_min}) AS active,
+       CAST(floor(sqrt(count(*) FILTER (WHERE n > {community_min}))) AS INTEGER) AS k
 FROM sizes GROUP BY period

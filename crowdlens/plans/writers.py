@@ -95,12 +95,23 @@ def histories_and_moments(pairs: DataFrame, history_path: str, moments_path: str
     lines, set_aside = history_lines(pairs)
     records.write_text_by_period(lines, history_path)
     set_aside.write.mode("overwrite").parquet(f"{history_path}-set-aside")
-    moments = cut_lineage(activity.community_moments(pairs))
-    moments.where(~records.moment_line_safe()).write.mode("overwrite").parquet(f"{moments_path}-set-aside")
-    records.write_text_by_period(records.render_moments(moments), moments_path)
+    return store_moments(activity.community_moments(pairs), moments_path)
+
+
+def store_moments(moments: DataFrame, path: str) -> DataFrame:
+    """Write moments as text lines per period, those unsafe to write beside them; return all."""
+    moments = cut_lineage(moments)
+    moments.where(~records.moment_line_safe()).write.mode("overwrite").parquet(f"{path}-set-aside")
+    records.write_text_by_period(records.render_moments(moments), path)
     return moments
 
 
+def moments_from_histories(spark: SparkSession, root: str) -> DataFrame:
+    """The second counting step on stored history lines: writes and returns community moments per month."""
+    lines = tables.text_records(spark, root, "history_records")
+    return store_moments(records.moments_from_histories(lines), scratch_path(spark, "moments-of-histories"))
+
+
 def history_moments(spark: SparkSession, root: str) -> DataFrame:
     """The two counting steps over the whole log taken as one input."""
     cleaned = comments.cleaned_comments(tables.comment_log(spark, root)).withColumn(

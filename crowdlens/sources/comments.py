@@ -101,11 +101,12 @@ def project_comments(log: DataFrame, marker: str = DELETED_MARKER) -> DataFrame:
 # --- raw JSON-lines dumps -------------------------------------------------
 
 
-def read_dump_files(spark: SparkSession, path: str) -> DataFrame:
+def read_dump_files(spark: SparkSession, path: str, numbered: bool = True) -> DataFrame:
     """The lines of the dump files at ``path`` (a file or folder), as source_file, line_no, value.
 
     ``source_file`` is the file's name without extension, such as
-    ``RC_2011-03``; lines are numbered from 1.  Large files are read in
+    ``RC_2011-03``; lines are numbered from 1.  Without ``numbered`` there is
+    no line_no, and the files are read once only.  Large files are read in
     blocks: a first pass counts the lines of each block, and those counts
     turn places within a block into places within the file.
     """
@@ -116,6 +117,8 @@ def read_dump_files(spark: SparkSession, path: str) -> DataFrame:
         F.monotonically_increasing_id().alias("_at"),
         "value",
     )
+    if not numbered:
+        return lines.select("source_file", "value")
     blocks = lines.groupBy("_file", "_block").agg(F.count("*").alias("_n"), F.min("_at").alias("_first"))
     earlier = Window.partitionBy("_file").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     offsets = blocks.select("_file", "_block", (F.coalesce(F.sum("_n").over(earlier), F.lit(0)) - F.col("_first")).alias("_shift"))
@@ -189,6 +192,14 @@ def read_comments(lines: DataFrame) -> DataFrame:
     )
 
 
+def cleaned_dump_lines(lines: DataFrame) -> DataFrame:
+    """(period, author, community) of each dump line that is a comment by a known author in a community."""
+    fields = parse_dump_lines(lines).where("good").select(
+        period_of().alias("period"), string_field("author").alias("author"), string_field("subreddit").alias("community")
+    )
+    return fields.where(is_clean("author", "community", DELETED_MARKER))
+
+
 def _integer_field(key: str) -> Column:
     """A JSON number without a fraction as an integer, else null."""
     exact = F.when(_is_number(key), F.try_variant_get(f"j.{key}", "$", "decimal(38,18)"))

@@ -17,7 +17,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crowdlens.functions.columns import parse_integer, path_segment, strip_space
-from crowdlens.functions.histories import parse_history
+from crowdlens.functions.histories import history_is_whole, parse_history
+from crowdlens.operators.activity import community_moments
 
 
 # Upper bound on lines per output file, so that no file grows with a month.
@@ -37,11 +38,16 @@ def _split_record(value: Column, sep: str, fields: int) -> tuple[Column, Column]
     return parts, valid
 
 
+def _record_period(records: DataFrame) -> Column:
+    """The ``period`` column of files read by folder, else the middle segment of ``path``."""
+    return F.col("period") if "period" in records.columns else path_segment("path", 2)
+
+
 def parse_count_records(records: DataFrame, sep: str, fields: int) -> DataFrame:
     """Parse ``key…,count`` records; adds ``period``, ``parts``, ``n`` and ``valid``."""
     parts, valid = _split_record(F.col("value"), sep, fields)
     return records.select(
-        path_segment("path", 2).alias("period"),
+        _record_period(records).alias("period"),
         "value",
         parts.alias("parts"),
         parse_integer(F.element_at(parts, F.lit(fields))).alias("n"),
@@ -100,19 +106,32 @@ def parse_histories(history_records: DataFrame) -> DataFrame:
     """One row per usable history line: period, author, entries in line order."""
     h = parse_history(F.col("value"))
     return (
-        history_records.select(path_segment("path", 2).alias("period"), h.alias("h"))
+        history_records.select(_record_period(history_records).alias("period"), h.alias("h"))
         .where(F.col("h").isNotNull())
         .select("period", "h.author", "h.entries")
     )
 
 
-def read_histories(history_records: DataFrame) -> DataFrame:
-    """One (period, author, community, n) row per usable entry of a usable line."""
+def read_histories(history_records: DataFrame, strict: bool = False) -> DataFrame:
+    """One (period, author, community, n) row per usable entry of a usable line.
+
+    With ``strict`` the first unusable line or entry raises an error.
+    """
+    if strict:
+        _check_strict(history_records.select("value", history_is_whole("value").alias("valid")))
     return parse_histories(history_records).select(
         "period", "author", F.inline("entries")
     )
 
 
+def moments_from_histories(history_records: DataFrame, strict: bool = False) -> DataFrame:
+    """Per (period, community) the sum and sum of squares of the counts in history lines.
+
+    Every entry is squared by itself, also where an author has several lines.
+    """
+    return community_moments(read_histories(history_records, strict))
+
+
 # --- writers --------------------------------------------------------------
 
 
@@ -148,7 +167,7 @@ def write_text_by_period(lines: DataFrame, path: str) -> None:
 
 
 def read_text_by_period(spark: SparkSession, path: str) -> DataFrame:
-    """Read back text written by :func:`write_text_by_period`."""
+    """Read back text written by :func:`write_text_by_period`, ready for the record readers."""
     return spark.read.schema("value string, period string").text(path)
 
 

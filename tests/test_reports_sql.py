@@ -6,6 +6,7 @@ import os
 
 import pytest
 
+from crowdlens.config import ClusterConfig
 from crowdlens.plans import modeling, publishing, reports, writers
 from crowdlens.plans.reference import reference_sql, reference_sql_names
 from crowdlens.streaming import daily_counts, pair_counts
@@ -34,3 +35,22 @@ def test_job_matches_sql(spark, data_dir, name, root_name):
     got = spark_rows(job(name)(spark, root))
     want = duck_rows(duck(root), reference_sql(name))
     assert got == want, diff(got, want)
+
+
+LOW = ClusterConfig(community_min=12, author_min=2)
+WITH_LOW = {
+    "active_authors_within": {"community_min": 12, "more_than": 2},
+    "active_communities": {"more_than": 12},
+    "active_community_moments": {"more_than": 12},
+    "activity_summary": {"community_min": 12, "author_min": 2},
+    "restrict_to_active": {"community_min": 12},
+} | dict.fromkeys(["build_vocabulary", "community_vectors", "default_k", "feature_cells", "l2_normalize"], {"config": LOW})
+
+
+@pytest.mark.parametrize("name", WITH_LOW)
+def test_thresholds_that_many_communities_pass(spark, data_dir, name):
+    root = os.path.join(data_dir, "sf0.01")
+    got = spark_rows(job(name)(spark, root, **WITH_LOW[name]))
+    want = duck_rows(duck(root), reference_sql(name, LOW))
+    assert len(want) > 5
+    assert got == want, diff(got, want)
