@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crowdlens.config import DELETED_MARKER
@@ -63,13 +63,11 @@ REASONS = [
 
 
 def classify_comments(log: DataFrame, marker: str = DELETED_MARKER) -> DataFrame:
-    """Every row with its period and the first rule it breaks (``reason``).
+    """Every distinct row with its period, the first rule it breaks (``reason``) and its ``copies``.
 
     Exact copies are found by a hash aggregation over all columns (combined
-    map-side, no sort of the log): each distinct row is classified once and
-    re-expanded to its copies.  Copies share every field, so either all of
-    them break the same earlier rule, or the first is 'ok' and the others
-    are 'repeat'.
+    map-side).  Copies share every field, so either all of them break the same
+    earlier rule, or one is 'ok' and the others, if any, are a 'repeat' row.
     """
     t = epoch_seconds("created_utc")
     lo, hi = month_bounds(period_of())
@@ -81,26 +79,20 @@ def classify_comments(log: DataFrame, marker: str = DELETED_MARKER) -> DataFrame
         .when((t < lo) | (t >= hi), "out_of_month")
     )
     distinct = log.groupBy(*COMMENT_LOG_COLUMNS).agg(F.count("*").alias("_copies"))
-    reasons = F.when(
-        base.isNotNull(), F.array_repeat(base, F.col("_copies").cast("int"))
-    ).otherwise(
-        F.concat(F.array(F.lit("ok")), F.array_repeat(F.lit("repeat"), F.col("_copies").cast("int") - 1))
-    )
-    return distinct.select(
-        period_of().alias("period"), *COMMENT_LOG_COLUMNS, F.explode(reasons).alias("reason")
+
+    def part(reason: Column, copies: Column) -> Column:
+        return F.struct(reason.alias("reason"), copies.alias("copies"))
+
+    copies = F.col("_copies")
+    parts = F.when(base.isNotNull(), F.array(part(base, copies))).otherwise(
+        F.array(part(F.lit("ok"), F.lit(1).cast("long")), part(F.lit("repeat"), copies - 1))
     )
+    return distinct.select(period_of().alias("period"), *COMMENT_LOG_COLUMNS, F.inline(parts)).where("copies > 0")
 
 
 def validation_counts(classified: DataFrame) -> DataFrame:
     """(period, reason, n) for every reason that occurs."""
-    return classified.groupBy("period", "reason").agg(F.count("*").alias("n"))
-
-
-def split_clean_and_quarantine(classified: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(clean rows without the reason, quarantined rows with it)."""
-    clean = classified.where(F.col("reason") == "ok").drop("reason")
-    quarantine = classified.where(F.col("reason") != "ok")
-    return clean, quarantine
+    return classified.groupBy("period", "reason").agg(F.sum("copies").alias("n"))
 
 
 def _latest_version(spark, store_path: str) -> int | None:

@@ -250,12 +250,6 @@ def late_comments(spark: SparkSession, root: str) -> DataFrame:
     return quality.late_comments(tables.comment_log(spark, root))
 
 
-def validate_comments(spark: SparkSession, root: str) -> DataFrame:
-    """Counts of rows by the first rule they break; clean and quarantined rows are written."""
-    classified = quality.classify_comments(tables.comment_log(spark, root))
-    return quality.validation_counts(classified)
-
-
 # --- raw dumps ------------------------------------------------------------
 
 

@@ -18,22 +18,21 @@ from crowdlens.session import cut_lineage, scratch_path, stage_table
 from crowdlens.sources import comments, records
 
 
-def validate(log: DataFrame, clean_path: str, quarantine_path: str) -> DataFrame:
-    """Classify every row, write clean and quarantined rows, return (period, reason, n)."""
-    classified = cut_lineage(quality.classify_comments(log))
-    clean, quarantine = quality.split_clean_and_quarantine(classified)
-    clean.write.mode("overwrite").partitionBy("period").parquet(clean_path)
-    quarantine.write.mode("overwrite").partitionBy("period").parquet(quarantine_path)
-    return quality.validation_counts(classified)
+def validate(log: DataFrame, path: str) -> DataFrame:
+    """Store every distinct row by the first rule it breaks, and return (period, reason, n).
+
+    The table at ``path`` is partitioned by reason and period: its ``ok`` part
+    is the clean log, the other parts are what was set aside.  ``copies`` says
+    how many equal rows a stored row stands for.
+    """
+    classified = quality.classify_comments(log)
+    classified.write.mode("overwrite").partitionBy("reason", "period").parquet(path)
+    return quality.validation_counts(log.sparkSession.read.schema(classified.schema).parquet(path))
 
 
 def validate_comments(spark: SparkSession, root: str) -> DataFrame:
-    """Counts of rows by the first rule they break; clean and quarantined rows are written."""
-    return validate(
-        tables.comment_log(spark, root),
-        scratch_path(spark, "valid"),
-        scratch_path(spark, "quarantine"),
-    )
+    """Counts of rows by the first rule they break; all rows are stored by that rule."""
+    return validate(tables.comment_log(spark, root), scratch_path(spark, "validated"))
 
 
 def write_pair_records(spark: SparkSession, root: str) -> DataFrame:

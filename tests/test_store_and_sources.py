@@ -347,16 +347,16 @@ def test_ingest_matches_python_and_reruns_cleanly(spark, data_dir, root_name):
         assert r["period"] == r["source_file"][3:]
 
 
-def test_validation_writes_partition_the_log(spark, data_dir):
-    root = os.path.join(data_dir, "odd")
-    clean_path, bad_path = tempfile.mkdtemp(prefix="clean-"), tempfile.mkdtemp(prefix="bad-")
-    log = tables.comment_log(spark, root)
-    counts = {(r["period"], r["reason"]): r["n"] for r in writers.validate(log, clean_path, bad_path).collect()}
-    clean = spark.read.parquet(clean_path)
-    bad = spark.read.parquet(bad_path)
-    assert clean.count() + bad.count() == log.count() == sum(counts.values())
-    assert clean.count() == clean.distinct().count() == sum(v for (p, r), v in counts.items() if r == "ok")
-    assert {r["reason"] for r in bad.select("reason").distinct().collect()} <= set(quality.REASONS) - {"ok"}
+def test_validation_stores_every_row_by_its_reason(spark, data_dir, tmp_path):
+    log = tables.comment_log(spark, os.path.join(data_dir, "odd"))
+    counts = {(r["period"], r["reason"]): r["n"] for r in writers.validate(log, str(tmp_path / "rows")).collect()}
+    rows = spark.read.parquet(str(tmp_path / "rows"))
+    assert rows.agg(F.sum("copies")).first()[0] == log.count() == sum(counts.values())
+    clean = rows.where("reason = 'ok'")
+    assert clean.count() == clean.distinct().count() == sum(n for (_, reason), n in counts.items() if reason == "ok")
+    assert {reason for _, reason in counts} <= set(quality.REASONS)
+    repeated = rows.where("reason = 'repeat'").select(*log.columns)
+    assert repeated.count() > 0 and repeated.exceptAll(clean.select(*log.columns)).count() == 0
 
 
 def test_streaming_snapshots_keep_totals(spark, data_dir, tmp_path):
