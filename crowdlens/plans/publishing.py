@@ -20,6 +20,9 @@ from crowdlens.session import cut_lineage, scratch_path
 from crowdlens.sources import comments, store
 
 
+CLUSTER_SCHEMA = "period string, community string, cluster int, size bigint"
+
+
 def latest_period(log: DataFrame) -> str | None:
     """The latest period present in the log (a single scalar)."""
     row = log.agg(F.max("source_file").alias("f")).collect()[0]
@@ -58,7 +61,7 @@ def run_monthly(
     period = period or latest_period(log)
     cols = ["period", "community", "cluster", "size"] + (["distance"] if config.with_distance else [])
     if period is None:
-        return spark.createDataFrame([], "period string, community string, cluster int, size bigint")
+        return spark.createDataFrame([], f"{CLUSTER_SCHEMA}, distance double").select(*cols)
     scanned = comments.scan_periods(log, [period]).drop("period")
     pairs = activity.pair_counts(comments.cleaned_comments(scanned))
     result = _write_result(
@@ -107,7 +110,8 @@ def backfill(
         .orderBy("p")
         .collect()
     ]
-    schema = "community string, cluster int, size bigint, period string"
+    if not months:
+        return spark.createDataFrame([], CLUSTER_SCHEMA)
     done = _published_months(spark, out_path)
     pending = [m for m in months if m not in done]
     for i in range(0, len(pending), batch_size):
@@ -122,7 +126,7 @@ def backfill(
             store_path,
         )
         _mark_published(spark, out_path, batch)
-    return spark.read.schema(schema).parquet(out_path).select("period", "community", "cluster", "size")
+    return spark.read.schema(CLUSTER_SCHEMA).parquet(out_path).select("period", "community", "cluster", "size")
 
 
 def backfill_clusters(spark: SparkSession, root: str) -> DataFrame:

@@ -92,7 +92,7 @@ def histories_and_moments(pairs: DataFrame, history_path: str, moments_path: str
     """
     pairs = cut_lineage(pairs)
     lines, set_aside = history_lines(pairs)
-    records.write_text_by_period(lines, history_path)
+    records.write_text_by_period(stage_table(lines, "histories-lines"), history_path)
     set_aside.write.mode("overwrite").parquet(f"{history_path}-set-aside")
     return store_moments(activity.community_moments(pairs), moments_path)
 

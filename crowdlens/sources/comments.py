@@ -42,9 +42,7 @@ COMMENT_LOG_COLUMNS = [f.name for f in COMMENT_LOG_SCHEMA.fields]
 # Fields read from each JSON object of a dump line.  They stay variants, so that
 # a string and a number of the same digits can be told apart.
 DUMP_FIELDS = ["id", "author", "subreddit", "body", "created_utc", "score", "retrieved_on"]
-_WRAPPED_SCHEMA = (
-    f"line struct<{', '.join(f'{name}: variant' for name in DUMP_FIELDS)}>, closed boolean, _corrupt_record string"
-)
+_WRAPPED_SCHEMA = f"map<string, struct<{', '.join(f'{name}: variant' for name in DUMP_FIELDS)}>>"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
@@ -130,15 +128,17 @@ def read_dump_files(spark: SparkSession, path: str, numbered: bool = True) -> Da
 def parse_dump_lines(lines: DataFrame, text_col: str = "value") -> DataFrame:
     """Add ``good`` (the trimmed text is one JSON object) and its top-level fields ``j``.
 
-    The text is parsed as a member of a wrapping object.  Whatever follows the
-    first object breaks the wrapping, so such a line is not good.  Of a
-    repeated key the last value counts.
+    The text is parsed as the first of two members of a wrapping object.  Both
+    are named after a hash of the text, which the text itself can't hold, so a
+    line that closes its object early and goes on adds or loses a member and is
+    not good.  Of a repeated key within the object the last value counts.
     """
-    wrapped = F.concat(F.lit('{"line":'), strip_space(text_col), F.lit(',"closed":true}'))
+    name = F.hex(F.xxhash64(text_col))
+    wrapped = F.concat(F.lit('{"'), name, F.lit('":'), strip_space(text_col), F.lit(',"end'), name, F.lit('":{}}'))
     parsed = lines.withColumn("_parsed", F.from_json(wrapped, _WRAPPED_SCHEMA, _STRICT_JSON))
-    whole = F.col("_parsed._corrupt_record").isNull() & F.col("_parsed.closed") & F.col("_parsed.line").isNotNull()
-    good = F.coalesce(whole, F.lit(False))
-    return parsed.withColumns({"good": good, "j": F.when(good, F.col("_parsed.line"))}).drop("_parsed")
+    fields, end = F.try_element_at("_parsed", name), F.try_element_at("_parsed", F.concat(F.lit("end"), name))
+    good = F.coalesce((F.size("_parsed") == 2) & fields.isNotNull() & end.isNotNull(), F.lit(False))
+    return parsed.withColumns({"good": good, "j": F.when(good, fields)}).drop("_parsed")
 
 
 def _kind(key: str) -> Column:

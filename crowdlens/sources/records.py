@@ -148,27 +148,42 @@ def pair_record_lines(cleaned: DataFrame) -> tuple[DataFrame, DataFrame]:
     return records, cleaned.where(~safe)
 
 
+def has_line_break(text: str | Column = "value") -> Column:
+    """Such a text would come back from a file as several lines."""
+    return F.coalesce(F.col(text) if isinstance(text, str) else text, F.lit("")).rlike("[\\n\\r]")
+
+
 def write_text_by_period(lines: DataFrame, path: str) -> None:
     """Write ``value`` text lines under ``path/period=YYYY-MM/``.
 
+    Records with a line break inside can't stand in such files; they go to a
+    Parquet table in a folder named after ``path`` with ``-broken`` added.
+    ``lines`` is read twice, so it should be a stored table.
+
     Dynamic partition overwrite replaces only the periods being written, so
     rerunning one month leaves the others untouched.  Every task writes its
     own files into each period folder: a month is never funnelled through
     one task.
     """
-    (
-        lines.select("period", "value")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
-        .partitionBy("period")
-        .text(path)
-    )
+    records = lines.select("value", "period")
+    for part, kind, folder in (
+        (records.where(~has_line_break()), "text", path),
+        (records.where(has_line_break()), "parquet", f"{path}-broken"),
+    ):
+        (
+            part.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
+            .partitionBy("period")
+            .format(kind)
+            .save(folder)
+        )
 
 
 def read_text_by_period(spark: SparkSession, path: str) -> DataFrame:
-    """Read back text written by :func:`write_text_by_period`, ready for the record readers."""
-    return spark.read.schema("value string, period string").text(path)
+    """All records written by :func:`write_text_by_period`, ready for the record readers."""
+    schema = "value string, period string"
+    return spark.read.schema(schema).text(path).unionByName(spark.read.schema(schema).parquet(f"{path}-broken"))
 
 
 def community_count_lines(entries: DataFrame) -> DataFrame:
