@@ -9,13 +9,15 @@ found at that place.
 
 from __future__ import annotations
 
+import hashlib
 import time
+import uuid
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crowdlens.session import scratch_path, stage_table
+from crowdlens.session import path_exists, scratch_path, stage_table
 from crowdlens.streaming.sources import parquet_stream
 
 STREAMING = "spark.sql.streaming.stateStore"
@@ -45,15 +47,20 @@ def text_digest() -> Column:
     return F.unhex(F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256))
 
 
-def log_arrivals(docs: DataFrame, folder: str, digest: Column) -> DataFrame:
-    """Append ``docs`` to the log under ``folder``; returns the whole log.
+def log_arrivals(docs: DataFrame, folder: str, digest: Column, delivery: str | None = None) -> DataFrame:
+    """Add ``docs`` to the log under ``folder``; returns the whole log.
 
+    A ``delivery`` that an earlier, perhaps failed, call wrote completely is
+    not written again, so the stream meets each of its files once.
     Columns: digest, doc_id, place (arrival and row) and the row as ``document``.
     """
-    place = F.struct(F.lit(time.time_ns()).alias("arrival"), F.monotonically_increasing_id().alias("row"))
-    rows = docs.select(digest.alias("digest"), "doc_id", place.alias("place"), F.struct("*").alias("document"))
-    rows.write.mode("append").parquet(f"{folder}/arrivals")
-    return docs.sparkSession.read.parquet(f"{folder}/arrivals")
+    spark = docs.sparkSession
+    path = f"{folder}/arrivals/{hashlib.sha256((delivery or uuid.uuid4().hex).encode()).hexdigest()}"
+    if not path_exists(spark, f"{path}/_SUCCESS"):
+        place = F.struct(F.lit(time.time_ns()).alias("arrival"), F.monotonically_increasing_id().alias("row"))
+        rows = docs.select(digest.alias("digest"), "doc_id", place.alias("place"), F.struct("*").alias("document"))
+        rows.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(f"{folder}/arrivals/*")
 
 
 def update_state(spark: SparkSession, folder: str) -> DataFrame:
@@ -61,7 +68,7 @@ def update_state(spark: SparkSession, folder: str) -> DataFrame:
 
     Returns digest, n and keeper (doc_id, place) for every digest so far.
     """
-    arrivals = parquet_stream(spark, f"{folder}/arrivals", LOGGED, files_per_batch=10_000)
+    arrivals = parquet_stream(spark, f"{folder}/arrivals/*", LOGGED, files_per_batch=10_000)
     keyed = arrivals.groupBy("digest").agg(F.count("*").alias("n"), F.max(F.struct("doc_id", "place")).alias("keeper"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -86,18 +93,21 @@ def _colliding(log: DataFrame, groups: DataFrame) -> DataFrame:
     return hits.where("text != kept_text").select("digest").distinct()
 
 
-def mark_duplicates(docs: DataFrame, folder: str | None = None, digest: Column | None = None) -> DataFrame:
+def mark_duplicates(
+    docs: DataFrame, folder: str | None = None, digest: Column | None = None, delivery: str | None = None
+) -> DataFrame:
     """Every document with the one that stands for its text.
 
     Returns digest, doc_id, document (all columns), keep_id, group_size and
     kept.  Texts are equal when their bytes are; null counts as empty.  The
     largest doc_id stays, and of rows that share it exactly one.  With a
     ``folder`` of an earlier call the new documents join the old ones, and
-    the result covers both.
+    the result covers both.  Name the ``delivery`` so that a retry after a
+    failure does not count its documents twice.
     """
     spark = docs.sparkSession
     folder = folder or scratch_path(spark, "deduplication")
-    log = log_arrivals(docs, folder, digest if digest is not None else text_digest())
+    log = log_arrivals(docs, folder, digest if digest is not None else text_digest(), delivery)
     groups = stage_table(update_state(spark, folder), "digest-groups")
     colliding = stage_table(_colliding(log, groups), "colliding-digests")
     if colliding.isEmpty():

@@ -146,10 +146,10 @@ def _groups(sizes: np.ndarray) -> Iterator[slice]:
 
 def _token_ids(tokenizer_json: str, end_id: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(tokenizer_json).encode
-        for batch in batches:
-            ids = with_end(map(encode, batch.column("text").to_pylist()), end_id)
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(ids, pa.binary())], ["doc_id", "ids"])
+        with encoder(tokenizer_json) as words:
+            for batch in batches:
+                ids = with_end(map(words.encode, batch.column("text").to_pylist()), end_id)
+                yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(ids, pa.binary())], ["doc_id", "ids"])
 
     return run
 

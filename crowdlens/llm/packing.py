@@ -140,20 +140,20 @@ def _plan(counts: dict[int, int], capacity: int, most_pieces: int) -> PackingPla
 
 def _cut(tokenizer_json: str, end_id: int, capacity: int, keep_ids: bool):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(tokenizer_json).encode
-        for batch in batches:
-            rows = []
-            for doc_id, ids in zip(batch.column("doc_id").to_pylist(), with_end(map(encode, batch.column("text").to_pylist()), end_id)):
-                n = len(ids) // 4
-                ends = range((n - 1) % capacity + 1, n + 1, capacity)
-                for piece, end in enumerate(ends):
-                    start = max(0, end - capacity) if piece else 0
-                    part = ids[4 * start : 4 * end]
-                    rows.append((doc_id, piece, start, end - start, zlib.crc32(part), *([part] if keep_ids else [])))
-            names = ["doc_id", "piece", "start", "length", "ids_crc32", *(["ids"] if keep_ids else [])]
-            types = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.binary()]
-            columns = list(zip(*rows)) or [()] * len(names)
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names)
+        with encoder(tokenizer_json) as words:
+            for batch in batches:
+                rows = []
+                for doc_id, ids in zip(batch.column("doc_id").to_pylist(), with_end(map(words.encode, batch.column("text").to_pylist()), end_id)):
+                    n = len(ids) // 4
+                    ends = range((n - 1) % capacity + 1, n + 1, capacity)
+                    for piece, end in enumerate(ends):
+                        start = max(0, end - capacity) if piece else 0
+                        part = ids[4 * start : 4 * end]
+                        rows.append((doc_id, piece, start, end - start, zlib.crc32(part), *([part] if keep_ids else [])))
+                names = ["doc_id", "piece", "start", "length", "ids_crc32", *(["ids"] if keep_ids else [])]
+                types = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.binary()]
+                columns = list(zip(*rows)) or [()] * len(names)
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names)
 
     return run
 

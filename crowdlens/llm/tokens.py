@@ -11,13 +11,14 @@ from __future__ import annotations
 
 import functools
 import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 
 import numpy as np
 from tokenizers import Tokenizer
 
-#: Stretches remembered by one Python worker (about 150 bytes each); the memory is emptied when full.
-REMEMBERED = 800_000
+#: Stretches remembered by one task (about 150 bytes each); the memory is emptied when full.
+REMEMBERED = 500_000
 #: Longer stretches are encoded each time.
 LONGEST_REMEMBERED = 64
 
@@ -48,13 +49,16 @@ class _Letters(dict):
 class TextEncoder(dict):
     """Ids of texts as little-endian unsigned 32-bit bytes.
 
-    The strings of special tokens are ordinary text, and none are added.
+    No special tokens are added.  Their strings inside a text become special
+    tokens, as the library does it, or ordinary text with ``plain``.
     """
 
-    def __init__(self, tokenizer_json: str):
+    def __init__(self, tokenizer_json: str, plain: bool = False):
         super().__init__()
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
-        self._tokenizer.encode_special_tokens = True
+        self._tokenizer.encode_special_tokens = plain
+        added = self._tokenizer.get_added_tokens_decoder().values()
+        self._whole = [t.content for t in added if not (plain and t.special)]
         # A word of Latin letters can go straight to the vocabulary if it stays one piece with its space.
         self._letters = _Letters(self._prepare)
         start = self._prepare(" Ab")
@@ -94,6 +98,8 @@ class TextEncoder(dict):
         """The ids of ``text``; none for null or an empty text."""
         if not text:
             return b""
+        if any(string in text for string in self._whole):
+            return self._ids(text)
         first, *rest = text.split(" ")
         try:
             if first and not first[-1].isspace():
@@ -104,10 +110,17 @@ class TextEncoder(dict):
         return self._ids(first) + b"".join([self[x] if not (x[0].isspace() or x[-1].isspace()) else self._ids(" " + x) for x in rest])
 
 
-@functools.lru_cache(maxsize=2)
-def encoder(tokenizer_json: str) -> TextEncoder:
-    """The encoder of this Python worker, kept for its later tasks."""
-    return TextEncoder(tokenizer_json)
+_loaded = functools.lru_cache(maxsize=1)(TextEncoder)
+
+
+@contextmanager
+def encoder(tokenizer_json: str) -> Iterator[TextEncoder]:
+    """The encoder for one task; the worker keeps the tokenizer, but not the remembered words."""
+    loaded = _loaded(tokenizer_json)
+    try:
+        yield loaded
+    finally:
+        loaded.clear()
 
 
 def read_tokenizer(path: str) -> str:
