@@ -18,7 +18,7 @@ from crowdlens.session import stage_table
 
 def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the quality rules, weighted by their accuracy, reject."""
-    rows = quality.measured(docs)
+    rows = stage_table(quality.measured(docs), "corpus/measured")
     return quality.judged(rows, quality.fit_votes(rows)).where("kept").select("document.*")
 
 
