@@ -7,10 +7,23 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crowdlens.llm import deduplication, huffman, languages, mixing, packing, personal_data, quality, secret_scan, sharding
+from crowdlens.llm import (
+    alignment,
+    deduplication,
+    huffman,
+    infilling,
+    languages,
+    mixing,
+    nearest,
+    packing,
+    personal_data,
+    quality,
+    secret_scan,
+    sharding,
+)
 from crowdlens.llm import near_duplicates as near
 from crowdlens.llm.tokens import read_tokenizer
-from crowdlens.plans.tables import table_path
+from crowdlens.plans.tables import embeddings, table_path
 from crowdlens.session import scratch_path, stage_table
 
 
@@ -107,3 +120,23 @@ def found_secrets(spark: SparkSession, root: str) -> DataFrame:
     found = secret_scan.scan(docs, secret_scan.learn(docs)).withColumn("known", F.filter("spans", lambda s: s["kind"] != "random"))
     counts = [_number_of("known", kind) for kind in secret_scan.KINDS[:3]]
     return found.select("doc_id", *counts, F.sha2(_joined("known"), 256).alias("base_sha256"), _joined("spans").alias("spans"))
+
+
+def infilled_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Rearrange every text for fill-in-the-middle training, and digest the result and what it restores to."""
+    made = infilling.rearrange(documents(spark, root))
+    digests = [F.sha2(c, 256).alias(n) for c, n in ((F.col("output"), "output_sha256"), (infilling.restored(), "restored_sha256"))]
+    return made.select("doc_id", "n", "form", "prefix_chars", "middle_chars", *digests)
+
+
+def nearest_vectors(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """The nearest embeddings of every hundredth one, among all."""
+    vectors = embeddings(spark, root)
+    return nearest.nearest(vectors, vectors.where("vec_id % 100 = 0"), k)
+
+
+def aligned_tokens(spark: SparkSession, root: str, tokenizers: str | None = None) -> DataFrame:
+    """How the tokens of two tokenizers correspond in every document."""
+    model = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    with open(model, "rb") as f:
+        return alignment.align(documents(spark, root), tokenizer("byte_bpe_50k.json", tokenizers), f.read())

@@ -11,10 +11,10 @@ from __future__ import annotations
 
 import functools
 import re
+import struct
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 
-import numpy as np
 from tokenizers import Tokenizer
 
 #: Stretches remembered by one task (about 150 bytes each); the memory is emptied when full.
@@ -26,7 +26,8 @@ LONGEST_REMEMBERED = 64
 _LAST_LATIN = "ÿ"
 #: Marks a letter that the tokenizer itself splits.
 _SPLITS = "\0"
-_SAFE_SPACE = re.compile(r"(?<=\S) (?=\S)")
+#: Where a text can be cut.
+SAFE_SPACE = re.compile(r"(?<=\S) (?=\S)")
 
 
 class _UnsafeCut(Exception):
@@ -75,7 +76,8 @@ class TextEncoder(dict):
         return [piece for piece, _ in self._tokenizer.pre_tokenizer.pre_tokenize_str(text)] if self._tokenizer.pre_tokenizer else []
 
     def _ids(self, text: str) -> bytes:
-        return np.asarray(self._tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        ids = self._tokenizer.encode(text, add_special_tokens=False).ids
+        return struct.pack(f"<{len(ids)}I", *ids)
 
     def __missing__(self, stretch: str) -> bytes:
         if not stretch or stretch[0].isspace() or stretch[-1].isspace():
@@ -85,7 +87,8 @@ class TextEncoder(dict):
         latin = self._word_start is not None and stretch.isalpha() and max(stretch) <= _LAST_LATIN
         word = self._word_start + stretch.translate(self._letters) if latin else _SPLITS
         if _SPLITS not in word:
-            ids = np.array([t.id for t in self._tokenizer.model.tokenize(word)], "<u4").tobytes()
+            pieces = self._tokenizer.model.tokenize(word)
+            ids = struct.pack(f"<{len(pieces)}I", *[piece.id for piece in pieces])
         else:
             ids = self._ids(" " + stretch)
         if len(stretch) <= LONGEST_REMEMBERED:
@@ -94,6 +97,12 @@ class TextEncoder(dict):
             self[stretch] = ids
         return ids
 
+    def after_space(self, stretch: str) -> bytes:
+        """The ids of a space and ``stretch``, which follow other text or begin it."""
+        if not stretch or stretch[0].isspace() or stretch[-1].isspace() or any(string in stretch for string in self._whole):
+            return self._ids(" " + stretch)
+        return self[stretch]
+
     def encode(self, text: str | None) -> bytes:
         """The ids of ``text``; none for null or an empty text."""
         if not text:
@@ -106,7 +115,7 @@ class TextEncoder(dict):
                 return self._ids(first) + b"".join(map(self.__getitem__, rest))
         except _UnsafeCut:
             pass
-        first, *rest = _SAFE_SPACE.split(text)
+        first, *rest = SAFE_SPACE.split(text)
         return self._ids(first) + b"".join([self[x] if not (x[0].isspace() or x[-1].isspace()) else self._ids(" " + x) for x in rest])
 
 
@@ -114,9 +123,9 @@ _loaded = functools.lru_cache(maxsize=1)(TextEncoder)
 
 
 @contextmanager
-def encoder(tokenizer_json: str) -> Iterator[TextEncoder]:
+def encoder(tokenizer_json: str, plain: bool = False) -> Iterator[TextEncoder]:
     """The encoder for one task; the worker keeps the tokenizer, but not the remembered words."""
-    loaded = _loaded(tokenizer_json)
+    loaded = _loaded(tokenizer_json, plain)
     try:
         yield loaded
     finally:
@@ -131,5 +140,5 @@ def read_tokenizer(path: str) -> str:
 
 def with_end(ids: Iterable[bytes], end_id: int) -> list[bytes]:
     """Each document's ids followed by the id that ends a document."""
-    end = np.asarray([end_id], "<u4").tobytes()
+    end = struct.pack("<I", end_id)
     return [x + end for x in ids]
