@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crowdlens.config import STRICT, ClusterConfig
-from crowdlens.operators import clustering, decomposition, features
+from crowdlens.operators import clustering, decomposition, features, kmeans
 from crowdlens.operators.randomized import randomized_pca
 from crowdlens.session import cut_lineage
 
@@ -139,7 +139,7 @@ def pca_summary(red: Reduced) -> DataFrame:
 def assign_clusters(red: Reduced, config: ClusterConfig = STRICT) -> DataFrame:
     """(period, community, cluster, size, distance) by k-means on the PCA scores."""
     points = clustering.points_from_scores(red.scores, red.rows)
-    assigned = clustering.kmeans_assign(
+    assigned = kmeans.kmeans_assign(
         points,
         red.ks.select("period", F.col("kc").alias("k")),
         config.restarts,
@@ -161,9 +161,9 @@ def cluster_by_silhouette(pairs: DataFrame, config: ClusterConfig, candidates: l
     points = cut_lineage(clustering.points_from_scores(red.scores, red.rows))
     places = F.transform("features", lambda x: F.round(x, 9) + F.lit(0.0))  # adding 0 turns -0 into 0
     distinct = points.groupBy("period").agg(F.countDistinct(places).alias("n"))
-    chosen = clustering.choose_k(points, distinct, candidates, config).where("chosen")
+    chosen = kmeans.choose_k(points, distinct, candidates, config.restarts, config.seed, config.max_iter).where("chosen")
     ks = distinct.join(chosen.select("period", "k"), "period", "left").select("period", F.coalesce("k", F.lit(1)).alias("k"))
-    assigned = clustering.kmeans_assign(points, ks, config.restarts, config.seed, config.max_iter)
+    assigned = kmeans.kmeans_assign(points, ks, config.restarts, config.seed, config.max_iter)
     return assigned.join(red.active, ["period", "community"]).select(
         "period", "community", "cluster", F.col("n").alias("size")
     )

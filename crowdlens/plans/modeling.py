@@ -15,7 +15,7 @@ from pyspark.ml.evaluation import ClusteringEvaluator
 from pyspark.ml.functions import array_to_vector, vector_to_array
 
 from crowdlens.config import BROAD, STRICT, ClusterConfig
-from crowdlens.operators import activity, clustering, decomposition, features, recommendations
+from crowdlens.operators import activity, clustering, decomposition, features, kmeans, recommendations
 from crowdlens.plans import clustering as pipeline
 from crowdlens.plans import tables
 from crowdlens.plans.publishing import run_monthly
@@ -141,7 +141,7 @@ def choose_k(spark: SparkSession, root: str, candidates: list[int] | None = None
     red = _reduced(spark, root)
     points = clustering.points_from_scores(red.scores, red.rows)
     n = red.rows.groupBy("period").agg(F.count("*").alias("n"))
-    return clustering.choose_k(points, n, candidates or list(range(2, 11)), STRICT)
+    return kmeans.choose_k(points, n, candidates or list(range(2, 11)), STRICT.restarts, STRICT.seed, STRICT.max_iter)
 
 
 # --- jobs -----------------------------------------------------------------

@@ -11,10 +11,17 @@ import pytest
 
 from crowdlens.config import ClusterConfig
 from crowdlens.operators import activity, recommendations
-from crowdlens.operators.clustering import squared_silhouette_points
+from crowdlens.operators.kmeans import point_silhouettes
 from crowdlens.plans import publishing, writers
 from crowdlens.sources import records, store
 
+def squared_silhouettes(x, labels):
+    """From sums per cluster, as the distributed scoring has them."""
+    names, own = np.unique(labels, return_inverse=True)
+    means = np.array([x[own == c].mean(axis=0) for c in range(len(names))])
+    return point_silhouettes(x, own, means, np.bincount(own), np.bincount(own, ((x - means[own]) ** 2).sum(axis=1)))
+
+
 LOW = ClusterConfig(community_min=10, author_min=3)
 
 
@@ -58,8 +65,8 @@ def test_silhouette_by_sums_equals_all_distances():
         a = d2[i, mates].mean() if len(mates) else 0
         b = min(d2[i, labels == c].mean() for c in set(labels) - {own})
         want.append((b - a) / max(a, b) if len(mates) else 0.0)
-    assert squared_silhouette_points(x, labels) == pytest.approx(np.mean(want))
-    assert squared_silhouette_points(np.zeros((4, 2)), np.array([0, 0, 1, 1])) == 0
+    assert squared_silhouettes(x, labels) == pytest.approx(want)
+    assert squared_silhouettes(np.zeros((4, 2)), np.array([0, 0, 1, 1])).tolist() == [0.0] * 4
 
 
 def test_stored_histories_are_read_back(spark, tmp_path):

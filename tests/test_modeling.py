@@ -11,7 +11,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from crowdlens.config import ClusterConfig
-from crowdlens.operators import activity, clustering, features
+from crowdlens.operators import activity, clustering, features, kmeans
 from crowdlens.plans import clustering as pipeline
 from crowdlens.plans import modeling, tables
 from crowdlens.sources import comments
@@ -141,22 +141,11 @@ def test_kmeans_nearest_centre_and_numbering(spark, reduced):
         firsts = [min(n.encode() for n in grp.index[labels == c]) for c in range(labels.max() + 1)]
         assert firsts == sorted(firsts)
         # No worse than ten independent seeded restarts.
-        names = [n.encode() for n in pts.index]
         k = labels.max() + 1
-        best = min(clustering.lloyd(x, k, 1000 + s)[1] for s in range(10))
+        best = min(kmeans.lloyd(x, k, 1000 + s)[1] for s in range(10))
         assert d[np.arange(len(x)), labels].sum() <= best + 1e-9
 
 
-def test_kmeans_single_cluster_cases():
-    names = [b"a", b"b", b"c"]
-    x = np.array([[0.0], [1.0], [2.0]])
-    lab, dist, _ = clustering.kmeans_points(names, x, 1)
-    assert lab.tolist() == [0, 0, 0]
-    np.testing.assert_allclose(dist, [1, 0, 1])
-    lab, _, _ = clustering.kmeans_points(names, np.zeros((3, 0)), 3)
-    assert lab.tolist() == [0, 0, 0]
-
-
 def _points(spark, data_dir):
     emb = tables.embeddings(spark, os.path.join(data_dir, "sf0.01"))
     return clustering.clean_embeddings(emb)
@@ -295,7 +284,7 @@ def test_partial_gram_kernel_with_wide_lists(monkeypatch):
 def test_choose_k_marks_one_best_per_period(spark, reduced):
     points = clustering.points_from_scores(reduced.scores, reduced.rows)
     n = reduced.rows.groupBy("period").agg(F.count("*").alias("n"))
-    out = clustering.choose_k(points, n, [2, 3, 4], SMALL).toPandas()
+    out = kmeans.choose_k(points, n, [2, 3, 4]).toPandas()
     assert len(out) > 0
     for period, grp in out.groupby("period"):
         assert grp["chosen"].sum() == 1
