@@ -76,31 +76,40 @@ def _means(x: np.ndarray, weights: np.ndarray, label: np.ndarray, before: np.nda
 
 def _move_single_points(x: np.ndarray, weights: np.ndarray, label: np.ndarray, centres: np.ndarray) -> np.ndarray:
     """Move points one at a time while that lowers the cost, also where both means shift by it (Hartigan)."""
-    label, centres = label.copy(), centres.copy()
+    label, centres = label.copy(), _means(x, weights, label, centres)
     totals, members = np.bincount(label, weights, len(centres)), np.bincount(label, minlength=len(centres))
-    moved = True
-    while moved:
-        moved = False
-        for i, w in enumerate(weights):
-            a = label[i]
-            if members[a] <= 1:
-                continue
-            squares = ((centres - x[i]) ** 2).sum(axis=1)
-            cost = totals * w / (totals + w) * squares
-            cost[a] = np.inf
-            b = int(cost.argmin())
-            if cost[b] < totals[a] * w / (totals[a] - w) * squares[a] * (1 - 1e-9) - 1e-12:
+
+    def gains(points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where each point would go, and what that saves."""
+        w, own, at = weights[points][:, None], label[points], np.arange(len(points))
+        squares = _squared_distances(x[points], centres)
+        cost = totals * w / np.maximum(totals + w, 1e-300) * squares
+        left = np.where(members[own] > 1, totals[own] - w[:, 0], np.inf)
+        saved = totals[own] * w[:, 0] / np.maximum(left, 1e-300) * squares[at, own]
+        cost[at, own] = np.inf
+        return cost.argmin(axis=1), saved * (1 - 1e-9) - 1e-12 - cost.min(axis=1)
+
+    while True:
+        moves = 0
+        for i in np.flatnonzero(gains(np.arange(len(x)))[1] > 0):
+            (b,), (gain,) = gains(np.array([i]))
+            if gain > 0:
+                a, w = label[i], weights[i]
                 centres[a] += (centres[a] - x[i]) * (w / (totals[a] - w))
                 centres[b] += (x[i] - centres[b]) * (w / (totals[b] + w))
-                totals[a], totals[b], label[i], moved = totals[a] - w, totals[b] + w, b, True
+                totals[a], totals[b], label[i], moves = totals[a] - w, totals[b] + w, b, moves + 1
                 members[a], members[b] = members[a] - 1, members[b] + 1
-    return label
+        if not moves:
+            return label
 
 
 def lloyd(
-    x: np.ndarray, k: int, seed: int, max_iter: int = 300, weights: np.ndarray | None = None, start: np.ndarray | None = None
+    x: np.ndarray, k: int, seed: int, max_iter: int = 300, weights: np.ndarray | None = None, start: np.ndarray | None = None, single: bool = True
 ) -> tuple[np.ndarray, float]:
-    """(centres, cost) over weighted points, from ``start`` or a seeded k-means++ start."""
+    """(centres, cost) over weighted points, from ``start`` or a seeded k-means++ start.
+
+    With ``single``, points move one at a time in the end.
+    """
     weights = np.ones(len(x)) if weights is None else weights
     centres = _first_centres(x, weights, k, np.random.default_rng(seed)) if start is None else start
     for _ in range(max_iter):
@@ -112,7 +121,7 @@ def lloyd(
             break
         centres = after
     label, _ = _nearest(x, centres)
-    if len(np.unique(label)) == k:
+    if single and len(np.unique(label)) == k:
         label = _move_single_points(x, weights, label, centres)
     centres = _means(x, weights, label, centres)
     return centres, float((weights * _nearest(x, centres)[1]).sum())
@@ -128,10 +137,10 @@ def search(x: np.ndarray, k: int, seed: int, max_iter: int, weights: np.ndarray)
             break
         start = centres.copy()
         start[rng.integers(k)] = x[rng.choice(len(x), p=chance / chance.sum())]
-        other, lower = lloyd(x, k, seed, max_iter, weights, start)
+        other, lower = lloyd(x, k, seed, max_iter, weights, start, single=False)
         if lower < cost:
             centres, cost = other, lower
-    return centres, cost
+    return lloyd(x, k, seed, max_iter, weights, centres)
 
 
 # --- passes over the blocks -----------------------------------------------
