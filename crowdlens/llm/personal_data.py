@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crowdlens.llm.sampling import about, text_groups
+from crowdlens.llm.spans import Covered
 from crowdlens.session import ship_package
 
 KINDS = ("email", "ip", "card", "phone")
@@ -30,7 +31,8 @@ DOMAIN = re.compile(r"[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
 IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
-TOKEN = re.compile(r"\S*[0-9@]\S*")
+#: Runs without white space that hold a digit or an at sign; each run is read once, from its start.
+TOKEN = re.compile(r"(?<!\S)[^\s0-9@]*+[0-9@]\S*+")
 #: Tokens of a shape, alone and with a neighbour's shape, are counted in so many places.
 PLACES = 1 << 14
 #: Documents to learn from, about; only those with a digit or an at sign count.
@@ -77,8 +79,8 @@ def known_personal_data(text: str) -> list[Span]:
 
 
 def _shape(token: str) -> str:
-    """Letters as a, digits as 0, runs of letters as one; at most 24 characters."""
-    return re.sub(r"a+", "a", re.sub(r"[0-9]", "0", re.sub(r"[^\W\d_]", "a", token[:24])))
+    """Letters as a, digits as 0, runs of letters as one."""
+    return re.sub(r"a+", "a", re.sub(r"[0-9]", "0", re.sub(r"[^\W\d_]", "a", token)))
 
 
 @dataclass
@@ -122,11 +124,9 @@ def tokens_of(texts: list[str]) -> Tokens:
 def _labels(tokens: Tokens, known: list[list[Span]]) -> np.ndarray:
     """The label of the known span that each token touches, or 0."""
     labels = np.zeros(len(tokens.text), np.int64)
+    covered = [[Covered(span for span in spans if span[2] == kind) for kind in KINDS] for spans in known]
     for i, (text, start, end) in enumerate(zip(tokens.text, tokens.start, tokens.end)):
-        for s, e, kind in known[text]:
-            if s < end and start < e:
-                labels[i] = 1 + KINDS.index(kind)
-                break
+        labels[i] = next((label for label, spans in enumerate(covered[text], 1) if spans.touches(start, end)), 0)
     return labels
 
 
@@ -158,9 +158,9 @@ class PersonalDataModel:
         own = np.exp(own - own.max(axis=1, keepdims=True))
         return own / own.sum(axis=1, keepdims=True)
 
-    def spans(self, texts: list[str]) -> list[list[Span]]:
+    def spans(self, texts: list[str], known: list[list[Span]]) -> list[list[Span]]:
         """Known spans of each text, and those that the field adds, kind by kind and by start."""
-        found = [known_personal_data(t) for t in texts]
+        found = [list(spans) for spans in known]
         tokens = tokens_of(texts)
         if tokens.text:
             labels = _labels(tokens, found)
@@ -222,7 +222,8 @@ def find(docs: DataFrame, model: PersonalDataModel) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start, texts in text_groups([t or "" for t in batch.column("text").to_pylist()], TOGETHER):
-                known, spans = [known_personal_data(t) for t in texts], model.spans(texts)
+                known = [known_personal_data(t) for t in texts]
+                spans = model.spans(texts, known)
                 ids = batch.column("doc_id").slice(start, len(texts))
                 yield pa.RecordBatch.from_arrays([ids, column(known), column(spans)], ["doc_id", "known", "spans"])
 

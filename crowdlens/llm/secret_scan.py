@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crowdlens.llm.sampling import about
+from crowdlens.llm.spans import Covered
 from crowdlens.session import ship_package
 
 KINDS = ("assign", "access", "hex", "random")
@@ -29,7 +30,9 @@ ASSIGN = re.compile(
 )
 ACCESS, HEX = re.compile(r"AKIA[A-Z0-9]{16,}"), re.compile(r"[0-9a-f]{24,}")
 #: What the models judge: long runs with a letter and a digit.
-CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[^0-9\s]*[0-9])(?=[^A-Za-z\s]*[A-Za-z])[A-Za-z0-9+/_=-]{20,}")
+CANDIDATE = re.compile(
+    r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*+[0-9])(?=[0-9+/_=-]*+[A-Za-z])[A-Za-z0-9+/_=-]{20,}+"
+)
 ALPHABET = string.ascii_letters + string.digits + "+/_=-"
 #: Documents whose words stand for ordinary strings, about.
 LEARNED = 2_000
@@ -77,11 +80,8 @@ class RandomnessModel:
 
     def secrets(self, text: str, known: list[Span]) -> list[Span]:
         """The known spans and those random runs that touch none of them, in order."""
-        more = [
-            (*m.span(), "random")
-            for m in CANDIDATE.finditer(text)
-            if not any(s < m.end() and m.start() < e for s, e, _ in known) and self.looks_random(m[0])
-        ]
+        covered = Covered(known)
+        more = [(*m.span(), "random") for m in CANDIDATE.finditer(text) if not covered.touches(*m.span()) and self.looks_random(m[0])]
         return sorted([*known, *more], key=lambda s: (s[0], KINDS.index(s[2])))
 
 
@@ -96,9 +96,9 @@ def _ordinary(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for text in batch.column("text").to_pylist():
             known = known_secrets(text)
-            for start, end, _ in reversed(known):
-                text = text[:start] + " " + text[end:]
-            counts += _transitions(re.findall(r"[A-Za-z][A-Za-z0-9_-]{3,}", text))
+            covered = Covered(known)
+            words = re.finditer(r"[A-Za-z][A-Za-z0-9_-]{3,}", text)
+            counts += _transitions(m[0] for m in words if not covered.touches(*m.span()))
     a, b = np.nonzero(counts)
     yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b), pa.array(counts[a, b].astype(np.int64))], ["a", "b", "n"])
 
