@@ -18,8 +18,9 @@ from crowdlens.session import stage_table
 
 def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the quality rules, weighted by their accuracy, reject."""
-    rows = stage_table(quality.measured(docs), "corpus/measured")
-    return quality.judged(rows, quality.fit_votes(rows)).where("kept").select("document.*")
+    rows = quality.measured(docs)
+    model = quality.fit_votes(stage_table(rows.select("m"), "corpus/measures"))
+    return quality.judged(rows, model).where("kept").select("document.*")
 
 
 def distinct_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
