@@ -7,5 +7,6 @@ calendar: UTC days, month days, daily counts.
 features: vocabularies, index encodings, long-form matrices, vectors.
 decomposition: Gram-based exact PCA.
 randomized: randomized PCA for wide periods.
-clustering: k-means, silhouettes, centroid distances, choice of k.
+kmeans: distributed k-means and choice of k.
+clustering: silhouettes and centroid distances.
 """
