@@ -3,10 +3,11 @@
 How well pieces fit depends on their lengths alone, and there are at most
 ``capacity`` lengths.  So the packing is planned on the count of each length,
 whatever the size of the corpus: from the longest piece down, the gap beside it
-is looked up among the single, pair and triple sums of the lengths still
-available, and an exact fill is taken as often as the counts allow; what is
-left goes, longest first, where it leaves the smallest gap.  The plan maps runs of equally long pieces to runs of
-sequences, and every task applies it to its own rows.
+is looked up among the lengths still available, then among their pair and
+triple sums, and an exact fill is taken as often as the counts allow; what is
+left goes, longest first, where it leaves the smallest gap.  The plan maps runs
+of equally long pieces to runs of sequences, and every task applies it to its
+own rows.
 """
 
 from __future__ import annotations
@@ -25,6 +26,8 @@ from crowdlens.llm.ordering import put_in_order, row_numbers
 from crowdlens.llm.tokens import encoder, with_end
 from crowdlens.session import ship_package, stage_table
 
+#: Pairs and triples take only lengths with more pieces than this; rarer ones serve the best-fit step, which needs a choice.
+COMMON = 2
 PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint"
 
 
@@ -43,41 +46,38 @@ class PackingPlan:
     sequences: int = 0
 
 
-def _exact_rest(left: list[int], first: int, gap: int, most_pieces: int) -> tuple[int, ...]:
-    """One, two or three available lengths that fill ``gap`` beside a piece of ``first``; () if there are none.
+def _exact_fill(left: list[int], first: int, gap: int) -> tuple[int, ...]:
+    """Two or three available lengths that fill ``gap`` beside a piece of ``first``; () if there are none.
 
-    Lengths over ``first`` have had their turn.  Longer ones are preferred.
+    Lengths over ``first`` have had their turn.  Among pairs, and then among
+    triples, the one wins whose rarest length is most plentiful, so that no
+    length runs out early; equally plentiful ones go by the longest piece.
     """
-
-    def free(*lengths: int) -> bool:
-        return all(left[x] > (first, *lengths).count(x) - 1 for x in lengths)
-
-    if most_pieces >= 1 and gap <= first and free(gap):
-        return (gap,)
-    there = np.array(left[: gap + 1]) > 0
-    for b in range(min(first, gap - 1), 0, -1) if most_pieces >= 2 else ():
-        if there[b] and 2 * b >= gap and free(b, gap - b):
-            return (b, gap - b)
-    for b in range(min(first, gap - 2), 0, -1) if most_pieces >= 3 else ():
-        if there[b] and 3 * b >= gap:
-            pair = gap - b
-            for c in np.flatnonzero(there[1:pair] & there[pair - 1 : 0 : -1])[::-1] + 1:
-                if c <= b and pair - c <= c and free(b, int(c), int(pair - c)):
-                    return (b, int(c), int(pair - c))
-    return ()
+    free = np.maximum(np.array(left) - COMMON, 0)
+    free[first + 1 :] = 0
+    free[first] = left[first] - 1
+
+    shorter = np.arange(1, gap // 2 + 1)
+    times = np.minimum(free[shorter], free[gap - shorter]) // (1 + (2 * shorter == gap))
+    if times.any():
+        b = int(shorter[times.argmax()])
+        return (gap - b, b)
+    best, found = 0, ()
+    for a in np.flatnonzero(free[: max(gap - 1, 0)])[::-1].tolist():
+        if 3 * a < gap:
+            break
+        pair = gap - a
+        b = np.arange((pair + 1) // 2, min(a, pair - 1) + 1)
+        c = pair - b
+        times = np.minimum(np.minimum(free[b], free[c]), free[a]) // (1 + (a == b) + (b == c))
+        if len(times) and times.max() > best:
+            at = times.argmax()
+            best, found = times[at], (a, int(b[at]), int(c[at]))
+    return found
 
 
 def plan_packing(counts: dict[int, int], capacity: int) -> PackingPlan:
-    """Plan for ``counts[length]`` pieces of each length from 1 to ``capacity``.
-
-    Small corpora lack some lengths, and an early exact fill can then cost a
-    sequence later; so fills of up to one, two and three more pieces are
-    planned, and the plan with the fewest sequences is taken.
-    """
-    return min((_plan(counts, capacity, most) for most in (3, 2, 1, 0)), key=lambda p: p.sequences)
-
-
-def _plan(counts: dict[int, int], capacity: int, most_pieces: int) -> PackingPlan:
+    """Plan for ``counts[length]`` pieces of each length from 1 to ``capacity``."""
     plan, left, place, total = PackingPlan(capacity), [0] * (capacity + 1), [0] * (capacity + 1), 0
     for length in range(1, capacity + 1):
         left[length], place[length] = counts.get(length, 0), total
@@ -99,8 +99,13 @@ def _plan(counts: dict[int, int], capacity: int, most_pieces: int) -> PackingPla
 
     if left[capacity]:
         fill((capacity,), left[capacity])
+    # All single complements come first, or a pair could take the only piece that fits another.
+    for length in range(capacity - 1, (capacity - 1) // 2, -1):
+        rest = capacity - length
+        if times := left[length] // 2 if rest == length else min(left[length], left[rest]):
+            fill((length, rest), times)
     for length in range(capacity - 1, 0, -1):
-        while left[length] and (rest := _exact_rest(left, length, capacity - length, most_pieces)):
+        while left[length] and (rest := _exact_fill(left, length, capacity - length)):
             lengths = (length, *rest)
             fill(lengths, min(left[x] // lengths.count(x) for x in lengths))
 
