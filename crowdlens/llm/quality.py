@@ -121,20 +121,21 @@ class VoteModel:
 #: Trust in the rules before any document is seen: how often a bad, no and good vote falls on bad and on good documents.
 TRUST = {"against": ((0.30, 0.70, 0.00), (0.01, 0.99, 0.00)), "sentences": ((0.00, 0.60, 0.40), (0.00, 0.20, 0.80))}
 BAD_SHARE = 0.1
-#: That trust weighs as much as so many times the corpus.
-TRUST_WEIGHT = 4.0
+#: That trust counts as so many documents, so a corpus of any size outweighs it in the end.
+TRUST_DOCUMENTS = 100
 
 
-def estimate(patterns: np.ndarray, times: np.ndarray, rules: list[str], rounds: int = 500) -> VoteModel:
+def estimate(patterns: np.ndarray, times: np.ndarray, rules: list[str], rounds: int = 20_000) -> VoteModel:
     """Fit the model to vote combinations (rows of -1, 0, 1) seen so many times.
 
-    Faults rarely meet in one text, so agreement alone cannot tell faults from
-    quirks: the trust stated above counts as ``TRUST_WEIGHT`` times the corpus.  Ends
-    when no posterior moves by more than a millionth.
+    Faults rarely meet in one text, so a few documents cannot tell faults from
+    quirks: the trust stated above counts as ``TRUST_DOCUMENTS`` more of them.
+    Ends when no posterior moves by more than a millionth.  Without documents
+    the stated trust is the model.
     """
     trust = np.array([TRUST.get(r, TRUST["against"]) for r in rules]).transpose(1, 0, 2) + 1e-4  # class, rule, vote
     classes = np.array([BAD_SHARE, 1 - BAD_SHARE])
-    total = max(float(times.sum()), 1.0)
+    total = float(times.sum()) + TRUST_DOCUMENTS
     is_vote = np.stack([patterns == v for v in (-1, 0, 1)], axis=2).astype(float)
     chance, share, good = trust, classes, np.full(len(patterns), -1.0)
     for _ in range(rounds):
@@ -144,9 +145,9 @@ def estimate(patterns: np.ndarray, times: np.ndarray, rules: list[str], rounds:
         if not len(good) or np.abs(good - before).max() < 1e-6:
             break
         weights = np.stack([times * (1 - good), times * good])
-        seen = np.einsum("kp,prv->krv", weights, is_vote) + TRUST_WEIGHT * trust * (classes * total)[:, None, None]
+        seen = np.einsum("kp,prv->krv", weights, is_vote) + TRUST_DOCUMENTS * trust * classes[:, None, None]
         chance = seen / seen.sum(axis=2, keepdims=True)
-        share = (weights.sum(axis=1) + TRUST_WEIGHT * classes * total) / ((1 + TRUST_WEIGHT) * total)
+        share = (weights.sum(axis=1) + TRUST_DOCUMENTS * classes) / total
     return VoteModel(prior, {r: {v: float(o) for v, o in zip((-1, 0, 1), odds[i])} for i, r in enumerate(rules)})
 
 
