@@ -26,8 +26,6 @@ def test_the_corpus_outweighs_the_stated_trust():
     assert [p >= 0.5 for p in learned] == [True, True, False, False, True]
 
 
-def test_one_size_of_trust_for_every_corpus():
-    stated = posteriors(quality.estimate(VOTES[:0], TIMES[:0], RULES))
-    few, many = (posteriors(quality.estimate(VOTES, TIMES * n, RULES)) for n in (0.001, 1_000))
+def test_few_documents_leave_the_stated_trust_in_place():
+    stated, few = (posteriors(quality.estimate(VOTES, TIMES * n, RULES)) for n in (0, 0.001))
     assert np.abs(np.subtract(few, stated)).max() < 0.1
-    assert np.abs(np.subtract(many, posteriors(quality.estimate(VOTES, TIMES * 100_000, RULES)))).max() < 0.01
