@@ -13,13 +13,17 @@ plus an aggregation:
   grouped by (period, author, j).
 * Y = A·Z: cells joined to Z on the author, grouped by (period, row, j).
 
-Centring is implicit: Y's column means are removed inside the per-period
-kernel, and because the basis Q is orthogonal to the all-ones vector,
-Aᵀ·Q equals the centred product.  Each pass is checkpointed.
+Blocks are made orthonormal as tall matrices: every ``BLOCK_ROWS`` rows give a
+small triangular factor, and a tree of such factors, ``FAN_IN`` at a time, ends
+in one per period.  So no task holds a period.  A leading column of ones takes
+part, which leaves the centred block's factor beside the column means.  Each
+pass is checkpointed.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -27,82 +31,111 @@ from pyspark.sql import functions as F
 
 from crowdlens.session import cut_lineage, ship_package
 
-BASIS_SCHEMA = "period string, r int, j int, q double"
-RESULT_SCHEMA = "period string, component int, r int, score double, w_j int, w double, eig double"
+BLOCK_ROWS = 1024
+FAN_IN = 16
+#: ``data`` holds the rows of a block one after another, ``l`` values each.
+BLOCKS = "period string, block int, l int, data array<double>"
+
+
+def _dense(pdf: pd.DataFrame) -> pd.DataFrame:
+    """One block of a period's matrix with all its rows, also the empty ones."""
+    period, block, n, l = (pdf[c].iloc[0] for c in ("period", "block", "n", "l"))
+    start = int(block) * BLOCK_ROWS
+    data = np.zeros((min(BLOCK_ROWS, int(n) - start), int(l)))
+    there = pdf[pdf["r"] >= 0]
+    data[there["r"].to_numpy() - start, there["j"].to_numpy()] = there["y"].to_numpy()
+    return pd.DataFrame({"period": [period], "block": [block], "l": [l], "data": [data.reshape(-1)]})
+
+
+def _blocks(y: DataFrame, sizes: DataFrame) -> DataFrame:
+    """(period, r, j, y) as ``BLOCKS``; sizes: (period, n, l)."""
+    every = sizes.select(
+        "period",
+        F.explode(F.sequence(F.lit(0), F.floor((F.col("n") - 1) / BLOCK_ROWS).cast("int"))).alias("block"),
+        F.lit(-1).alias("r"),
+        F.lit(0).alias("j"),
+        F.lit(0.0).alias("y"),
+    )
+    rows = y.select("period", F.floor(F.col("r") / BLOCK_ROWS).cast("int").alias("block"), "r", "j", "y")
+    return rows.unionByName(every).join(sizes, "period").groupBy("period", "block").applyInPandas(_dense, BLOCKS)
 
 
-def _dense_block(pdf: pd.DataFrame, n: int, l: int, value: str) -> np.ndarray:
-    y = np.zeros((n, l))
-    e = pdf[pdf["r"] >= 0]
-    y[e["r"].to_numpy(), e["j"].to_numpy()] = e[value].to_numpy()
-    return y
+def _triangles(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The triangular factor of every block, with a column of ones before it."""
+    for pdf in batches:
+        blocks = [data.reshape(-1, l) for data, l in zip(pdf["data"], pdf["l"])]
+        factors = [np.linalg.qr(np.hstack([np.ones((len(y), 1)), y]), "r").reshape(-1) for y in blocks]
+        yield pdf[["period", "block", "l"]].assign(data=factors)
 
 
-def _orthonormal(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Centre a period's Y (n × l) by columns and return an orthonormal basis."""
-    period = pdf["period"].iloc[0]
-    n, l = int(pdf["n"].iloc[0]), int(pdf["l"].iloc[0])
-    y = _dense_block(pdf, n, l, "y")
-    y = y - y.mean(axis=0, keepdims=True)
-    q, rr = np.linalg.qr(y)
-    keep = np.abs(np.diag(rr)) > 1e-12 * max(1.0, np.abs(rr).max())
-    q = q[:, keep] if keep.any() else q[:, :0]
-    cols = q.shape[1]
-    return pd.DataFrame(
-        {
-            "period": period,
-            "r": np.repeat(np.arange(n), cols).astype("int32"),
-            "j": np.tile(np.arange(cols), n).astype("int32"),
-            "q": q.reshape(-1),
-        }
-    )
+def _merged(pdf: pd.DataFrame) -> pd.DataFrame:
+    """One triangular factor for several that stand on each other."""
+    width = int(pdf["l"].iloc[0]) + 1
+    stacked = np.vstack([data.reshape(-1, width) for data in pdf.sort_values("block")["data"]])
+    return pdf.head(1)[["period", "node", "l"]].rename(columns={"node": "block"}).assign(data=[np.linalg.qr(stacked, "r").reshape(-1)])
 
 
-def _final(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Small eigen-problem Qᵀ·centre(A·Aᵀ·Q) → scores Q·W·sqrt(Λ) and the rotation W."""
-    period = pdf["period"].iloc[0]
-    n, l, k = int(pdf["n"].iloc[0]), int(pdf["l"].iloc[0]), int(pdf["k"].iloc[0])
-    q = _dense_block(pdf, n, l, "q")
-    y = _dense_block(pdf, n, l, "y")
-    y = y - y.mean(axis=0, keepdims=True)
-    m = q.T @ y
-    m = (m + m.T) / 2
-    vals, vecs = np.linalg.eigh(m)
-    top = np.argsort(-vals, kind="stable")[:k]
-    vals, w = np.clip(vals[top], 0.0, None), vecs[:, top]
-    scores = q @ w * np.sqrt(vals)[None, :]
-    kk = len(top)
-    score_rows = pd.DataFrame(
-        {
-            "period": period,
-            "component": np.repeat(np.arange(kk), n).astype("int32"),
-            "r": np.tile(np.arange(n), kk).astype("int32"),
-            "score": scores.T.reshape(-1),
-            "w_j": -1,
-            "w": 0.0,
-            "eig": np.repeat(vals, n),
-        }
-    )
-    rot_rows = pd.DataFrame(
-        {
-            "period": period,
-            "component": np.repeat(np.arange(kk), l).astype("int32"),
-            "r": -1,
-            "score": 0.0,
-            "w_j": np.tile(np.arange(l), kk).astype("int32"),
-            "w": w.T.reshape(-1),
-            "eig": np.repeat(vals, l),
-        }
+def _rotated(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Centred blocks times what makes their columns orthonormal; columns beyond the rank become zero."""
+    for pdf in batches:
+        made = []
+        for data, l, factor in zip(pdf["data"], pdf["l"], pdf["factor"]):
+            factor = factor.reshape(-1, l + 1)
+            _, sizes, directions = np.linalg.svd(factor[1:, 1:], full_matrices=False)
+            real = sizes > 1e-12 * max(1.0, sizes.max(initial=0.0))
+            rotation = np.zeros((l, l))
+            rotation[:, : real.sum()] = directions[real].T / sizes[real]
+            made.append(((data.reshape(-1, l) - factor[0, 1:] / factor[0, 0]) @ rotation).reshape(-1))
+        yield pdf[["period", "block", "l"]].assign(data=made)
+
+
+def orthonormal_blocks(blocks: DataFrame, most_rows: int) -> DataFrame:
+    """Centre every period's matrix by columns and make its columns orthonormal.
+
+    ``blocks`` has the columns of ``BLOCKS`` and is read twice; no period has
+    over ``most_rows`` rows.
+    """
+    factors, nodes = blocks.mapInPandas(_triangles, BLOCKS), -(-most_rows // BLOCK_ROWS)
+    while nodes > 1:
+        up = factors.withColumn("node", F.floor(F.col("block") / FAN_IN).cast("int"))
+        factors, nodes = up.groupBy("period", "node").applyInPandas(_merged, BLOCKS), -(-nodes // FAN_IN)
+    return blocks.join(factors.select("period", F.col("data").alias("factor")), "period").mapInPandas(_rotated, BLOCKS)
+
+
+def _entries(blocks: DataFrame, value: str) -> DataFrame:
+    """``BLOCKS`` as (period, r, j, value)."""
+    at = F.col("at")
+    return blocks.select("period", "block", "l", F.posexplode("data").alias("at", value)).select(
+        "period",
+        (F.col("block") * BLOCK_ROWS + F.floor(at / F.col("l"))).cast("int").alias("r"),
+        (at % F.col("l")).alias("j"),
+        value,
     )
-    return pd.concat([score_rows, rot_rows], ignore_index=True)
 
 
-def _per_period(block: DataFrame, params: DataFrame, value: str) -> DataFrame:
-    """Attach sizes and make sure every period forms a group."""
-    seed = params.select(
-        "period", F.lit(-1).cast("int").alias("r"), F.lit(0).cast("int").alias("j"), F.lit(0.0).alias(value)
+def _products(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for pdf in batches:
+        made = [(q.reshape(-1, l).T @ y.reshape(-1, l)).reshape(-1) for q, y, l in zip(pdf["data"], pdf["y"], pdf["l"])]
+        yield pdf[["period", "block", "l"]].assign(data=made)
+
+
+def _rotation(pdf: pd.DataFrame) -> pd.DataFrame:
+    """The largest eigenvalues and eigenvectors of a period's small square matrix."""
+    l, k = int(pdf["l"].iloc[0]), int(pdf["k"].iloc[0])
+    m = np.zeros(l * l)
+    m[pdf["at"]] = pdf["m"]
+    m = m.reshape(l, l)
+    values, vectors = np.linalg.eigh((m + m.T) / 2)
+    top = np.argsort(-values, kind="stable")[:k]
+    return pd.DataFrame(
+        {
+            "period": pdf["period"].iloc[0],
+            "component": np.repeat(np.arange(len(top)), l),
+            "j": np.tile(np.arange(l), len(top)),
+            "w": vectors[:, top].T.reshape(-1),
+            "eig": np.repeat(np.clip(values[top], 0.0, None), l),
+        }
     )
-    return block.select("period", "r", "j", value).unionByName(seed).join(params, "period")
 
 
 def _a_times(cells: DataFrame, z: DataFrame) -> DataFrame:
@@ -154,7 +187,7 @@ def randomized_pca(
         )
         .where(F.col("k") > 0)
     )
-    sizes = params.select("period", "n", "l")
+    sizes = params.where(F.col("l") > 0).select("period", "n", "l")
     signs = F.transform(
         F.sequence(F.lit(0), F.col("l") - 1),
         lambda j: F.struct(
@@ -165,27 +198,39 @@ def randomized_pca(
         ),
     )
     y = (
-        cells.join(sizes.where(F.col("l") > 0), "period")
+        cells.join(sizes, "period")
         .select("period", "r", F.col("v"), F.explode(signs).alias("o"))
         .groupBy("period", "r", F.col("o.j").alias("j"))
         .agg(F.sum(F.col("v") * F.col("o.s")).alias("y"))
     )
-    q = cut_lineage(_per_period(y, sizes, "y").groupBy("period").applyInPandas(_orthonormal, BASIS_SCHEMA))
+    most_rows = sizes.agg(F.max("n")).first()[0] or 0
     for _ in range(power_iters):
-        z = _at_times(cells, q)
-        y = _a_times(cells, z)
-        q = cut_lineage(_per_period(y, sizes, "y").groupBy("period").applyInPandas(_orthonormal, BASIS_SCHEMA))
-    z = cut_lineage(_at_times(cells, q))
-    y = _a_times(cells, z)
-    joined = (
-        _per_period(y, sizes, "y")
-        .join(q, ["period", "r", "j"], "full")
-        .fillna(0.0, ["y", "q"])
+        q = cut_lineage(orthonormal_blocks(cut_lineage(_blocks(y, sizes)), most_rows))
+        y = _a_times(cells, _at_times(cells, _entries(q, "q")))
+    # Once leaves errors that grow with the spread of the columns' sizes; the second time removes them.
+    q = cut_lineage(orthonormal_blocks(cut_lineage(_blocks(y, sizes)), most_rows))
+    q = cut_lineage(orthonormal_blocks(q, most_rows))
+    z = cut_lineage(_at_times(cells, _entries(q, "q")))
+    y = _blocks(_a_times(cells, z), sizes).select("period", "block", F.col("data").alias("y"))
+    # The basis is centred, so its product with the uncentred block is that with the centred one.
+    small = (
+        q.join(y, ["period", "block"])
+        .mapInPandas(_products, BLOCKS)
+        .select("period", F.posexplode("data").alias("at", "m"))
+        .groupBy("period", "at")
+        .agg(F.sum("m").alias("m"))
+    )
+    rot = cut_lineage(
+        small.join(params, "period")
+        .groupBy("period")
+        .applyInPandas(_rotation, "period string, component int, j int, w double, eig double")
+    )
+    scores = (
+        _entries(q, "q")
+        .join(rot, ["period", "j"])
+        .groupBy("period", "r", "component")
+        .agg((F.sum(F.col("q") * F.col("w")) * F.sqrt(F.first("eig"))).alias("score"), F.first("eig").alias("eig"))
     )
-    joined = joined.drop("n", "l").join(params, "period")
-    final = cut_lineage(joined.groupBy("period").applyInPandas(_final, RESULT_SCHEMA))
-    scores = final.where(F.col("r") >= 0).select("period", "r", "component", "score", "eig")
-    rot = final.where(F.col("w_j") >= 0).select("period", "component", F.col("w_j").alias("j"), "w", "eig")
     load = (
         z.join(rot, ["period", "j"])
         .groupBy("period", "component", "author")
