@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -28,47 +27,59 @@ LEARNED = 2_000
 #: Overlapping n-grams repeat evidence: a text counts as at most so many of them.
 EVIDENCE = 100
 TOGETHER = 500_000
-_PAD = b"    "
+#: Bytes whose n-grams are in memory at once; longer texts are added up piece by piece.
+SLICE = 1 << 19
+#: Stands before every text, so that no n-gram holds letters of two.
+_PAD = b" " * (max(ORDERS) - 1)
 
 
 def codewords(languages: int) -> np.ndarray:
-    """One row of -1 and 1 per language.
+    """One row of -1 and 1 per language, whose columns are different ways to split the languages in two.
 
-    Up to six languages get every way to split them in two; more get that
-    set of random columns, out of 200, whose closest rows differ most.
+    There are ten columns per doubling of the languages, or all ways if they
+    are fewer.  Of 200 random sets the one whose closest rows differ most is taken.
     """
     if languages <= 1:
         return np.zeros((languages, 0))
-    if languages <= 6:
-        splits = [c for n in range(1, languages) for c in combinations(range(languages), n) if 0 in c]
-        return np.array([[1.0 if row in split else -1.0 for split in splits] for row in range(languages)])
-    rng, length = np.random.default_rng(7), int(np.ceil(10 * np.log2(languages)))
-    drawn = [rng.choice([-1.0, 1.0], (languages, length)) for _ in range(200)]
-    return max(drawn, key=lambda c: length - np.max(c @ c.T - 2 * length * np.eye(languages)))
-
-
-def _grams(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
-    """Places of all n-grams that start in a text, and where each text's begin."""
-    parts = [(t or "").lower().encode("utf-8", "surrogatepass") + _PAD for t in texts]
-    data = np.frombuffer(_PAD + b"".join(parts), np.uint8).astype(np.uint32)[len(_PAD) - 1 :]
-    starts = np.cumsum([0, *map(len, parts)])
-    n = len(data) - max(ORDERS) + 1
-    found = []
-    for order in ORDERS:
-        value = np.full(n, order, np.uint32)
-        for k in range(order):
-            value = value * np.uint32(0x01000193) + data[k : k + n]
-        found.append((value * np.uint32(0x9E3779B1)) >> np.uint32(32 - 16))
-    return np.stack(found, axis=1), starts[:-1]
+    rng, length = np.random.default_rng(7), min(2 ** (languages - 1) - 1, int(np.ceil(10 * np.log2(languages))))
+
+    def draw() -> np.ndarray:
+        splits: set[tuple[int, ...]] = set()
+        while len(splits) < length:
+            # The first language always has a 1, as a split and its reverse are the same.
+            split = (1, *rng.integers(0, 2, languages - 1).tolist())
+            if not all(split):
+                splits.add(split)
+        return 2.0 * np.array(sorted(splits)).T - 1
+
+    return max((draw() for _ in range(200)), key=lambda c: length - np.max(c @ c.T - 2 * length * np.eye(languages)))
+
+
+def _bytes_of(text: str | None) -> bytes:
+    return b"".join([_PAD, (text or "").lower().encode("utf-8", "surrogatepass"), b" "])
+
+
+def _grams(parts: list[bytes]) -> Iterator[tuple[int, np.ndarray]]:
+    """Places of the n-grams that start at each byte of ``parts``, in slices of bounded size with their first byte."""
+    joined = np.frombuffer(b"".join([*parts, _PAD]), np.uint8)
+    for start in range(0, sum(map(len, parts)), SLICE):
+        stop = min(start + SLICE, len(joined) - len(_PAD))
+        data, found = joined[start : stop + max(ORDERS) - 1].astype(np.uint32), []
+        for order in ORDERS:
+            value = np.full(stop - start, order, np.uint32)
+            for k in range(order):
+                value = value * np.uint32(0x01000193) + data[k : k + stop - start]
+            found.append((value * np.uint32(0x9E3779B1)) >> np.uint32(32 - 16))
+        yield start, np.stack(found, axis=1)
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     totals: dict[str, np.ndarray] = {}
     for batch in batches:
         for lang, text in zip(batch.column("lang").to_pylist(), batch.column("text").to_pylist()):
-            grams, _ = _grams([text])
             totals.setdefault(lang, np.zeros(PLACES, np.int64))
-            totals[lang] += np.bincount(grams.reshape(-1), minlength=PLACES)
+            for _, grams in _grams([_bytes_of(text)]):
+                totals[lang] += np.bincount(grams.reshape(-1), minlength=PLACES)
     for lang, counts in totals.items():
         places = np.flatnonzero(counts)
         yield pa.RecordBatch.from_arrays([pa.array([lang] * len(places)), pa.array(places), pa.array(counts[places])], ["lang", "place", "n"])
@@ -86,16 +97,21 @@ class LanguageModel:
         """Language, score from 0 to 1, and whether the second language is close.
 
         Texts without a letter are ``und`` with score 0, as is everything for
-        a model without languages.
+        a model without languages.  Of equally near languages the first by
+        name is taken.
         """
         if not texts:
             return []
         lettered = [any(map(str.isalpha, t or "")) for t in texts]
         if len(self.languages) < 2:
             return [(self.languages[0], 1.0, False) if ok and self.languages else (UNKNOWN, 0.0, False) for ok in lettered]
-        grams, starts = _grams(texts)
-        sums = np.add.reduceat(self.weights[grams[:, 0]] + self.weights[grams[:, 1]], np.minimum(starts, len(grams) - 1), axis=0)
-        sizes = np.diff(np.append(starts, len(grams)))[:, None].clip(1) * len(ORDERS)
+        parts = [_bytes_of(t) for t in texts]
+        ends, sums = np.cumsum([len(p) for p in parts]), np.zeros((len(texts), self.weights.shape[1]))
+        for start, grams in _grams(parts):
+            first, last = np.searchsorted(ends, [start, start + len(grams) - 1], "right")
+            begins = np.concatenate([[0], ends[first:last] - start])
+            sums[first : last + 1] += np.add.reduceat(self.weights[grams[:, 0]] + self.weights[grams[:, 1]], begins, axis=0)
+        sizes = np.diff(ends, prepend=0)[:, None] * len(ORDERS)
         margins = sums / sizes * np.minimum(sizes, EVIDENCE)
         loss = np.logaddexp(0, -margins[:, None, :] * self.codes[None, :, :]).mean(axis=2)
         chance = np.exp(loss.min(axis=1, keepdims=True) - loss)
