@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from crowdlens.functions.columns import epoch_seconds, is_clean, utc_day
 from crowdlens.plans.tables import table_path
 from crowdlens.session import scratch_path
-from crowdlens.streaming.sources import parquet_stream
+from crowdlens.streaming.sources import LOG_BATCH, parquet_stream
 from crowdlens.sources.comments import COMMENT_LOG_SCHEMA
 
 UPDATE_SCHEMA = "day date, community string, n bigint, batch_id bigint"
@@ -36,9 +36,14 @@ def daily_community_counts(rows: DataFrame) -> DataFrame:
 
 
 def run_daily_count_stream(
-    spark: SparkSession, source: str, out_path: str, checkpoint: str, files_per_batch: int = 1
+    spark: SparkSession,
+    source: str,
+    out_path: str,
+    checkpoint: str,
+    files_per_batch: int = 1,
+    bytes_per_batch: int | None = None,
 ) -> None:
-    rows = parquet_stream(spark, source, COMMENT_LOG_SCHEMA, files_per_batch)
+    rows = parquet_stream(spark, source, COMMENT_LOG_SCHEMA, files_per_batch, bytes_per_batch)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{out_path}/updates/batch_id={batch_id}")
@@ -62,5 +67,5 @@ def current_daily_counts(spark: SparkSession, out_path: str) -> DataFrame:
 
 def streaming_daily_counts(spark: SparkSession, root: str) -> DataFrame:
     out = scratch_path(spark, "stream-daily")
-    run_daily_count_stream(spark, table_path(root, "comment_log"), out, f"{out}/_checkpoint")
+    run_daily_count_stream(spark, table_path(root, "comment_log"), out, f"{out}/_checkpoint", bytes_per_batch=LOG_BATCH)
     return current_daily_counts(spark, out)

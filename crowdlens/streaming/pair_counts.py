@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from crowdlens.config import DELETED_MARKER
 from crowdlens.plans.tables import LINES_SCHEMA, table_path
 from crowdlens.session import scratch_path
-from crowdlens.streaming.sources import parquet_stream
+from crowdlens.streaming.sources import LOG_BATCH, parquet_stream
 from crowdlens.sources.comments import parse_dump_lines, period_of, read_comments
 
 PARTIAL_SCHEMA = "period string, author string, community string, n bigint, batch_id bigint"
@@ -76,6 +76,7 @@ def run_pair_count_stream(
     checkpoint: str,
     files_per_batch: int = 1,
     compact_every: int = 50,
+    bytes_per_batch: int | None = None,
 ) -> None:
     """Consume every available file under ``source`` and stop.
 
@@ -84,7 +85,7 @@ def run_pair_count_stream(
     gives the same content, and readers only trust snapshots with a commit
     marker.
     """
-    lines = parquet_stream(spark, source, LINES_SCHEMA, files_per_batch)
+    lines = parquet_stream(spark, source, LINES_SCHEMA, files_per_batch, bytes_per_batch)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         parsed = read_comments(batch)
@@ -114,5 +115,5 @@ def run_pair_count_stream(
 def streaming_pair_counts(spark: SparkSession, root: str) -> DataFrame:
     """Running author-community counts per month over the raw dump lines, read as a stream."""
     out = scratch_path(spark, "stream-pairs")
-    run_pair_count_stream(spark, table_path(root, "comment_lines"), out, f"{out}/_checkpoint")
+    run_pair_count_stream(spark, table_path(root, "comment_lines"), out, f"{out}/_checkpoint", bytes_per_batch=LOG_BATCH)
     return running_pair_counts(spark, out)
