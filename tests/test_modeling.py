@@ -342,3 +342,18 @@ def test_embedding_filters_match_python_on_odd_rows(spark, data_dir):
     for vid, r in kept.items():
         want = np.linalg.norm(np.array(r["embedding"], dtype=float) - centres[r["label"]])
         assert abs(got[vid]["distance"] - want) < 1e-6
+
+
+def test_silhouette_blocks_do_not_multiply_with_the_points():
+    """Each point travels to every tile of its row and column, so their number must stay put."""
+    assert [clustering.tile_blocks(n, 64, 12, 1024) for n in (500, 10_000, 100_000, 300_000)] == [1, 5, 5, 5]
+    assert clustering.tile_blocks(300_000, 640, 12, 1024) * clustering._BLOCK_VALUES >= 300_000 * 640
+
+
+@pytest.mark.parametrize("held", [7, 1 << 20])
+def test_distance_sums_in_slices(monkeypatch, held):
+    monkeypatch.setattr(clustering, "_DISTANCES", held)
+    rng = np.random.default_rng(2)
+    a, b = rng.normal(size=(11, 5)), rng.normal(size=(4, 5))
+    want = np.linalg.norm(a[:, None] - b[None], axis=2).sum(axis=1)
+    assert np.allclose(clustering._distance_sums(a, b), want)
