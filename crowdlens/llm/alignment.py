@@ -97,12 +97,13 @@ class Aligner:
 
         Words that a tokenizer changes have no tokens.
         """
-        ids_a = [self._words.after_space(w) for w in words]
+        text = pa.array([" " + w for w in words], pa.string())
+        ids_a = self._words.encode_all(text)
         flat_a, sizes_a = np.frombuffer(b"".join(ids_a), "<u4").astype(np.int32), np.array([len(x) // 4 for x in ids_a])
         ids_b = self._model.encode(words, num_threads=1)
         sizes_b = np.array([len(x) for x in ids_b])
         flat_b = np.fromiter((i for ids in ids_b for i in ids), np.int32, int(sizes_b.sum()))
-        text = pa.array([" " + w for w in words], pa.string()).view(pa.binary())
+        text = text.view(pa.binary())
         wanted = pc.binary_length(text).to_numpy()
         kept, sides = np.ones(len(words), bool), []
         for flat, sizes, pieces in ((flat_a, sizes_a, self._pieces[0]), (flat_b, sizes_b, self._pieces[1])):

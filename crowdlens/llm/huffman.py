@@ -14,6 +14,7 @@ document without text holds only the end id.
 
 from __future__ import annotations
 
+import struct
 import zlib
 from collections.abc import Iterator
 
@@ -23,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crowdlens.llm.ordering import PLACE, running_totals
-from crowdlens.llm.tokens import encoder, with_end
+from crowdlens.llm.tokens import encoder
 from crowdlens.session import scratch_path, ship_package
 
 #: Ids between two bit offsets of a block.
@@ -148,7 +149,7 @@ def _token_ids(tokenizer_json: str, end_id: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         with encoder(tokenizer_json) as words:
             for batch in batches:
-                ids = with_end(map(words.encode, batch.column("text").to_pylist()), end_id)
+                ids = words.encode_all(batch.column("text"), struct.pack("<I", end_id))
                 yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(ids, pa.binary())], ["doc_id", "ids"])
 
     return run
@@ -157,10 +158,9 @@ def _token_ids(tokenizer_json: str, end_id: int):
 def _count_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     total = np.zeros(1, np.int64)
     for batch in batches:
-        for ids in batch.column("ids"):
-            here = np.bincount(np.frombuffer(ids.as_buffer(), "<u4"), minlength=len(total))
-            here[: len(total)] += total
-            total = here
+        here = np.bincount(np.frombuffer(b"".join(batch.column("ids").to_pylist()), "<u4"), minlength=len(total))
+        here[: len(total)] += total
+        total = here
     used = np.flatnonzero(total)
     yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["id", "n"])
 
