@@ -12,6 +12,7 @@ own rows.
 
 from __future__ import annotations
 
+import struct
 import zlib
 from bisect import bisect_left, insort
 from collections.abc import Iterator
@@ -23,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crowdlens.llm.ordering import put_in_order, row_numbers
-from crowdlens.llm.tokens import encoder, with_end
+from crowdlens.llm.tokens import encoder
 from crowdlens.session import ship_package, stage_table
 
 #: Pairs and triples take only lengths with more pieces than this; rarer ones serve the best-fit step, which needs a choice.
@@ -148,7 +149,7 @@ def _cut(tokenizer_json: str, end_id: int, capacity: int, keep_ids: bool):
         with encoder(tokenizer_json) as words:
             for batch in batches:
                 rows = []
-                for doc_id, ids in zip(batch.column("doc_id").to_pylist(), with_end(map(words.encode, batch.column("text").to_pylist()), end_id)):
+                for doc_id, ids in zip(batch.column("doc_id").to_pylist(), words.encode_all(batch.column("text"), struct.pack("<I", end_id))):
                     n = len(ids) // 4
                     ends = range((n - 1) % capacity + 1, n + 1, capacity)
                     for piece, end in enumerate(ends):
