community_overlap: find the active communities first

Symptom: community_overlap shuffled 128 MB for a comment log of 0.09 GB.
Evidence: The log was read and counted by author and community three times, 25 MB shuffled each time, and all those counts were shuffled once more (21 MB) to meet the few active communities.
Fix: Active communities are counted straight from the comments and stored. Spark then knows how small they are, drops comments of other communities before it shuffles anything, and looks up names and sizes without reading the log again. If they are too many to broadcast, Spark joins them as before.
Effect: at 1 GB of input CPU 606 -> 481 s, shuffle 1.52 -> 0.74 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.17 GB, longest task 15 -> 16 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 1916 -> 1495 s, shuffle 7.67 -> 3.35 GB, spill 0.09 -> 0.24 GB, read 1.49 -> 0.99 GB, longest task 48 -> 52 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 576 -> 441 s, shuffle 1.36 -> 0.67 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.15 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -19,7 +19,7 @@ from crowdlens.operators import activity, clustering, decomposition, features, k
 from crowdlens.plans import clustering as pipeline
 from crowdlens.plans import tables
 from crowdlens.plans.publishing import run_monthly
-from crowdlens.session import cut_lineage
+from crowdlens.session import cut_lineage, stage_table
 from crowdlens.sources import comments
 
 
@@ -154,20 +154,21 @@ def community_overlap(spark: SparkSession, root: str, more_than: int = 100) -> D
     community-by-community Gram matrix, summed over authors; its diagonal
     holds each community's distinct authors.
     """
-    pairs = _pairs(spark, root)
-    active = activity.active_communities(pairs, more_than)
+    cleaned = comments.cleaned_comments(tables.comment_log(spark, root))
+    active = activity.active_communities(cleaned.withColumn("n", F.lit(1)), more_than)
     rows = features.community_positions(active.select("period", "community"), [F.asc("community")], "r")
+    # Stored, the active communities have a known size: if it is small, Spark drops other comments before it counts pairs.
+    rows = stage_table(rows, "active_communities")
+    pairs = activity.restrict_to_active(_pairs(spark, root), rows)
     cells = pairs.join(rows, ["period", "community"]).select("period", "r", "author", F.lit(1.0).alias("x"))
     g = cut_lineage(decomposition.gram(cells, "r", "author", "x"))
-    diag = g.where(F.col("i") == F.col("j")).select("period", F.col("i").alias("r"), F.col("w").alias("d"))
+    authors = g.where(F.col("i") == F.col("j")).select("period", F.col("i").alias("r"), F.col("w").alias("d"))
+    sizes = stage_table(rows.join(authors, ["period", "r"]), "active_community_sizes")
     off = g.where(F.col("i") < F.col("j"))
-    a = rows.select("period", F.col("r").alias("i"), F.col("community").alias("community_a"))
-    b = rows.select("period", F.col("r").alias("j"), F.col("community").alias("community_b"))
-    da = diag.select("period", F.col("r").alias("i"), F.col("d").alias("da"))
-    db = diag.select("period", F.col("r").alias("j"), F.col("d").alias("db"))
-    j = off.join(a, ["period", "i"]).join(b, ["period", "j"]).join(da, ["period", "i"]).join(db, ["period", "j"])
+    a = sizes.select("period", F.col("r").alias("i"), F.col("community").alias("community_a"), F.col("d").alias("da"))
+    b = sizes.select("period", F.col("r").alias("j"), F.col("community").alias("community_b"), F.col("d").alias("db"))
     shared = F.round("w").cast("bigint")
-    return j.select(
+    return off.join(a, ["period", "i"]).join(b, ["period", "j"]).select(
         "period",
         "community_a",
         "community_b",
