recommend_communities: join community sizes without shuffling all pairs

Symptom: recommend_communities shuffled 371 MB for a comment log of 0.09 GB.
Evidence: 35 MB were the pairs of similar communities, shuffled four times to look up two sizes. 212 MB are the similarities, which every block of community sets needs.
Fix: The sizes of communities are stored first, so Spark knows how small they are and sends them to the pairs. A scoring task returns one row for each set instead of one for each suggestion; this takes less memory, so a block may hold twice as many sets and large inputs need half the copies of the similarities.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 641 -> 597 s, shuffle 2.10 -> 1.35 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.16 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 168 -> 204 MB; at 6 GB of input CPU 2007 -> 1865 s, shuffle 7.47 -> 3.83 GB, spill 0.00 -> 0.00 GB, read 0.99 -> 0.99 GB, longest task 43 -> 52 s, peak JVM execution memory of a task 537 -> 579 MB; with hot keys, at 1 GB of input CPU 582 -> 590 s, shuffle 1.31 -> 1.28 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 204 -> 204 MB.

@@ -23,14 +23,14 @@ from pyspark.sql import functions as F
 
 from crowdlens.operators.decomposition import gram_of_lists
 from crowdlens.operators.features import community_positions
-from crowdlens.session import cut_lineage, ship_package
+from crowdlens.session import cut_lineage, ship_package, stage_table
 
 # Sums in another order differ by far less than this; scores this close are equal.
 SAME_SCORE = 1e-9
 
 # Bounds on what one tile holds: similarities (12 bytes each) and sets of communities.
 _TILE_SIMILARITIES = 4_000_000
-_TILE_SETS = 50_000
+_TILE_SETS = 100_000
 
 
 def similarities(sets: DataFrame) -> DataFrame:
@@ -41,7 +41,8 @@ def similarities(sets: DataFrame) -> DataFrame:
     weight = F.array_repeat(F.sqrt("authors"), F.size("communities"))
     lists = sets.select(F.lit("all").alias("period"), F.col("communities").alias("rs"), weight.alias("xs"))
     shared = cut_lineage(gram_of_lists(lists))
-    size = shared.where("i = j").select("i", F.col("w").alias("size"))
+    # Stored, the sizes of the communities are known to be small when Spark plans their joins to all pairs.
+    size = stage_table(shared.where("i = j").select("i", F.col("w").alias("size")), "community_sizes")
     pairs = (
         shared.where("i != j")
         .join(size.withColumnRenamed("size", "size_i"), "i")
@@ -82,19 +83,19 @@ def _score_tile(parts: int, k: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
         to = dict(zip(similar["d"].to_pylist(), zip(_lists(similar["places"]), _lists(similar["similarities"]))))
         part = similar["part"][0].as_py() if to else 0
         score = np.zeros(1 + max((int(places.max()) for places, _ in to.values()), default=0))
-        owners, best, scores = [], [np.zeros(0, np.int64)], [np.zeros(0)]
-        for owner, own in enumerate(_lists(sets["communities"])):
+        ends, best, scores = [0], [np.zeros(0, np.int32)], [np.zeros(0)]
+        for own in _lists(sets["communities"]):
             score[:] = 0
             for places, similarity in filter(None, map(to.get, own.tolist())):
                 score[places] += similarity
             here = own[own % parts == part] // parts
             score[here[here < len(score)]] = 0
             top = _best(score, k)
-            owners.append(np.full(len(top), owner))
-            best.append(top * parts + part)
+            ends.append(ends[-1] + len(top))
+            best.append((top * parts + part).astype(np.int32))
             scores.append(score[top])
-        members = sets["members"].take(pa.array(np.concatenate([np.zeros(0, np.int64), *owners])))
-        return pa.table({"members": members, "c": pa.array(np.concatenate(best), pa.int32()), "score": np.concatenate(scores)})
+        lists = [pa.ListArray.from_arrays(pa.array(ends, pa.int32()), np.concatenate(x)) for x in (best, scores)]
+        return pa.table([sets["members"], *lists], ["members", "c", "score"])
 
     return run
 
@@ -110,7 +111,8 @@ def best_of_parts(sets: DataFrame, similar: DataFrame, k: int) -> DataFrame:
     rows = similar.groupBy("d", F.pmod("c", F.lit(parts)).alias("part")).agg(F.collect_list(F.struct(F.expr(f"c div {parts}").cast("int").alias("place"), "similarity")).alias("e"))
     right = rows.select("d", "part", F.col("e.place").alias("places"), F.col("e.similarity").alias("similarities"), every_block.alias("block"))
     tiles = left.groupBy("block", "part").cogroup(right.groupBy("block", "part"))
-    return tiles.applyInArrow(_score_tile(parts, k), "members string, c int, score double")
+    best = tiles.applyInArrow(_score_tile(parts, k), "members string, c array<int>, score array<double>")
+    return best.select("members", F.explode(F.arrays_zip("c", "score")).alias("e")).select("members", "e.c", "e.score")
 
 
 def recommend(memberships: DataFrame, k: int = 10) -> DataFrame:

@@ -44,3 +44,22 @@ def test_a_set_keeps_few_scores(spark):
     similar = spark.range(2, 5000).selectExpr("cast(id as int) as c", "cast(id % 2 as int) as d", "1 / id as similarity")
     rows = recommendations.best_of_parts(sets, similar, 3).collect()
     assert sorted((r["c"], r["score"]) for r in rows) == [(2, 1 / 2), (3, 1 / 3), (4, 1 / 4)]
+
+
+def test_similarities_do_not_shuffle_all_pairs(spark):
+    """Sizes of communities are few, so they are sent to the pairs."""
+    sets = spark.createDataFrame([("x", [0, 1, 2], 2), ("y", [1, 3], 1)], "members string, communities array<int>, authors bigint")
+    found = recommendations.similarities(sets)
+    assert "Exchange hashpartitioning" not in found._jdf.queryExecution().executedPlan().toString()
+    got = {(r["c"], r["d"]): round(r["similarity"], 6) for r in found.collect()}
+    assert len(got) == 8 and got[0, 2] == got[2, 0] == 1.0 and got[1, 3] == got[3, 1] == round(1 / math.sqrt(3), 6)
+
+
+def test_repeats_missing_names_and_no_members(spark):
+    """Repeats change nothing, and members without a name count as one author."""
+    members = [("a", "x"), ("a", "x"), ("a", "y"), ("b", "x"), (None, "y"), (None, "y"), ("c", None)]
+    schema = "author string, community string"
+    got = recommendations.recommend(spark.createDataFrame(members, schema)).collect()
+    assert {(r["author"], r["rank"], r["community"], round(r["score"], 6)) for r in got} == {("b", 1, "y", 0.5), (None, 1, "x", 0.5)}
+    assert len(got) == 2
+    assert recommendations.recommend(spark.createDataFrame([], schema)).collect() == []
